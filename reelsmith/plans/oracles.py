@@ -1,9 +1,212 @@
 """Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
-Tables are visible as views named after the tables. These give an independent
-second computation of each query's result for tests.
+Tables are visible as views named after the tables. Each statement is a second,
+independent computation of a query's result, used to test the Spark plans.
+Queries that need the encyclopedia's JSON and text rules (lookahead patterns,
+Unicode classes) have no entry here; they are tested against a plain-Python model.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+_NUMBER = r"'[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?'"
+_WHOLE = r"'[+-]?[0-9]+'"
+
+
+def _lenient_double(column: str) -> str:
+    return f"CASE WHEN regexp_full_match({column}, {_NUMBER}) THEN TRY_CAST({column} AS DOUBLE) END"
+
+
+def _lenient_whole(column: str) -> str:
+    return f"CASE WHEN regexp_full_match({column}, {_WHOLE}) THEN TRY_CAST({column} AS BIGINT) END"
+
+
+CATALOGUE_CLEAN_SQL = f"""
+SELECT line_no, CAST(id AS BIGINT) AS id, imdb_id, title, original_title, tagline, belongs_to_collection,
+       CAST(budget AS BIGINT) AS budget, {_lenient_double('revenue')} AS revenue,
+       {_lenient_double('runtime')} AS runtime, CAST(release_date AS DATE) AS release_date,
+       CAST(popularity AS DOUBLE) AS popularity, {_lenient_double('vote_average')} AS vote_average,
+       {_lenient_whole('vote_count')} AS vote_count, coalesce(video = 'True', false) AS video,
+       genres, original_language, overview, spoken_languages, production_companies,
+       production_countries, homepage, poster_path, status
+FROM film_metadata WHERE adult = 'False'
+"""
+
+CATALOGUE_CAST_VIOLATIONS_SQL = r"""
+WITH kept AS (SELECT * FROM film_metadata WHERE adult = 'False')
+SELECT line_no, 'budget' AS "column", budget AS value FROM kept
+  WHERE budget IS NULL OR NOT regexp_full_match(budget, '-?[0-9]+')
+UNION ALL
+SELECT line_no, 'id', id FROM kept
+  WHERE id IS NOT NULL AND NOT regexp_full_match(id, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)')
+UNION ALL
+SELECT line_no, 'popularity', popularity FROM kept
+  WHERE popularity IS NOT NULL
+    AND NOT regexp_full_match(popularity, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?')
+UNION ALL
+SELECT line_no, 'release_date', release_date FROM kept
+  WHERE release_date IS NOT NULL
+    AND (NOT regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_CAST(release_date AS DATE) IS NULL)
+"""
+
+CATALOGUE_REJECTED_LINES_SQL = """
+SELECT line_no, adult, id, imdb_id FROM film_metadata WHERE adult IS NULL OR adult <> 'False'
+"""
+
+CATALOGUE_LENIENT_NUMBERS_SQL = f"""
+SELECT line_no, {_lenient_double('budget')} AS budget, {_lenient_double('revenue')} AS revenue,
+       {_lenient_double('runtime')} AS runtime, {_lenient_double('popularity')} AS popularity,
+       {_lenient_double('vote_average')} AS vote_average, {_lenient_whole('vote_count')} AS vote_count
+FROM film_metadata
+"""
+
+CATALOGUE_LINES_WITH_IMDB_ID_SQL = "SELECT line_no, imdb_id FROM film_metadata WHERE imdb_id IS NOT NULL"
+
+CATALOGUE_DUPLICATE_IMDB_IDS_SQL = """
+SELECT imdb_id, count(*) AS lines, count(DISTINCT CAST(id AS BIGINT)) AS ids
+FROM film_metadata WHERE adult = 'False' AND imdb_id IS NOT NULL
+GROUP BY imdb_id HAVING count(*) >= 2
+"""
+
+_CATALOGUE_COLUMNS = (
+    "line_no", "adult", "belongs_to_collection", "budget", "genres", "homepage", "id", "imdb_id",
+    "original_language", "original_title", "overview", "popularity", "poster_path",
+    "production_companies", "production_countries", "release_date", "revenue", "runtime",
+    "spoken_languages", "status", "tagline", "title", "video", "vote_average", "vote_count",
+)
+
+CATALOGUE_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) - count({c}) AS nulls, count({c}) AS filled FROM film_metadata"
+    for c in _CATALOGUE_COLUMNS
+)
+
+CATALOGUE_ADULT_VALUE_COUNTS_SQL = """
+SELECT adult, count(*) AS lines FROM film_metadata WHERE adult IS NOT NULL GROUP BY adult
+"""
+
+CATALOGUE_VIDEO_VALUE_COUNTS_SQL = """
+SELECT video, count(*) AS lines FROM film_metadata WHERE adult = 'False' AND video IS NOT NULL GROUP BY video
+"""
+
+ADULT_DOMAIN_VIOLATIONS_SQL = """
+SELECT line_no, adult, id FROM film_metadata WHERE adult IS NULL OR adult NOT IN ('True', 'False')
+"""
+
+CATALOGUE_TAIL_SQL = "SELECT " + ", ".join(_CATALOGUE_COLUMNS) + " FROM film_metadata ORDER BY line_no DESC LIMIT 5"
+
+_DESCRIBED = ("budget", "revenue", "runtime", "popularity", "vote_average", "vote_count")
+
+CATALOGUE_DESCRIBE_NUMBERS_SQL = (
+    f"WITH clean AS ({CATALOGUE_CLEAN_SQL})\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS \"column\", count({c}) AS count, avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS std, "
+        f"min({c})::DOUBLE AS min, quantile_cont({c}::DOUBLE, 0.25) AS q25, quantile_cont({c}::DOUBLE, 0.5) AS q50, "
+        f"quantile_cont({c}::DOUBLE, 0.75) AS q75, max({c})::DOUBLE AS max FROM clean"
+        for c in _DESCRIBED
+    )
+)
+
+WIKI_RECORDS_HEAD_SQL = "SELECT rec_pos, body FROM wiki_records ORDER BY rec_pos LIMIT 5"
+
+WIKI_RECORDS_ALL_BUT_LAST_SQL = """
+SELECT rec_pos FROM wiki_records
+WHERE rec_pos NOT IN (SELECT rec_pos FROM wiki_records ORDER BY rec_pos DESC LIMIT 5)
+"""
+
+RATINGS_TYPED_SQL = """
+SELECT userId, movieId, rating, make_timestamp(timestamp * 1000000) AS timestamp FROM film_ratings
+"""
+
+RATING_COUNTS_SQL = """
+SELECT movieId, rating, count(userId) AS count FROM film_ratings
+WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId, rating
+"""
+
+_RATING_VALUES = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+
+
+def _pivot_cell(value: float) -> str:
+    name = "rating_" + repr(value).replace(".", "_")
+    return (
+        f"CASE WHEN count(*) FILTER (WHERE rating = {value}) > 0 "
+        f"THEN count(userId) FILTER (WHERE rating = {value}) END AS {name}"
+    )
+
+
+RATING_PIVOT_SQL = (
+    "SELECT movieId, " + ", ".join(_pivot_cell(v) for v in _RATING_VALUES)
+    + " FROM film_ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId"
+)
+
+UNRATED_MOVIES_SQL = """
+SELECT CAST(id AS BIGINT) AS kaggle_id, min(imdb_id) AS imdb_id
+FROM film_metadata m
+WHERE adult = 'False' AND id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM film_ratings r WHERE r.movieId = CAST(m.id AS BIGINT))
+GROUP BY CAST(id AS BIGINT)
+"""
+
+RATINGS_WITHOUT_FILM_SQL = """
+SELECT movieId, count(*) AS rows FROM film_ratings r
+WHERE NOT EXISTS (
+  SELECT 1 FROM film_metadata m WHERE m.adult = 'False' AND CAST(m.id AS BIGINT) = r.movieId)
+GROUP BY movieId
+"""
+
+RATINGS_REPEATED_ROWS_SQL = """
+SELECT userId, movieId, rating, timestamp, count(*) AS copies
+FROM film_ratings GROUP BY userId, movieId, rating, timestamp HAVING count(*) >= 2
+"""
+
+RATING_DESCRIBE_SQL = """
+SELECT count(rating) AS count, avg(rating) AS mean, stddev_samp(rating) AS std, min(rating) AS min,
+       quantile_cont(rating, 0.25) AS q25, quantile_cont(rating, 0.5) AS q50,
+       quantile_cont(rating, 0.75) AS q75, max(rating) AS max
+FROM film_ratings
+"""
+
+RATING_HISTOGRAM_SQL = """
+WITH v AS (SELECT rating AS x FROM film_ratings WHERE rating IS NOT NULL),
+b AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v),
+bins AS (SELECT CAST(k AS INTEGER) AS bin, lo + (k - 1) * ((hi - lo) / 10) AS lower,
+                lo + k * ((hi - lo) / 10) AS upper, hi FROM b, range(1, 11) t(k) WHERE lo IS NOT NULL)
+SELECT bin, lower, upper,
+       (SELECT count(*) FROM v WHERE x >= lower AND (x < upper OR (bin = 10 AND x <= hi))) AS "values"
+FROM bins
+"""
+
+RATINGS_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) - count({c}) AS nulls, count({c}) AS filled FROM film_ratings"
+    for c in ("userId", "movieId", "rating", "timestamp")
+)
+
+RATING_VALUE_COUNTS_SQL = """
+SELECT rating, count(*) AS rows FROM film_ratings WHERE rating IS NOT NULL GROUP BY rating
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "catalogue_clean": CATALOGUE_CLEAN_SQL,
+    "catalogue_cast_violations": CATALOGUE_CAST_VIOLATIONS_SQL,
+    "catalogue_rejected_lines": CATALOGUE_REJECTED_LINES_SQL,
+    "catalogue_lenient_numbers": CATALOGUE_LENIENT_NUMBERS_SQL,
+    "catalogue_lines_with_imdb_id": CATALOGUE_LINES_WITH_IMDB_ID_SQL,
+    "catalogue_duplicate_imdb_ids": CATALOGUE_DUPLICATE_IMDB_IDS_SQL,
+    "catalogue_null_profile": CATALOGUE_NULL_PROFILE_SQL,
+    "catalogue_adult_value_counts": CATALOGUE_ADULT_VALUE_COUNTS_SQL,
+    "catalogue_video_value_counts": CATALOGUE_VIDEO_VALUE_COUNTS_SQL,
+    "adult_domain_violations": ADULT_DOMAIN_VIOLATIONS_SQL,
+    "catalogue_tail": CATALOGUE_TAIL_SQL,
+    "catalogue_describe_numbers": CATALOGUE_DESCRIBE_NUMBERS_SQL,
+    "wiki_records_head": WIKI_RECORDS_HEAD_SQL,
+    "wiki_records_all_but_last": WIKI_RECORDS_ALL_BUT_LAST_SQL,
+    "ratings_typed": RATINGS_TYPED_SQL,
+    "rating_counts": RATING_COUNTS_SQL,
+    "rating_pivot": RATING_PIVOT_SQL,
+    "unrated_movies": UNRATED_MOVIES_SQL,
+    "ratings_without_film": RATINGS_WITHOUT_FILM_SQL,
+    "ratings_repeated_rows": RATINGS_REPEATED_ROWS_SQL,
+    "rating_describe": RATING_DESCRIBE_SQL,
+    "rating_histogram": RATING_HISTOGRAM_SQL,
+    "ratings_null_profile": RATINGS_NULL_PROFILE_SQL,
+    "rating_value_counts": RATING_VALUE_COUNTS_SQL,
+}

@@ -46,7 +46,11 @@ def build_session(
 
     ``master`` and ``shuffle_partitions`` are left to the cluster when not given.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     for key, value in {**RESULT_SETTINGS, **PERFORMANCE_SETTINGS}.items():
