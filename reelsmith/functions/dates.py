@@ -50,7 +50,11 @@ def date_shape(match: Column, ignore_case: bool = False) -> Column:
 
 def release_date(text: Column) -> Column:
     """Parse the first date-like text (case-sensitive) to a DATE."""
-    match = date_match(text)
+    return date_from_match(date_match(text))
+
+
+def date_from_match(match: Column) -> Column:
+    """The DATE a text found by ``date_match`` stands for; null when impossible."""
     shape = date_shape(match)
     spaced = F.regexp_replace(match, patterns.flags(r"\s"), " ")
     numeric = F.concat_ws("-", F.substring(match, 1, 4), F.substring(match, 6, 2), F.substring(match, 9, 2))

@@ -38,18 +38,45 @@ def has_value(record: Column, key: str) -> Column:
     return has_key(record, key) & ~F.is_variant_null(record[key])
 
 
-def value_kind(value: Column) -> Column:
-    """One of string, list, object, boolean, null or number."""
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema.startswith("ARRAY"), F.lit("list"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema == "VOID", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
+def sql_name(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _expr(template: str, value: str) -> Column:
+    return F.expr(template.format(v=sql_name(value)))
+
+
+_KIND = (
+    "CASE WHEN {v} IS NULL THEN NULL WHEN schema_of_variant({v}) = 'STRING' THEN 'string' "
+    "WHEN startswith(schema_of_variant({v}), 'ARRAY') THEN 'list' "
+    "WHEN startswith(schema_of_variant({v}), 'OBJECT') THEN 'object' "
+    "WHEN schema_of_variant({v}) = 'BOOLEAN' THEN 'boolean' "
+    "WHEN schema_of_variant({v}) = 'VOID' THEN 'null' ELSE 'number' END"
+)
+_STRING = "CASE WHEN schema_of_variant({v}) = 'STRING' THEN variant_get({v}, '$', 'string') END"
+_ELEMENTS = (
+    "transform(try_cast({v} AS array<variant>), e -> CASE WHEN schema_of_variant(e) = 'STRING' "
+    "THEN variant_get(e, '$', 'string') ELSE to_json(e) END)"
+)
+_FLAT = (
+    "CASE WHEN schema_of_variant({v}) = 'STRING' THEN variant_get({v}, '$', 'string') "
+    "WHEN startswith(schema_of_variant({v}), 'ARRAY') THEN array_join(" + _ELEMENTS + ", ' ') END"
+)
+_LIST = (
+    "CASE WHEN schema_of_variant({v}) = 'STRING' THEN array(variant_get({v}, '$', 'string')) "
+    "WHEN startswith(schema_of_variant({v}), 'ARRAY') THEN " + _ELEMENTS + " END"
+)
+
+
+def value_kind(value: str) -> Column:
+    """One of string, list, object, boolean, null or number, for the VARIANT column ``value``."""
+    return _expr(_KIND, value)
 
 
 def json_text(value: Column) -> Column:
@@ -57,31 +84,35 @@ def json_text(value: Column) -> Column:
     return F.to_json(value)
 
 
-def string_value(value: Column) -> Column:
-    """The value when it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
-
+def string_value(value: str) -> Column:
+    """The VARIANT column's value when it is a JSON string, else null."""
+    return _expr(_STRING, value)
 
-def _element_text(element: Column) -> Column:
-    return F.when(
-        F.schema_of_variant(element) == "STRING", F.variant_get(element, "$", "string")
-    ).otherwise(F.to_json(element))
 
-
-def element_texts(value: Column) -> Column:
+def element_texts(value: str) -> Column:
     """A list's elements as texts (strings as themselves, others as JSON), else null."""
-    return F.transform(value.try_cast("array<variant>"), _element_text)
+    return _expr(_ELEMENTS, value)
 
 
-def flattened_text(value: Column) -> Column:
+def flattened_text(value: str) -> Column:
     """A string as is; a list's element texts joined by one space; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string")).when(
-        F.schema_of_variant(value).startswith("ARRAY"), F.array_join(element_texts(value), " ")
-    )
+    return _expr(_FLAT, value)
 
 
-def text_list(value: Column) -> Column:
+def text_list(value: str) -> Column:
     """A string as a one-element list, a list as its element texts; else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.array(F.variant_get(value, "$", "string"))).when(
-        F.schema_of_variant(value).startswith("ARRAY"), element_texts(value)
+    return _expr(_LIST, value)
+
+
+def field_value(fields: str, key: str) -> Column:
+    """The value under ``key`` of the record map column ``fields`` (null when absent)."""
+    return F.expr(f"{sql_name(fields)}[{sql_string(key)}]")
+
+
+def first_present(fields: str, keys) -> Column:
+    """The value of the first present key (JSON null included); SQL null when none is."""
+    record = sql_name(fields)
+    cases = " ".join(
+        f"WHEN map_contains_key({record}, {sql_string(k)}) THEN {record}[{sql_string(k)}]" for k in keys
     )
+    return F.expr(f"CASE {cases} ELSE CAST(NULL AS VARIANT) END")

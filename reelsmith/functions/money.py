@@ -47,13 +47,17 @@ def has_grouped_amount(text: Column) -> Column:
 
 
 def dollars(text: Column) -> Column:
-    """Parse the first amount in the text to a DOUBLE number of dollars.
+    """Parse the first amount in the text to a DOUBLE number of dollars (see ``dollars_from_match``)."""
+    return dollars_from_match(amount_match(text))
+
+
+def dollars_from_match(match: Column) -> Column:
+    """Dollars from an amount already found by ``amount_match``.
 
     Worded amounts: drop ``$``, blanks and letters, then scale by 10^6 (million)
     or 10^9 (billion). Grouped amounts: drop ``$`` and commas only, so a dot stays
     a decimal point; ``$1.234.567`` is then not a number and gives null.
     """
-    match = amount_match(text)
     worded = patterns.full_match(match, WORDED_AMOUNT, ignore_case=True)
     billions = patterns.contains(match, r"billi?on$", ignore_case=True)
     worded_number = F.regexp_replace(match, patterns.flags(r"[$\s]|[a-zA-Z]"), "").try_cast("double")

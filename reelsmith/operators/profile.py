@@ -27,7 +27,7 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 def key_profile(records: DataFrame, fields: str = "fields") -> DataFrame:
     """Each exact key with the kind of value it holds and the number of records."""
     cells = records.select(F.explode(fields).alias("key", "value"))
-    return cells.groupBy("key", jv.value_kind(F.col("value")).alias("value_kind")).agg(
+    return cells.groupBy("key", jv.value_kind("value").alias("value_kind")).agg(
         F.count(F.lit(1)).alias("records")
     )
 

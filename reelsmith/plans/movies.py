@@ -118,9 +118,13 @@ def shape_movies(films: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def build_movies(wiki_records: DataFrame, film_metadata: DataFrame) -> DataFrame:
-    """Clean both sources, join, drop outliers, reconcile, shape the film table."""
-    return shape_movies(joined_films(joined_pairs(wiki_records, film_metadata)))
+def build_movies(wiki_records: DataFrame, film_metadata: DataFrame, check: bool = True) -> DataFrame:
+    """Clean both sources, join, drop outliers, reconcile, shape the film table.
+
+    With ``check`` the catalogue typing is validated first and the call fails on
+    any violation.
+    """
+    return shape_movies(joined_films(joined_pairs(wiki_records, film_metadata, check=check)))
 
 
 def with_rating_counts(movies: DataFrame, ratings: DataFrame, values=None) -> DataFrame:

@@ -14,12 +14,16 @@ from reelsmith.functions import dates, durations, money
 from reelsmith.functions import json_values as jv
 from reelsmith.operators import aggregate, profile, sampling
 from reelsmith.operators import records as rec
+from reelsmith import streaming
 from reelsmith.plans import catalogue as cat
+from reelsmith.plans import etl
 from reelsmith.plans import film_rules as rules
 from reelsmith.plans import movies as mov
 from reelsmith.plans import ratings as rat
 from reelsmith.plans import wiki
-from reelsmith.sources.tables import CATALOGUE_SCHEMA, FilmTables
+from reelsmith.session import scratch_location
+from reelsmith.sources import sinks
+from reelsmith.sources.tables import CATALOGUE_SCHEMA, FilmTables, table_path
 
 
 def _tables(spark: SparkSession, folder: str) -> FilmTables:
@@ -60,12 +64,12 @@ def wiki_alt_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def wiki_alias_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The ten unified credit and detail fields per film record, as JSON text."""
-    fields = F.col("fields")
-    columns = []
-    for name, out in rules.UNIFIED_FIELD_COLUMNS:
-        value = wiki.unified_value(fields, name)
-        columns.append(F.when(~F.is_variant_null(value), F.to_json(value)).alias(out))
-    return _films(spark, folder).select("rec_pos", *columns)
+    values = _films(spark, folder).select(
+        "rec_pos", *[wiki.unified_value(name).alias(out) for name, out in rules.UNIFIED_FIELD_COLUMNS]
+    )
+    return values.select(
+        "rec_pos", *[F.when(~F.is_variant_null(out), F.to_json(out)).alias(out) for _, out in rules.UNIFIED_FIELD_COLUMNS]
+    )
 
 
 def wiki_imdb_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,34 +105,34 @@ def wiki_records_to_table(spark: SparkSession, folder: str) -> DataFrame:
     return rec.records_to_table(unified, ["rec_pos", "imdb_id"])
 
 
-def _dedup_values(spark: SparkSession, folder: str, name: str, value) -> DataFrame:
-    dedup = wiki.deduplicated_films(_tables(spark, folder).wiki_records())
-    return dedup.select("rec_pos", "imdb_id", value(F.col("fields")).alias(name))
+def _dedup_values(spark: SparkSession, folder: str, name: str, column: str) -> DataFrame:
+    dedup = wiki.values(wiki.deduplicated_films(_tables(spark, folder).wiki_records()))
+    return dedup.select("rec_pos", "imdb_id", F.col(column).alias(name))
 
 
 def wiki_box_office(spark: SparkSession, folder: str) -> DataFrame:
     """Box-office text of each deduplicated film as dollars."""
-    return _dedup_values(spark, folder, "box_office", wiki.box_office)
+    return _dedup_values(spark, folder, "box_office", "box_office")
 
 
 def wiki_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Budget text as dollars, a range read as its upper end."""
-    return _dedup_values(spark, folder, "budget", wiki.budget)
+    return _dedup_values(spark, folder, "budget", "budget_wiki")
 
 
 def wiki_budget_citations_stripped(spark: SparkSession, folder: str) -> DataFrame:
     """Budget text as dollars after also removing citation marks."""
-    return _dedup_values(spark, folder, "budget", lambda f: wiki.budget(f, strip_citations=True))
+    return _dedup_values(spark, folder, "budget", "budget_cited")
 
 
 def wiki_release_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Release date extracted from the free-text release field."""
-    return _dedup_values(spark, folder, "release_date", wiki.release_date)
+    return _dedup_values(spark, folder, "release_date", "release_date_wiki")
 
 
 def wiki_running_times(spark: SparkSession, folder: str) -> DataFrame:
     """Running-time text as minutes."""
-    return _dedup_values(spark, folder, "running_time", wiki.running_time)
+    return _dedup_values(spark, folder, "running_time", "running_time")
 
 
 def wiki_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,17 +159,18 @@ def wiki_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def wiki_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated films whose money, date or duration text yields no value."""
-    dedup = wiki.deduplicated_films(_tables(spark, folder).wiki_records())
-    f = F.col("fields")
+    dedup = wiki.values(wiki.deduplicated_films(_tables(spark, folder).wiki_records()))
     checks = [
-        ("Box office", wiki.field_text(f, "Box office"), wiki.box_office(f).isNull()),
-        ("Budget", wiki.field_text(f, "Budget"), wiki.budget(f).isNull()),
-        ("Release date", wiki.field_text(f, "Release date"), wiki.release_date(f).isNull()),
-        ("Running time", wiki.field_text(f, "Running time"), wiki.running_time(f) == 0),
+        ("Box office", "box_office_text", F.col("box_office").isNull()),
+        ("Budget", "budget_raw_text", F.col("budget_wiki").isNull()),
+        ("Release date", "release_date_text", F.col("release_date_wiki").isNull()),
+        ("Running time", "running_time_text", F.col("running_time") == 0),
     ]
     cells = dedup.select(
         "rec_pos",
-        F.inline(F.array(*[F.struct(F.lit(n).alias("field"), t.alias("text"), failed.alias("failed")) for n, t, failed in checks])),
+        F.inline(F.array(*[
+            F.struct(F.lit(n).alias("field"), F.col(t).alias("text"), failed.alias("failed")) for n, t, failed in checks
+        ])),
     )
     return cells.filter(F.col("text").isNotNull() & F.col("failed")).select("rec_pos", "field", "text")
 
@@ -178,7 +183,7 @@ def wiki_key_profile(spark: SparkSession, folder: str) -> DataFrame:
 def wiki_non_string_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Film-record values that are neither text nor JSON null."""
     cells = rec.explode_fields(_films(spark, folder), ["rec_pos"]).select(
-        "rec_pos", "key", jv.value_kind(F.col("value")).alias("value_kind"), jv.json_text(F.col("value")).alias("value")
+        "rec_pos", "key", jv.value_kind("value").alias("value_kind"), jv.json_text(F.col("value")).alias("value")
     )
     return cells.filter(~F.col("value_kind").isin("string", "null"))
 
@@ -223,9 +228,9 @@ def wiki_records_all_but_last(spark: SparkSession, folder: str) -> DataFrame:
 
 def wiki_urls_with_key(spark: SparkSession, folder: str, key: str = "Arabic") -> DataFrame:
     """Links of film records carrying a non-null value under ``key``."""
-    films = _films(spark, folder)
-    return films.filter(jv.has_value(F.col("fields"), key)).select(
-        "rec_pos", jv.string_value(F.col("fields")["url"]).alias("url")
+    films = _films(spark, folder).filter(jv.has_value(F.col("fields"), key))
+    return films.select("rec_pos", jv.field_value("fields", "url").alias("v_url")).select(
+        "rec_pos", jv.string_value("v_url").alias("url")
     )
 
 
@@ -301,9 +306,9 @@ def catalogue_describe_numbers(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- pattern coverage
 
 
-def _money_coverage(spark: SparkSession, folder: str, text_of) -> DataFrame:
-    dedup = wiki.deduplicated_films(_tables(spark, folder).wiki_records())
-    texts = dedup.select("rec_pos", text_of(F.col("fields")).alias("text")).filter(F.col("text").isNotNull())
+def _money_coverage(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    dedup = wiki.values(wiki.deduplicated_films(_tables(spark, folder).wiki_records()))
+    texts = dedup.select("rec_pos", F.col(column).alias("text")).filter(F.col("text").isNotNull())
     return texts.select(
         "rec_pos",
         "text",
@@ -314,18 +319,18 @@ def _money_coverage(spark: SparkSession, folder: str, text_of) -> DataFrame:
 
 def budget_pattern_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which range-rewritten budget texts the two money forms recognise."""
-    return _money_coverage(spark, folder, wiki.budget_text)
+    return _money_coverage(spark, folder, "budget_text")
 
 
 def box_office_pattern_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which box-office texts the two money forms recognise."""
-    return _money_coverage(spark, folder, lambda f: wiki.field_text(f, "Box office"))
+    return _money_coverage(spark, folder, "box_office_text")
 
 
 def running_time_pattern_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which running-time texts are plain minute counts."""
-    dedup = wiki.deduplicated_films(_tables(spark, folder).wiki_records())
-    texts = dedup.select("rec_pos", wiki.field_text(F.col("fields"), "Running time").alias("text"))
+    dedup = wiki.values(wiki.deduplicated_films(_tables(spark, folder).wiki_records()))
+    texts = dedup.select("rec_pos", F.col("running_time_text").alias("text"))
     return texts.filter(F.col("text").isNotNull()).select(
         "rec_pos",
         "text",
@@ -336,9 +341,9 @@ def running_time_pattern_coverage(spark: SparkSession, folder: str) -> DataFrame
 
 def release_date_pattern_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The first date form each release-date text matches, ignoring case."""
-    dedup = wiki.deduplicated_films(_tables(spark, folder).wiki_records())
-    texts = dedup.select("rec_pos", wiki.field_text(F.col("fields"), "Release date").alias("text"))
-    matched = texts.filter(F.col("text").isNotNull()).withColumn("matched", dates.date_match(F.col("text"), ignore_case=True))
+    dedup = wiki.values(wiki.deduplicated_films(_tables(spark, folder).wiki_records()))
+    texts = dedup.select("rec_pos", F.col("release_date_text").alias("text")).filter(F.col("text").isNotNull())
+    matched = texts.withColumn("matched", dates.date_match(F.col("text"), ignore_case=True))
     return matched.select("rec_pos", "text", "matched", dates.date_shape(F.col("matched"), ignore_case=True).alias("form"))
 
 
@@ -515,3 +520,61 @@ def rating_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def rating_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of each rating value."""
     return rat.value_counts(_ratings(spark, folder))
+
+
+# ---------------------------------------------------------------- loads
+
+
+def movies_etl(spark: SparkSession, folder: str, movies_target: str | None = None, ratings_target: str | None = None) -> DataFrame:
+    """The whole job; loads films and ratings (fresh working targets unless given)."""
+    tables = _tables(spark, folder)
+    result = etl.run(
+        tables.wiki_records(), tables.film_metadata(), tables.film_ratings(),
+        movies_target or scratch_location(spark, "movies"), ratings_target or scratch_location(spark, "ratings"),
+    )
+    return result.films_with_ratings
+
+
+def movies_table_append(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Append the film table to a target (a fresh working table unless given); return the target."""
+    tables = _tables(spark, folder)
+    target = target or scratch_location(spark, "movies")
+    etl.load_movies(mov.build_movies(tables.wiki_records(), tables.film_metadata()), target)
+    return sinks.read_target(spark, target)
+
+
+def ratings_bulk_load(spark: SparkSession, folder: str, target: str | None = None, batch_rows: int = etl.DEFAULT_BATCH_ROWS) -> DataFrame:
+    """Copy the raw ratings to a target in bounded batches; return the target."""
+    target = target or scratch_location(spark, "ratings")
+    sinks.bulk_load(_ratings(spark, folder), target, batch_size=batch_rows)
+    return sinks.read_target(spark, target)
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole job into fresh working targets and report the rows each load wrote."""
+    tables = _tables(spark, folder)
+    result = etl.run(
+        tables.wiki_records(), tables.film_metadata(), tables.film_ratings(),
+        scratch_location(spark, "movies"), scratch_location(spark, "ratings"),
+    )
+    return result.audit
+
+
+def _ratings_source(folder: str) -> str:
+    return table_path(folder, "film_ratings") + "*"
+
+
+def ratings_stream_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the ratings into a table exactly once; return the table once all input is in."""
+    target = target or scratch_location(spark, "ratings-stream")
+    stream = streaming.read_ratings_stream(spark, _ratings_source(folder))
+    streaming.start_ratings_load(stream, target, target + "-checkpoint").awaitTermination()
+    return spark.read.parquet(target)
+
+
+def rating_counts_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Maintain rating counts from the ratings stream; return them once all input is in."""
+    target = target or scratch_location(spark, "rating-counts")
+    stream = streaming.read_ratings_stream(spark, _ratings_source(folder))
+    streaming.start_rating_counts(stream, target, target + "-checkpoint").awaitTermination()
+    return streaming.read_rating_counts(spark, target)

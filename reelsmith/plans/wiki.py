@@ -57,8 +57,9 @@ def rejected(records: DataFrame) -> DataFrame:
 
 def add_ids(films: DataFrame) -> DataFrame:
     """Add ``imdb_link`` (the link when it is text) and ``imdb_id`` derived from it."""
-    link = jv.string_value(F.col("fields")[rules.LINK_KEY])
-    return films.withColumn("imdb_link", link).withColumn("imdb_id", ids.title_id(F.col("imdb_link")))
+    with_link = films.withColumn("v_link", jv.field_value("fields", rules.LINK_KEY))
+    with_link = with_link.withColumn("imdb_link", jv.string_value("v_link")).drop("v_link")
+    return with_link.withColumn("imdb_id", ids.title_id(F.col("imdb_link")))
 
 
 def deduplicate(films: DataFrame) -> DataFrame:
@@ -66,13 +67,13 @@ def deduplicate(films: DataFrame) -> DataFrame:
     return relational.first_per_key(films, "imdb_id", "rec_pos")
 
 
-def unified_value(fields: Column, name: str) -> Column:
+def unified_value(name: str, fields: str = "fields") -> Column:
     """A field's value after alias resolution, without building the whole map."""
     if name in FIELD_SOURCES:
-        return rec.first_present(fields, FIELD_SOURCES[name])
+        return jv.first_present(fields, FIELD_SOURCES[name])
     if name in RENAMED_AWAY or name in rules.ALT_TITLE_KEYS:
         return F.lit(None).cast("variant")
-    return fields[name]
+    return jv.field_value(fields, name)
 
 
 def unify(films: DataFrame) -> DataFrame:
@@ -86,57 +87,70 @@ def deduplicated_films(wiki_records: DataFrame) -> DataFrame:
     return deduplicate(add_ids(select_films(parse(wiki_records))))
 
 
-def field_text(fields: Column, name: str) -> Column:
-    """The flattened text of a unified field: lists joined by one space."""
-    return jv.flattened_text(unified_value(fields, name))
-
-
-def box_office(fields: Column) -> Column:
-    return money.dollars(field_text(fields, "Box office"))
-
-
-def budget_text(fields: Column) -> Column:
+def budget_text(text: Column) -> Column:
     """Budget text with a money range rewritten to its upper end."""
-    return money.collapse_ranges(field_text(fields, "Budget"))
-
-
-def budget(fields: Column, strip_citations: bool = False) -> Column:
-    text = budget_text(fields)
-    if strip_citations:
-        text = money.strip_citations(text)
-    return money.dollars(text)
+    return money.collapse_ranges(text)
 
 
-def release_date(fields: Column) -> Column:
-    return dates.release_date(field_text(fields, "Release date"))
+# Unified fields whose values later stages read, with the working column names.
+VALUE_FIELDS = (
+    ("title", "v_title"), ("url", "v_url"), ("Language", "v_language"), ("Box office", "v_box_office"),
+    ("Budget", "v_budget"), ("Release date", "v_release_date"), ("Running time", "v_running_time"),
+) + tuple((name, "v_" + out) for name, out in rules.CREDIT_COLUMNS)
 
 
-def running_time(fields: Column) -> Column:
-    return durations.minutes(field_text(fields, "Running time"))
+def values(films: DataFrame) -> DataFrame:
+    """Add the typed encyclopedia values to film records, one stage per step.
 
+    Each stage refers to the columns of the one before, so an expression
+    (say the matched date text) is computed once per row and the plan stays
+    small. Columns a caller does not select are pruned away by the optimizer.
 
-def text_list(fields: Column, name: str) -> Column:
-    """A unified field as a list of texts: a string gives a one-element list."""
-    return jv.text_list(unified_value(fields, name))
+    Added: ``title_wiki``, ``wikipedia_url``, ``language`` (JSON text),
+    ``box_office_text``, ``budget_raw_text``, ``budget_text`` (range rewritten), ``release_date_text``,
+    ``running_time_text``, ``box_office``, ``budget_wiki``, ``budget_cited``
+    (citation marks removed), ``release_date_wiki``, ``running_time`` and the
+    credit lists (``country``, ``director``, ...).
+    """
+    raw = films.select("*", *[unified_value(name).alias(col) for name, col in VALUE_FIELDS])
+    credits = [jv.text_list("v_" + out).alias(out) for _, out in rules.CREDIT_COLUMNS]
+    texts = raw.select(
+        *films.columns,
+        jv.string_value("v_title").alias("title_wiki"),
+        jv.string_value("v_url").alias("wikipedia_url"),
+        F.when(~F.is_variant_null("v_language"), F.to_json("v_language")).alias("language"),
+        jv.flattened_text("v_box_office").alias("box_office_text"),
+        jv.flattened_text("v_budget").alias("budget_raw_text"),
+        jv.flattened_text("v_release_date").alias("release_date_text"),
+        jv.flattened_text("v_running_time").alias("running_time_text"),
+        *credits,
+    )
+    rewritten = texts.withColumn("budget_text", budget_text(F.col("budget_raw_text")))
+    matched = rewritten.select(
+        "*",
+        money.amount_match(F.col("box_office_text")).alias("m_box_office"),
+        money.amount_match(F.col("budget_text")).alias("m_budget"),
+        money.amount_match(money.strip_citations(F.col("budget_text"))).alias("m_budget_cited"),
+        dates.date_match(F.col("release_date_text")).alias("m_release_date"),
+        durations.minutes(F.col("running_time_text")).alias("running_time"),
+    )
+    parsed = matched.select(
+        "*",
+        money.dollars_from_match(F.col("m_box_office")).alias("box_office"),
+        money.dollars_from_match(F.col("m_budget")).alias("budget_wiki"),
+        money.dollars_from_match(F.col("m_budget_cited")).alias("budget_cited"),
+        dates.date_from_match(F.col("m_release_date")).alias("release_date_wiki"),
+    )
+    return parsed.drop("m_box_office", "m_budget", "m_budget_cited", "m_release_date")
 
 
 def film_columns(dedup: DataFrame) -> DataFrame:
     """Deduplicated films with an id, reduced to the typed columns later stages use."""
-    fields = F.col("fields")
-    columns = [
-        F.col("imdb_id"),
-        F.col("rec_pos"),
-        jv.string_value(fields["title"]).alias("title_wiki"),
-        release_date(fields).alias("release_date_wiki"),
-        running_time(fields).alias("running_time"),
-        budget(fields).alias("budget_wiki"),
-        box_office(fields).alias("box_office"),
-        jv.string_value(fields["url"]).alias("wikipedia_url"),
-        F.col("imdb_link"),
-        F.when(~F.is_variant_null(fields["Language"]), F.to_json(fields["Language"])).alias("language"),
-    ]
-    columns += [text_list(fields, name).alias(out) for name, out in rules.CREDIT_COLUMNS]
-    return dedup.filter(F.col("imdb_id").isNotNull()).select(*columns)
+    typed = values(dedup.filter(F.col("imdb_id").isNotNull()))
+    return typed.select(
+        "imdb_id", "rec_pos", "title_wiki", "release_date_wiki", "running_time", "budget_wiki", "box_office",
+        "wikipedia_url", "imdb_link", "language", *[out for _, out in rules.CREDIT_COLUMNS],
+    )
 
 
 def flattened_fields(unified: DataFrame) -> DataFrame:
@@ -145,7 +159,7 @@ def flattened_fields(unified: DataFrame) -> DataFrame:
     ``alt_titles`` counts as a field holding an object, so its text is null.
     """
     cells = unified.select("rec_pos", F.explode("fields").alias("field", "value")).filter(~F.is_variant_null("value"))
-    texts = cells.select("rec_pos", "field", jv.flattened_text(F.col("value")).alias("text"))
+    texts = cells.select("rec_pos", "field", jv.flattened_text("value").alias("text"))
     alt = unified.filter(F.col("alt_titles").isNotNull()).select(
         "rec_pos", F.lit("alt_titles").alias("field"), F.lit(None).cast("string").alias("text")
     )

@@ -13,6 +13,8 @@ skew-join splitting and partition coalescing, and no web UI.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 RESULT_SETTINGS = {
@@ -83,3 +85,13 @@ def cut_lineage(df):
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df
+
+
+def scratch_location(spark: SparkSession, label: str) -> str:
+    """A fresh, unused folder under the shared checkpoint folder (or the warehouse).
+
+    Used for working tables a job writes and reads back; it is never a
+    machine-local temporary folder, so every executor sees it.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/reelsmith-{label}-{uuid.uuid4().hex}"
