@@ -16,9 +16,16 @@ from reelsmith.session import prepare_session
 
 
 def parse_records(df: DataFrame, body: str = "body", into: str = "fields") -> DataFrame:
-    """Add the parsed record map of the JSON object text in ``body``."""
+    """Add the parsed record map of the JSON object text in ``body``.
+
+    The map is produced by a one-row generator rather than a plain projection.
+    Filters on the map (such as key tests) then stay above the parse: the
+    optimizer cannot copy a generator's output into a pushed-down filter, so
+    each record is parsed exactly once.
+    """
     prepare_session(df.sparkSession)
-    return df.withColumn(into, jv.parse_record(F.col(body)))
+    parsed = F.inline(F.array(F.struct(jv.parse_record(F.col(body)).alias(into))))
+    return df.select(*[c for c in df.columns if c != into], parsed)
 
 
 def explode_fields(df: DataFrame, keep: Sequence[str], fields: str = "fields") -> DataFrame:
@@ -104,7 +111,7 @@ def resolve_aliases(fields: Column, renames: Sequence[tuple[str, str]]) -> Colum
     _, untouched = split_map(fields, sorted(renamed_away))
     entries = F.array(
         *[
-            F.when(F.exists(F.array(*[F.lit(k) for k in keys]), lambda k: F.map_contains_key(fields, k)),
+            F.when(F.exists(F.array(*[F.lit(k) for k in keys]), lambda k: fields[k].isNotNull()),
                    F.struct(F.lit(name).alias("key"), first_present(fields, keys).alias("value")))
             for name, keys in priorities.items()
         ]

@@ -16,7 +16,7 @@ from reelsmith.operators import aggregate, profile, sampling
 from reelsmith.operators import records as rec
 from reelsmith import streaming
 from reelsmith.plans import catalogue as cat
-from reelsmith.plans import etl
+from reelsmith.plans import etl, popularity
 from reelsmith.plans import film_rules as rules
 from reelsmith.plans import movies as mov
 from reelsmith.plans import ratings as rat
@@ -578,3 +578,11 @@ def rating_counts_stream(spark: SparkSession, folder: str, target: str | None =
     stream = streaming.read_ratings_stream(spark, _ratings_source(folder))
     streaming.start_rating_counts(stream, target, target + "-checkpoint").awaitTermination()
     return streaming.read_rating_counts(spark, target)
+
+
+def low_budget_hit_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Low-budget films scored by a model of which films become popular."""
+    tables = _tables(spark, folder)
+    movies = mov.build_movies(tables.wiki_records(), tables.film_metadata())
+    films = mov.with_rating_counts(movies, tables.film_ratings())
+    return popularity.fit_and_score(films).scores

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 RESULT_SETTINGS = {
@@ -77,14 +78,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the session's checkpoint folder when one is configured.
+    """Materialise ``df`` once for several later passes.
 
-    A reliable checkpoint survives the loss of executors; without a configured
-    folder the DataFrame is returned unchanged and Spark recomputes from lineage.
+    With a checkpoint folder configured this is a reliable checkpoint, which
+    survives the loss of executors. Without one the rows are persisted to
+    memory and disk; lost blocks are then recomputed from lineage.
     """
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
