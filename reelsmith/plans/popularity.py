@@ -1,27 +1,28 @@
 """Which low-budget films are likely to become popular?
 
 The film table with rating counts is turned into one feature row per film.
-A film counts as a *hit* when its number of high ratings (4.0 and up) is in the
-top quarter of all films. A logistic regression (Spark ML, trained on the
+A film counts as a *hit* when its number of high ratings (4.0 and up) is
+above the 75th percentile over all films (strictly, so ties at the line are not hits). A logistic regression (Spark ML, trained on the
 executors) learns hits from catalogue and encyclopedia features over every
 film with a known budget; one film in five, chosen by a hash of its ids, is
 held out to measure accuracy. The result scores every low-budget film: a known
 budget no larger than the median known budget.
+
+The per-film feature table (one row per film) is persisted for the several
+passes that fitting and scoring make over it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.session import cut_lineage
 
 HIGH_RATING_COLUMNS = ("rating_4_0", "rating_4_5", "rating_5_0")
 HIT_QUANTILE = 0.75
@@ -65,39 +66,47 @@ def features(films: DataFrame) -> DataFrame:
 
 
 def label_and_split(rows: DataFrame, seed: int = 7) -> DataFrame:
-    """Add ``hit`` (top-quarter high ratings), ``low_budget`` and the ``holdout`` flag."""
-    hit_line = rows.select(F.percentile_approx("high_ratings", HIT_QUANTILE, 10000)).scalar()
-    known = rows.filter(F.col("budget") > 0)
-    budget_line = known.select(F.percentile_approx("budget", LOW_BUDGET_QUANTILE, 10000)).scalar()
+    """Add ``hit`` (high ratings above the 75th percentile), ``low_budget`` and ``holdout``."""
+    lines = rows.select(
+        F.percentile_approx("high_ratings", HIT_QUANTILE, 10000).alias("hit_line"),
+        F.percentile_approx(F.when(F.col("budget") > 0, F.col("budget")), LOW_BUDGET_QUANTILE, 10000).alias("budget_line"),
+    ).first()
+    hit_line = F.lit(lines["hit_line"]).cast("bigint")
+    budget_line = F.lit(lines["budget_line"]).cast("double")
     bucket = F.pmod(F.xxhash64(F.lit(seed), "imdb_id", "kaggle_id"), F.lit(HOLDOUT_BUCKETS))
     return rows.select(
         "*",
-        (F.col("high_ratings") >= hit_line).cast("double").alias("hit"),
+        (F.col("high_ratings") > hit_line).cast("double").alias("hit"),
         ((F.col("budget") > 0) & (F.col("budget") <= budget_line)).alias("low_budget"),
         (bucket == 0).alias("holdout"),
     )
 
 
 def fit_and_score(films: DataFrame, seed: int = 7, max_iter: int = 50) -> HitModel:
-    """Train on films with a known budget, report held-out AUC, score low-budget films."""
-    rows = cut_lineage(label_and_split(features(films), seed))
-    train = rows.filter((F.col("budget") > 0) & ~F.col("holdout"))
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="hit", maxIter=max_iter, regParam=0.01),
-    ])
-    model = pipeline.fit(train)
-    scored = model.transform(rows.filter(F.col("budget") > 0))
-    held = scored.filter("holdout")
+    """Train on films with a known budget, report held-out AUC, score low-budget films.
+
+    Logistic regression standardises the features while training; scoring then
+    applies the fitted weights as ordinary column arithmetic, so it runs inside
+    whole-stage code generation with no model object shipped to the executors.
+    """
+    rows = label_and_split(features(films), seed).persist(StorageLevel.MEMORY_AND_DISK)
+    known = rows.filter(F.col("budget") > 0)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+    regression = LogisticRegression(featuresCol="features", labelCol="hit", maxIter=max_iter, regParam=0.01)
+    model = regression.fit(assembler.transform(known.filter(~F.col("holdout"))))
+    margin = F.lit(float(model.intercept))
+    for weight, name in zip(model.coefficients.toArray(), FEATURES):
+        margin = margin + F.lit(float(weight)) * F.col(name)
+    scored = known.withColumn("hit_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+    held = scored.filter("holdout").select("hit_probability", "hit")
     auc = None
-    if not held.select("hit").distinct().limit(2).count() < 2:
-        auc = BinaryClassificationEvaluator(labelCol="hit", metricName="areaUnderROC").evaluate(held)
+    if held.select("hit").distinct().count() == 2:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="hit_probability", labelCol="hit").evaluate(held)
     result = scored.filter("low_budget").select(
         "imdb_id", "kaggle_id", "title", "budget", "ratings", "high_ratings",
         F.col("hit").cast("boolean").alias("hit"),
-        vector_to_array("probability")[1].alias("hit_probability"),
-        (F.col("prediction") == 1.0).alias("predicted_hit"),
+        "hit_probability",
+        (F.col("hit_probability") > 0.5).alias("predicted_hit"),
         "holdout",
     )
     return HitModel(result, auc)
