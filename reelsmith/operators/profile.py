@@ -68,3 +68,27 @@ def outside_domain(value: Column, allowed: Sequence[str]) -> Column:
 def pattern_flags(df: DataFrame, text: str, tests: Mapping[str, Column]) -> DataFrame:
     """Add one boolean column per named test of the text column."""
     return df.withColumns({name: F.coalesce(test, F.lit(False)) for name, test in tests.items()})
+
+
+def filled_counts(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, tuple[int, int]]:
+    """``column -> (rows, non-null values)`` from one aggregation; only the counts reach the driver."""
+    columns = list(columns or df.columns)
+    row = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(columns)]).first()
+    return {c: (row["__rows"], row[f"c{i}"]) for i, c in enumerate(columns)}
+
+
+def prune_sparse_columns(
+    df: DataFrame, null_share: float = 0.9, keep: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Drop columns whose nulls reach ``null_share`` of the rows (exactly that share drops).
+
+    Columns in ``keep`` are never dropped, for columns later steps require.
+    """
+    counts = filled_counts(df, columns)
+    dropped = [c for c, (rows, filled) in counts.items() if c not in keep and not (rows - filled) < null_share * rows]
+    return df.drop(*dropped)
+
+
+def row_counts(df: DataFrame, column: str) -> DataFrame:
+    """Row count and non-null count of ``column``, for checks around a cleaning step."""
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.count(F.col(column)).alias("filled"))

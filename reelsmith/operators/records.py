@@ -144,3 +144,18 @@ def records_to_table(
         alias = name if seen[folded] == 1 else f"{name}__{seen[folded]}"
         columns.append(F.to_json(F.col(fields)[name]).alias(alias))
     return df.select(*columns)
+
+
+def keys_in_lookup(
+    records: DataFrame, lookup: DataFrame, lookup_key: str, fields: str = "fields", fold_case: bool = False
+) -> DataFrame:
+    """Distinct record keys that equal a lookup entry, with the entry's columns.
+
+    ``lookup`` is a caller-supplied table (for example language names); the join
+    runs on the distinct keys, so its size follows the key vocabulary, and Spark
+    broadcasts the smaller side only when its measured size allows.
+    """
+    keys = records.select(F.explode(F.map_keys(fields)).alias("field")).distinct()
+    if fold_case:
+        return keys.join(lookup, F.lower(keys["field"]) == F.lower(lookup[lookup_key]), "inner").drop(lookup_key)
+    return keys.join(lookup.withColumnRenamed(lookup_key, "field"), "field", "inner")

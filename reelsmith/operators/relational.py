@@ -73,3 +73,13 @@ def left_join_counts(
     """Attach count columns to every left row; rows without counts get ``fill``."""
     joined = left.join(counts, left[left_key] == counts[right_key], "left").drop(counts[right_key])
     return joined.fillna(fill, subset=list(count_columns))
+
+
+def drop_null_rows(df: DataFrame, column: str) -> DataFrame:
+    """Keep rows where ``column`` is present."""
+    return df.filter(F.col(column).isNotNull())
+
+
+def keep_flag_value(df: DataFrame, column: str, value: str) -> DataFrame:
+    """Keep rows whose ``column`` equals ``value`` exactly (null and other text drop out); drop the flag."""
+    return df.filter(F.col(column) == value).drop(column)

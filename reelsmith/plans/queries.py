@@ -190,10 +190,8 @@ def wiki_non_string_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def wiki_language_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Film-record keys that are language names, with the lookup's code."""
-    tables = _tables(spark, folder)
-    keys = _films(spark, folder).select(F.explode(F.map_keys("fields")).alias("field")).distinct()
-    names = tables.language_names().select(F.col("name").alias("field"), "code")
-    return keys.join(names, "field", "inner")
+    names = _tables(spark, folder).language_names().select("name", "code")
+    return rec.keys_in_lookup(_films(spark, folder), names, "name")
 
 
 def wiki_language_value_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,3 +92,27 @@ def test_records_to_table_keeps_case_clashes_apart(spark):
     assert table.columns == ["rec_pos", "Name", "name__2", "x"]
     rows = {r.rec_pos: r for r in table.collect()}
     assert rows[0]["Name"] == '"a"' and rows[0]["name__2"] is None and rows[1]["x"] == "[1]"
+
+
+def test_keys_in_lookup_exact_and_folded(spark):
+    df = _records(spark, [{"French": "x", "german": "y", "Title": "t"}])
+    lookup = spark.createDataFrame([("fr", "French"), ("de", "German")], "code string, name string")
+    exact = sorted(tuple(r) for r in rec.keys_in_lookup(df, lookup, "name").select("field", "code").collect())
+    assert exact == [("French", "fr")]
+    folded = sorted(tuple(r) for r in rec.keys_in_lookup(df, lookup, "name", fold_case=True).select("field", "code").collect())
+    assert folded == [("French", "fr"), ("german", "de")]
+
+
+def test_prune_sparse_columns_drops_exactly_ninety_percent_null(spark):
+    from reelsmith.operators import profile
+
+    rows = [(i, "a" if i < 2 else None, "b" if i < 1 else None, None) for i in range(10)]
+    df = spark.createDataFrame(rows, "id int, two string, one string, none string")
+    assert profile.prune_sparse_columns(df).columns == ["id", "two"]
+    assert profile.prune_sparse_columns(df, keep=["none"]).columns == ["id", "two", "none"]
+
+
+def test_flag_and_null_filters(spark):
+    df = spark.createDataFrame([("False", 1), ("True", 2), (None, 3), ("false", None)], "adult string, v int")
+    assert [r.v for r in relational.keep_flag_value(df, "adult", "False").collect()] == [1]
+    assert sorted(r.v for r in relational.drop_null_rows(df, "v").collect()) == [1, 2, 3]
