@@ -85,28 +85,33 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFra
 
     Bin k covers [lo + (k-1)w, lo + kw), the last bin also holding the maximum.
     When all values are equal the range is widened by 0.5 on each side. The
-    bounds come from a scalar subquery, so no join with the data is needed.
+    bounds come from one scalar subquery attached as a column, so no join
+    with the data is needed and the bounds are computed once.
     """
     values = df.select(F.col(column).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    lo_raw, hi_raw = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    lo = F.when(lo_raw == hi_raw, lo_raw - 0.5).otherwise(lo_raw)
-    hi = F.when(lo_raw == hi_raw, hi_raw + 0.5).otherwise(hi_raw)
-    width = (hi - lo) / bins
+    stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).select(
+        F.struct(
+            F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
+            F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
+        )
+    )
+    bounds = stats.scalar()
 
     def lower(k: Column) -> Column:
-        return lo + (k - 1) * width
+        return F.col("b.lo") + (k - 1) * (F.col("b.hi") - F.col("b.lo")) / bins
 
-    guess = F.least(F.greatest(F.floor((F.col("x") - lo) / width) + 1, F.lit(1)), F.lit(bins)).cast("int")
+    located = values.withColumn("b", bounds).withColumn(
+        "guess",
+        F.least(F.greatest(F.floor((F.col("x") - F.col("b.lo")) / ((F.col("b.hi") - F.col("b.lo")) / bins)) + 1, F.lit(1)), F.lit(bins)).cast("int"),
+    )
     exact = (
-        F.when((guess > 1) & (F.col("x") < lower(guess)), guess - 1)
-        .when((guess < bins) & (F.col("x") >= lower(guess + 1)), guess + 1)
-        .otherwise(guess)
+        F.when((F.col("guess") > 1) & (F.col("x") < lower(F.col("guess"))), F.col("guess") - 1)
+        .when((F.col("guess") < bins) & (F.col("x") >= lower(F.col("guess") + 1)), F.col("guess") + 1)
+        .otherwise(F.col("guess"))
     )
-    counts = values.groupBy(exact.alias("bin")).agg(F.count(F.lit(1)).alias("values"))
-    spark = df.sparkSession
-    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).filter(lo_raw.isNotNull())
-    table = all_bins.join(counts, "bin", "left")
+    counts = located.groupBy(exact.alias("bin")).agg(F.count(F.lit(1)).alias("values"))
+    all_bins = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).withColumn("b", bounds)
+    table = all_bins.filter(F.col("b").isNotNull() & F.col("b.lo").isNotNull()).join(counts, "bin", "left")
     return table.select(
         "bin",
         lower(F.col("bin")).alias("lower"),

@@ -159,3 +159,42 @@ def keys_in_lookup(
     if fold_case:
         return keys.join(lookup, F.lower(keys["field"]) == F.lower(lookup[lookup_key]), "inner").drop(lookup_key)
     return keys.join(lookup.withColumnRenamed(lookup_key, "field"), "field", "inner")
+
+
+def unified_entries(
+    df: DataFrame,
+    keep: Sequence[str],
+    renames: Sequence[tuple[str, str]],
+    fold: Sequence[str] = (),
+    fold_name: str = "folded",
+    fields: str = "fields",
+) -> DataFrame:
+    """One row per record and unified field: ``keep`` columns, ``field``, ``value``, ``folded``.
+
+    The same result as folding ``fold`` keys into one map and applying the
+    ordered renames, computed without rebuilding maps: each entry is renamed
+    with a plain ``CASE`` and kept only when no higher-priority source of its
+    target is present. Folded keys yield one ``fold_name`` row per record
+    (``folded`` true, ``value`` null). Every step is code-generated and there
+    is no shuffle.
+    """
+    record = jv.sql_name(fields)
+    priorities = alias_priorities(renames)
+    target_cases, winner_cases = [], []
+    for target, sources in priorities.items():
+        for position, key in enumerate(sources):
+            target_cases.append(f"WHEN {jv.sql_string(key)} THEN {jv.sql_string(target)}")
+            earlier = [f"{record}[{jv.sql_string(k)}] IS NULL" for k in sources[:position]]
+            winner_cases.append(f"WHEN {jv.sql_string(key)} THEN {' AND '.join(earlier) or 'true'}")
+    for position, key in enumerate(fold):
+        target_cases.append(f"WHEN {jv.sql_string(key)} THEN {jv.sql_string(fold_name)}")
+        earlier = [f"{record}[{jv.sql_string(k)}] IS NULL" for k in fold[:position]]
+        winner_cases.append(f"WHEN {jv.sql_string(key)} THEN {' AND '.join(earlier) or 'true'}")
+    target = F.expr(f"CASE key {' '.join(target_cases)} ELSE key END") if target_cases else F.col("key")
+    winner = F.expr(f"CASE key {' '.join(winner_cases)} ELSE true END") if winner_cases else F.lit(True)
+    folded_keys = F.array(*[F.lit(k) for k in fold]) if fold else None
+    cells = df.select(*keep, fields, F.explode(fields).alias("key", "value"))
+    flagged = cells.select(*keep, "key", "value", winner.alias("winner"), target.alias("field"))
+    is_folded = F.array_contains(folded_keys, F.col("key")) if fold else F.lit(False)
+    kept = flagged.filter("winner").select(*keep, "field", is_folded.alias("folded"), "value")
+    return kept.select(*keep, "field", F.when(~F.col("folded"), F.col("value")).alias("value"), "folded")

@@ -21,7 +21,7 @@ from reelsmith.plans import film_rules as rules
 from reelsmith.plans import movies as mov
 from reelsmith.plans import ratings as rat
 from reelsmith.plans import wiki
-from reelsmith.session import scratch_location
+from reelsmith.session import cut_lineage, scratch_location
 from reelsmith.sources import sinks
 from reelsmith.sources.tables import CATALOGUE_SCHEMA, FilmTables, table_path
 
@@ -93,7 +93,7 @@ def _unified(spark: SparkSession, folder: str) -> DataFrame:
 
 def wiki_flattened_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each non-null field of the deduplicated films as one text."""
-    return wiki.flattened_fields(_unified(spark, folder))
+    return wiki.flattened_fields(wiki.deduplicated_films(_tables(spark, folder).wiki_records()))
 
 
 def wiki_records_to_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,24 +136,19 @@ def wiki_running_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wiki_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each field is filled among deduplicated films, and whether it is kept."""
-    unified = _unified(spark, folder)
-    cells = unified.select(F.explode("fields").alias("field", "value")).select(
-        "field", (~F.is_variant_null("value")).alias("filled")
-    )
-    extra = unified.select(
-        F.inline(F.array(
-            F.struct(F.lit("alt_titles").alias("field"), F.col("alt_titles").isNotNull().alias("filled")),
-            F.struct(F.lit("imdb_id").alias("field"), F.col("imdb_id").isNotNull().alias("filled")),
-        ))
-    ).filter(F.col("filled") | (F.col("field") == "imdb_id"))
-    per_field = cells.unionByName(extra).groupBy("field").agg(F.count_if("filled").alias("non_null"))
-    films = unified.select(F.count(F.lit(1))).scalar()
-    return per_field.select(
-        "field",
-        films.alias("rows"),
-        "non_null",
-        ((films - F.col("non_null")) < F.lit(rules.SPARSE_NULL_SHARE) * films).alias("kept"),
+    """How often each field is filled among deduplicated films, and whether it is kept.
+
+    The deduplicated films are materialised once, since both the per-field
+    counts and the film count read them.
+    """
+    dedup = cut_lineage(wiki.deduplicated_films(_tables(spark, folder).wiki_records()).select("rec_pos", "imdb_id", "fields"))
+    cells = wiki.unified_entries(dedup).select("field", (F.col("folded") | ~F.is_variant_null("value")).alias("filled"))
+    ids = dedup.select(F.lit("imdb_id").alias("field"), F.col("imdb_id").isNotNull().alias("filled"))
+    per_field = cells.unionByName(ids).groupBy("field").agg(F.count_if("filled").alias("non_null"))
+    with_rows = per_field.withColumn("rows", dedup.select(F.count(F.lit(1))).scalar())
+    return with_rows.select(
+        "field", "rows", "non_null",
+        ((F.col("rows") - F.col("non_null")) < F.lit(rules.SPARSE_NULL_SHARE) * F.col("rows")).alias("kept"),
     )
 
 

@@ -27,7 +27,20 @@ RENAMED_AWAY = {old for old, _ in rules.FIELD_RENAMES} - set(FIELD_SOURCES)
 
 def parse(wiki_records: DataFrame) -> DataFrame:
     """``(rec_pos, body, fields)``; every record is kept, nothing deduplicated."""
-    return rec.parse_records(wiki_records.select("rec_pos", "body"))
+    return rec.parse_records(spread(wiki_records.select("rec_pos", "body")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    Parsing JSON is the costliest step per record; a small table stored as one
+    row group would otherwise be parsed by a single task. A large input already
+    has many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def film_tests(fields: Column) -> list[tuple[str, Column]]:
@@ -153,17 +166,20 @@ def film_columns(dedup: DataFrame) -> DataFrame:
     )
 
 
-def flattened_fields(unified: DataFrame) -> DataFrame:
-    """One row per film and field whose value is not JSON null, with its flattened text.
+def unified_entries(films: DataFrame) -> DataFrame:
+    """``(rec_pos, field, value, folded)``: each film's unified fields, ``alt_titles`` folded."""
+    return rec.unified_entries(
+        films, ["rec_pos"], rules.FIELD_RENAMES, fold=rules.ALT_TITLE_KEYS, fold_name="alt_titles"
+    )
+
+
+def flattened_fields(films: DataFrame) -> DataFrame:
+    """One row per film and unified field whose value is not JSON null, with its flattened text.
 
     ``alt_titles`` counts as a field holding an object, so its text is null.
     """
-    cells = unified.select("rec_pos", F.explode("fields").alias("field", "value")).filter(~F.is_variant_null("value"))
-    texts = cells.select("rec_pos", "field", jv.flattened_text("value").alias("text"))
-    alt = unified.filter(F.col("alt_titles").isNotNull()).select(
-        "rec_pos", F.lit("alt_titles").alias("field"), F.lit(None).cast("string").alias("text")
-    )
-    return texts.unionByName(alt)
+    cells = unified_entries(films).filter(F.col("folded") | ~F.is_variant_null("value"))
+    return cells.select("rec_pos", "field", jv.flattened_text("value").alias("text"))
 
 
 def duplicate_records(films_with_ids: DataFrame) -> DataFrame:

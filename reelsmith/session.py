@@ -8,7 +8,8 @@ library (``prepare_session``):
   keeps the last occurrence instead of failing the parse.
 
 The rest are performance defaults for ``build_session``: adaptive execution with
-skew-join splitting and partition coalescing, and no web UI.
+skew-join splitting and partition coalescing (with a small minimum partition,
+as the per-row work is CPU-bound), and no web UI.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ RESULT_SETTINGS = {
 PERFORMANCE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Parsing text and JSON is CPU-bound per row, so small shuffles keep
+    # more, smaller partitions instead of being merged into a few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }

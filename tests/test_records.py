@@ -82,7 +82,7 @@ def test_later_copies_point_at_the_kept_row(spark):
 
 def test_flattened_text_of_lists_and_other_values(spark):
     bodies = [{"a": "s", "b": ["x", 1, None, "y"], "c": [], "d": 5, "e": {"k": 1}, "f": None}]
-    texts = {r.field: r.text for r in wiki.flattened_fields(wiki.unify(_records(spark, bodies))).collect()}
+    texts = {r.field: r.text for r in wiki.flattened_fields(_records(spark, bodies)).collect()}
     assert texts == {"a": "s", "b": "x 1 null y", "c": "", "d": None, "e": None}
 
 
@@ -116,3 +116,21 @@ def test_flag_and_null_filters(spark):
     df = spark.createDataFrame([("False", 1), ("True", 2), (None, 3), ("false", None)], "adult string, v int")
     assert [r.v for r in relational.keep_flag_value(df, "adult", "False").collect()] == [1]
     assert sorted(r.v for r in relational.drop_null_rows(df, "v").collect()) == [1, 2, 3]
+
+
+def test_unified_entries_equal_the_unified_map(spark):
+    bodies = [
+        {"Screenplay by": "A", "Story by": None, "Arabic": "x", "Polish": None, "Released": "r", "Release date": "d"},
+        {"Produced by": "p", "Producer(s)": "own", "Hangul": 1, "title": "t"},
+        {"Directed by": None, "Director": "A", "Length": "9 min"},
+    ]
+    df = _records(spark, bodies)
+    unified = wiki.unify(df)
+    from_map = set()
+    for row in unified.select("rec_pos", F.to_json("fields").alias("f"), F.col("alt_titles").isNotNull().alias("a")).collect():
+        from_map |= {(row.rec_pos, k, json.dumps(v)) for k, v in json.loads(row.f).items()}
+        if row.a:
+            from_map.add((row.rec_pos, "alt_titles", None))
+    entries = wiki.unified_entries(df).select("rec_pos", "field", F.to_json("value").alias("v")).collect()
+    from_entries = {(r.rec_pos, r.field, None if r.v is None else json.dumps(json.loads(r.v))) for r in entries}
+    assert from_entries == from_map
