@@ -184,7 +184,15 @@ RATING_VALUE_COUNTS_SQL = """
 SELECT rating, count(*) AS rows FROM film_ratings WHERE rating IS NOT NULL GROUP BY rating
 """
 
+FILM_POPULARITY_SQL = """
+SELECT movieId, count(*) AS ratings, count(DISTINCT userId) AS raters, avg(rating) AS mean_rating,
+       count(*) FILTER (WHERE rating >= 4.0) / count(rating) AS high_share,
+       make_timestamp(max(timestamp) * 1000000) AS last_rated
+FROM film_ratings WHERE movieId IS NOT NULL GROUP BY movieId
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "film_popularity": FILM_POPULARITY_SQL,
     "catalogue_clean": CATALOGUE_CLEAN_SQL,
     "catalogue_cast_violations": CATALOGUE_CAST_VIOLATIONS_SQL,
     "catalogue_rejected_lines": CATALOGUE_REJECTED_LINES_SQL,

@@ -510,6 +510,11 @@ def rating_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return rat.approx_quantiles(_ratings(spark, folder))
 
 
+def film_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rated film: ratings, distinct raters, mean rating, high-rating share, last rating time."""
+    return rat.film_popularity(_ratings(spark, folder))
+
+
 def rating_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of each rating value."""
     return rat.value_counts(_ratings(spark, folder))

@@ -107,3 +107,22 @@ QUANTILE_PROBABILITIES = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 def approx_quantiles(ratings: DataFrame, relative_error: float = 0.001) -> DataFrame:
     """Sketch-based quantiles; each value's rank is within ``relative_error`` x n of q x n."""
     return aggregate.approx_quantiles(ratings, "rating", QUANTILE_PROBABILITIES, relative_error)
+
+
+HIGH_RATING = 4.0
+
+
+def film_popularity(ratings: DataFrame) -> DataFrame:
+    """Per rated film: ratings, distinct raters, mean rating, share of high ratings, last rating time.
+
+    The distinct-rater count groups by (film, user) first, so a film holding a
+    large share of the log is spread over many tasks rather than one.
+    """
+    rated = ratings.filter(F.col("movieId").isNotNull())
+    return rated.groupBy("movieId").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count_distinct("userId").alias("raters"),
+        F.avg("rating").alias("mean_rating"),
+        (F.count_if(F.col("rating") >= HIGH_RATING) / F.count("rating")).alias("high_share"),
+        numbers.epoch_seconds_to_timestamp(F.max("timestamp")).alias("last_rated"),
+    )
