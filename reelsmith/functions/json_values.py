@@ -31,11 +31,10 @@ def canonical_json(body: Column) -> Column:
 def has_key(record: Column, key: str) -> Column:
     """True when the key is present, even with a JSON null value.
 
-    A parsed record never holds a SQL NULL value (JSON null is a VARIANT null),
-    so a lookup that is not NULL means the key is present; this avoids
-    materialising the key array per test.
+    Tests the keys only: looking a value up would materialise the VARIANT
+    (with its metadata), which costs several times more.
     """
-    return record[key].isNotNull()
+    return F.map_contains_key(record, F.lit(key))
 
 
 def has_value(record: Column, key: str) -> Column:
@@ -118,6 +117,6 @@ def first_present(fields: str, keys) -> Column:
     """The value of the first present key (JSON null included); SQL null when none is."""
     record = sql_name(fields)
     cases = " ".join(
-        f"WHEN {record}[{sql_string(k)}] IS NOT NULL THEN {record}[{sql_string(k)}]" for k in keys
+        f"WHEN map_contains_key({record}, {sql_string(k)}) THEN {record}[{sql_string(k)}]" for k in keys
     )
     return F.expr(f"CASE {cases} ELSE CAST(NULL AS VARIANT) END")

@@ -111,7 +111,7 @@ def resolve_aliases(fields: Column, renames: Sequence[tuple[str, str]]) -> Colum
     _, untouched = split_map(fields, sorted(renamed_away))
     entries = F.array(
         *[
-            F.when(F.exists(F.array(*[F.lit(k) for k in keys]), lambda k: fields[k].isNotNull()),
+            F.when(F.exists(F.array(*[F.lit(k) for k in keys]), lambda k: F.map_contains_key(fields, k)),
                    F.struct(F.lit(name).alias("key"), first_present(fields, keys).alias("value")))
             for name, keys in priorities.items()
         ]
@@ -172,29 +172,31 @@ def unified_entries(
     """One row per record and unified field: ``keep`` columns, ``field``, ``value``, ``folded``.
 
     The same result as folding ``fold`` keys into one map and applying the
-    ordered renames, computed without rebuilding maps: each entry is renamed
-    with a plain ``CASE`` and kept only when no higher-priority source of its
-    target is present. Folded keys yield one ``fold_name`` row per record
-    (``folded`` true, ``value`` null). Every step is code-generated and there
-    is no shuffle.
+    ordered renames, computed without rebuilding maps. Once per record, the
+    winning source key of every renamed target (the first present in priority
+    order) is found; then each entry is renamed through a constant map and kept
+    only when it is its target's winner. Folded keys yield one ``fold_name`` row
+    per record (``folded`` true, ``value`` null). Every step is code-generated
+    and there is no shuffle.
     """
     record = jv.sql_name(fields)
-    priorities = alias_priorities(renames)
-    target_cases, winner_cases = [], []
-    for target, sources in priorities.items():
-        for position, key in enumerate(sources):
-            target_cases.append(f"WHEN {jv.sql_string(key)} THEN {jv.sql_string(target)}")
-            earlier = [f"{record}[{jv.sql_string(k)}] IS NULL" for k in sources[:position]]
-            winner_cases.append(f"WHEN {jv.sql_string(key)} THEN {' AND '.join(earlier) or 'true'}")
-    for position, key in enumerate(fold):
-        target_cases.append(f"WHEN {jv.sql_string(key)} THEN {jv.sql_string(fold_name)}")
-        earlier = [f"{record}[{jv.sql_string(k)}] IS NULL" for k in fold[:position]]
-        winner_cases.append(f"WHEN {jv.sql_string(key)} THEN {' AND '.join(earlier) or 'true'}")
-    target = F.expr(f"CASE key {' '.join(target_cases)} ELSE key END") if target_cases else F.col("key")
-    winner = F.expr(f"CASE key {' '.join(winner_cases)} ELSE true END") if winner_cases else F.lit(True)
-    folded_keys = F.array(*[F.lit(k) for k in fold]) if fold else None
-    cells = df.select(*keep, fields, F.explode(fields).alias("key", "value"))
-    flagged = cells.select(*keep, "key", "value", winner.alias("winner"), target.alias("field"))
-    is_folded = F.array_contains(folded_keys, F.col("key")) if fold else F.lit(False)
-    kept = flagged.filter("winner").select(*keep, "field", is_folded.alias("folded"), "value")
-    return kept.select(*keep, "field", F.when(~F.col("folded"), F.col("value")).alias("value"), "folded")
+    groups = dict(alias_priorities(renames))
+    if fold:
+        groups[fold_name] = list(fold)
+    contested = {target: sources for target, sources in groups.items() if len(sources) > 1 or sources[0] != target}
+    rename_pairs = [(key, target) for target, sources in contested.items() for key in sources]
+
+    def winning_key(sources: Sequence[str]) -> str:
+        cases = " ".join(
+            f"WHEN map_contains_key({record}, {jv.sql_string(k)}) THEN {jv.sql_string(k)}" for k in sources
+        )
+        return f"CASE {cases} END"
+
+    winners = "map(" + ", ".join(f"{jv.sql_string(t)}, {winning_key(src)}" for t, src in contested.items()) + ")"
+    renamed = "map(" + ", ".join(f"{jv.sql_string(k)}, {jv.sql_string(t)}" for k, t in rename_pairs) + ")"
+    with_winners = df.select(*keep, fields, F.expr(winners).alias("__winners"))
+    cells = with_winners.select(*keep, "__winners", F.explode(fields).alias("key", "value"))
+    named = cells.select(*keep, "__winners", "key", "value", F.expr(f"coalesce({renamed}[key], key)").alias("field"))
+    kept = named.filter(F.col("__winners")[F.col("field")].isNull() | (F.col("__winners")[F.col("field")] == F.col("key")))
+    folded = F.col("field") == fold_name if fold else F.lit(False)
+    return kept.select(*keep, "field", F.when(~folded, F.col("value")).alias("value"), folded.alias("folded"))
