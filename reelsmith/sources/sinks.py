@@ -56,11 +56,21 @@ def lists_as_json(df: DataFrame) -> DataFrame:
     return df.select(*columns)
 
 
+SAVE_MODES = ("append", "error", "errorifexists", "ignore")
+
+
 def write_append(
     df: DataFrame, target: Target | str, mode: str = "append", max_rows_per_file: int | None = None,
     batch_size: int | None = None,
 ) -> None:
-    """Write ``df`` to the target, creating it when absent; ``mode`` defaults to append."""
+    """Write ``df`` to the target, creating it when absent.
+
+    ``mode`` is append (the default), error/errorifexists (fail when the target
+    exists) or ignore (skip when it exists). Overwriting is not offered: it
+    would delete existing data; write to a new target instead.
+    """
+    if mode not in SAVE_MODES:
+        raise ValueError(f"save mode {mode!r} is not one of {SAVE_MODES}")
     target = as_target(target)
     if target.jdbc_url:
         properties = dict(target.jdbc_properties or {})

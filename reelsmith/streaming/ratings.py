@@ -5,13 +5,17 @@
   the checkpoint tells a restarted query where to resume.
 * ``start_rating_counts`` keeps per-film, per-value counts current. The counts
   live in the query's state store (no watermark: late ratings count like any
-  other). Each micro-batch writes the groups it changed under its own batch
-  number, replacing that batch's output if the batch is replayed, so a restart
-  never double counts. ``read_rating_counts`` picks each group's newest value.
+  other). Each micro-batch writes the groups it changed, as their new totals,
+  to a fresh folder named by batch number and attempt. A batch replayed after a
+  restart writes the same totals again under a new attempt, so nothing is
+  overwritten or deleted and nothing is counted twice: ``read_rating_counts``
+  takes, per group, the total from its latest batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,7 +49,8 @@ def start_ratings_load(
 
 def _write_changed_groups(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
 
     return write
 
@@ -61,7 +66,12 @@ def start_rating_counts(
 
 
 def read_rating_counts(spark: SparkSession, target: str) -> DataFrame:
-    """The current counts: for each group, the value written by its latest batch."""
+    """The current counts: for each group, the total written by its latest batch.
+
+    Attempts of one batch carry the same totals, so any attempt holding the
+    group gives the right value.
+    """
     changes = spark.read.parquet(target)
-    latest = changes.groupBy("movieId", "rating").agg(F.max_by("count", "batch_id").alias("count"))
+    order = F.struct(F.col("batch_id").cast("bigint"), F.col("attempt").cast("string"))
+    latest = changes.groupBy("movieId", "rating").agg(F.max_by("count", order).alias("count"))
     return latest.select("movieId", "rating", F.col("count").cast("bigint").alias("count"))

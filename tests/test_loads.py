@@ -112,3 +112,9 @@ def test_ratings_csv(spark, tmp_path):
     (tmp_path / "r.csv").write_text("userId,movieId,rating,timestamp\n1,2,3.5,100\n,3,,200\n")
     rows = [tuple(r) for r in files.read_ratings_csv(spark, str(tmp_path / "r.csv")).collect()]
     assert rows == [(1, 2, 3.5, 100), (None, 3, None, 200)]
+
+
+def test_overwrite_is_refused(spark, tmp_path):
+    df = spark.createDataFrame([(1,)], "id bigint")
+    with pytest.raises(ValueError):
+        sinks.append_table(df, str(tmp_path / "t"), mode="overwrite")
