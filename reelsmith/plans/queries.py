@@ -399,19 +399,15 @@ def movies_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
     return profile.constant_columns(table, list(rules.MOVIE_COLUMNS) + ["video"])
 
 
-def _comparison_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return _pairs(spark, folder)
-
-
 def runtime_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Joint distribution of the two running times, 10-minute bins, nulls read as 0."""
-    pairs = _comparison_pairs(spark, folder)
+    pairs = _pairs(spark, folder)
     return aggregate.joint_bins(pairs, F.coalesce("running_time", F.lit(0.0)), F.coalesce("runtime", F.lit(0.0)), 10, 10)
 
 
 def budget_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Joint distribution of the two budgets, $10M bins, nulls read as 0."""
-    pairs = _comparison_pairs(spark, folder)
+    pairs = _pairs(spark, folder)
     return aggregate.joint_bins(
         pairs, F.coalesce("budget_wiki", F.lit(0.0)), F.coalesce(F.col("budget_kaggle").cast("double"), F.lit(0.0)), 1e7, 1e7
     )
@@ -419,13 +415,13 @@ def budget_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def box_office_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Joint distribution of box office and revenue for box office under one billion."""
-    pairs = _comparison_pairs(spark, folder).filter(F.col("box_office") < 1e9)
+    pairs = _pairs(spark, folder).filter(F.col("box_office") < 1e9)
     return aggregate.joint_bins(pairs, F.col("box_office"), F.coalesce("revenue", F.lit(0.0)), 1e7, 1e7)
 
 
 def release_date_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Joint distribution of the two release years over pairs with both dates."""
-    pairs = _comparison_pairs(spark, folder).filter(
+    pairs = _pairs(spark, folder).filter(
         F.col("release_date_wiki").isNotNull() & F.col("release_date_kaggle").isNotNull()
     )
     return aggregate.joint_bins(pairs, F.year("release_date_wiki"), F.year("release_date_kaggle"), 1, 1)
