@@ -32,8 +32,10 @@ def catalogue_side(clean_catalogue: DataFrame) -> DataFrame:
 
     Encyclopedia ids are always ``tt`` + seven digits, so other ids (null, empty,
     ``0``) are filtered before the shuffle; they could only form hot, unmatched keys.
+    The prefix test reaches the Parquet scan and skips row groups.
     """
-    side = clean_catalogue.select(*CATALOGUE_SIDE).filter(patterns.full_match(F.col("imdb_id"), r"tt\d{7}"))
+    pairable = F.col("imdb_id").startswith("tt") & patterns.full_match(F.col("imdb_id"), r"tt\d{7}")
+    side = clean_catalogue.select(*CATALOGUE_SIDE).filter(pairable)
     return side.withColumnsRenamed({
         "id": "kaggle_id", "title": "title_kaggle", "release_date": "release_date_kaggle", "budget": "budget_kaggle",
     })
@@ -137,3 +139,29 @@ def with_rating_counts(movies: DataFrame, ratings: DataFrame, values=None) -> Da
     counts = rat.pivot(ratings, values)
     columns = rat.pivot_columns(values)
     return relational.left_join_counts(movies, counts, "kaggle_id", "movieId", columns, fill=0)
+
+
+def _squeezed(title: F.Column) -> F.Column:
+    return F.trim(F.regexp_replace(title, patterns.flags(r"\s+"), " "))
+
+
+def _without_article(title: F.Column) -> F.Column:
+    return F.regexp_replace(F.lower(_squeezed(title)), r"^the ", "")
+
+
+def title_difference(wiki_title: F.Column, catalogue_title: F.Column) -> F.Column:
+    """Why two titles differ: missing, empty, case, blanks, article, other (null when equal).
+
+    Checked in that order: a null side, an empty catalogue title, equal but for
+    letter case, equal after trimming and collapsing blanks (and case), equal
+    after also dropping a leading "The", and anything else.
+    """
+    return (
+        F.when(wiki_title.isNull() | catalogue_title.isNull(), F.lit("missing"))
+        .when(wiki_title == catalogue_title, F.lit(None).cast("string"))
+        .when(catalogue_title == "", F.lit("empty"))
+        .when(F.lower(wiki_title) == F.lower(catalogue_title), F.lit("case"))
+        .when(F.lower(_squeezed(wiki_title)) == F.lower(_squeezed(catalogue_title)), F.lit("blanks"))
+        .when(_without_article(wiki_title) == _without_article(catalogue_title), F.lit("article"))
+        .otherwise(F.lit("other"))
+    )

@@ -204,7 +204,8 @@ def wiki_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count_if(film).alias("film_records"),
         F.count_if(film & jv.has_value(F.col("fields"), "url")).alias("url_filled"),
-        (F.count_distinct(film_id) + F.max(F.when(film & F.col("imdb_id").isNull(), 1).otherwise(0))).cast("bigint").alias("films"),
+        (F.count_distinct(film_id) + F.coalesce(F.max(F.when(film & F.col("imdb_id").isNull(), 1).otherwise(0)), F.lit(0)))
+        .cast("bigint").alias("films"),
         F.count_distinct(film_id).alias("films_with_id"),
     )
 
@@ -381,6 +382,13 @@ def title_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def title_mismatch_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined pairs whose titles differ, with whether the difference is cosmetic or real."""
+    pairs = _pairs(spark, folder).select("rec_pos", "line_no", "title_wiki", "title_kaggle")
+    kinds = pairs.withColumn("kind", mov.title_difference(F.col("title_wiki"), F.col("title_kaggle")))
+    return kinds.filter(F.col("kind").isNotNull())
+
+
 def blank_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Joined pairs whose catalogue title is empty or null."""
     pairs = _pairs(spark, folder)

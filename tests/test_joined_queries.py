@@ -156,3 +156,23 @@ def test_title_pair_sample_is_one_joined_pair(spark, model):
     assert len(first) == 1 and first == again
     all_pairs = {(wv["rec_pos"], ln["line_no"], wv["title_wiki"], ln["title"]) for wv, ln in pairs}
     assert first[0] in all_pairs
+
+
+def test_title_difference_kinds(spark):
+    from pyspark.sql import functions as F
+
+    from reelsmith.plans import movies as mov
+
+    # Made-up title pairs.
+    pairs = [("Echo", "Echo"), ("Echo", None), ("Echo", ""), ("Echo", "ECHO"), ("Echo  Bay ", "echo bay"),
+             ("The Echo", "Echo"), ("Echo", "Other")]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    kinds = [r.k for r in df.select(mov.title_difference(F.col("a"), F.col("b")).alias("k")).collect()]
+    assert kinds == [None, "missing", "empty", "case", "blanks", "article", "other"]
+
+
+def test_title_mismatch_kinds_cover_the_mismatches(spark, model):
+    folder, pairs, _, _ = model
+    got = {(r.rec_pos, r.line_no) for r in q.title_mismatch_kinds(spark, folder).collect()}
+    mismatched = {(r.rec_pos, r.line_no) for r in q.title_mismatches(spark, folder).collect()}
+    assert got == mismatched
