@@ -97,12 +97,14 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFra
     )
     bounds = stats.scalar()
 
+    width = (F.col("b.hi") - F.col("b.lo")) / bins
+
     def lower(k: Column) -> Column:
-        return F.col("b.lo") + (k - 1) * (F.col("b.hi") - F.col("b.lo")) / bins
+        return F.col("b.lo") + (k - 1) * width
 
     located = values.withColumn("b", bounds).withColumn(
         "guess",
-        F.least(F.greatest(F.floor((F.col("x") - F.col("b.lo")) / ((F.col("b.hi") - F.col("b.lo")) / bins)) + 1, F.lit(1)), F.lit(bins)).cast("int"),
+        F.least(F.greatest(F.floor((F.col("x") - F.col("b.lo")) / width) + 1, F.lit(1)), F.lit(bins)).cast("int"),
     )
     exact = (
         F.when((F.col("guess") > 1) & (F.col("x") < lower(F.col("guess"))), F.col("guess") - 1)
