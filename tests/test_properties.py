@@ -76,3 +76,28 @@ def test_pivot_cells_sum_to_counted_ratings(spark, rows):
     for m, row in got.items():
         for v, name in [(0.5, "r_0_5"), (1.0, "r_1_0"), (4.5, "r_4_5")]:
             assert row[name] == (counted[(m, v)] if (m, v) in present else None)
+
+
+FIELD_KEYS = ["Written by", "Story by", "Screenplay by", "Writer(s)", "Released", "Release Date", "Release date",
+              "Original release", "Producer", "Produced by", "Producer(s)", "Productioncompany ",
+              "Productioncompanies ", "Directed by", "Director", "Length", "Running time", "Arabic", "Polish",
+              "McCune–Reischauer", "title", "Budget"]
+VALUES = st.one_of(st.none(), st.sampled_from(["a", "b", "", "x y"]), st.lists(st.sampled_from(["p", "q"]), max_size=2),
+                   st.integers(0, 9))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.dictionaries(st.sampled_from(FIELD_KEYS), VALUES, max_size=8), min_size=1, max_size=25))
+def test_unified_fields_match_plain_renames(spark, records):
+    import json
+
+    from reelsmith.plans import wiki
+
+    df = wiki.parse(spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], "rec_pos bigint, body string"))
+    got = Counter(tuple(r) for r in wiki.flattened_fields(df).collect())
+    want = Counter()
+    for i, record in enumerate(records):
+        for key, value in pm.unify(record).items():
+            if value is not None:
+                want[(i, key, pm.flat(value))] += 1
+    assert got == want
