@@ -37,3 +37,17 @@ def test_sample_counts_repeated_rows_separately(spark):
 def test_sample_smaller_than_n(spark):
     df = spark.createDataFrame([(1,), (2,)], "x bigint")
     assert sampling.sample_rows(df, 5, 3, [F.col("x")]).count() == 2
+
+
+def test_approximate_quantiles_meet_the_rank_bound(spark, data_root):
+    for folder in (f"{data_root}/sf0.001", f"{data_root}/odd"):
+        values = sorted(r.rating for r in FilmTables(spark, folder).film_ratings().collect() if r.rating is not None)
+        n = len(values)
+        got = [(r.q, r.value) for r in q.rating_quantiles_approx(spark, folder).orderBy("q").collect()]
+        assert [p for p, _ in got] == [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
+        assert [v for _, v in got] == sorted(v for _, v in got)
+        for p, value in got:
+            first = values.index(value) + 1
+            last = n - values[::-1].index(value)
+            nearest = min(max(p * n, first), last)
+            assert abs(nearest - p * n) <= 0.01 * n
