@@ -9,7 +9,7 @@ at one position:
 4. ``1990`` -- January 1 of that year
 
 A day 1-9 fits neither full shape, so ``July 4, 1990`` falls through to the year.
-Impossible dates (``February 30, 1990``) give null.
+Impossible dates (``February 30, 1990``, year 0) give null.
 """
 
 from __future__ import annotations
@@ -58,9 +58,10 @@ def date_from_match(match: Column) -> Column:
     shape = date_shape(match)
     spaced = F.regexp_replace(match, patterns.flags(r"\s"), " ")
     numeric = F.concat_ws("-", F.substring(match, 1, 4), F.substring(match, 6, 2), F.substring(match, 9, 2))
-    return (
+    parsed = (
         F.when(shape == 1, F.try_to_date(spaced, "MMMM d, yyyy"))
         .when(shape == 2, F.try_to_date(numeric, "yyyy-MM-dd"))
         .when(shape == 3, F.try_to_date(spaced, "MMMM yyyy"))
         .when(shape == 4, F.try_to_date(match, "yyyy"))
     )
+    return F.when(F.year(parsed) >= 1, parsed)

@@ -76,6 +76,7 @@ DATE_CASES = [
     ("july 11, 1990", dt.date(1990, 1, 1)),
     ("March 15, 1991 (US) June 20, 1990 (UK)", dt.date(1991, 3, 15)),
     ("February 30, 1990", None),
+    ("0000", None),
     (f"July{NBSP}11,{NBSP}1990", dt.date(1990, 7, 11)),
     ("TBA", None),
     (None, None),
