@@ -49,3 +49,46 @@ def test_rating_counts_read_only_needed_columns(spark, data_root, capsys):
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "timestamp" not in schema and "movieId" in schema
     assert "partial_count" in plan
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_hot_null_id_group_is_split_and_exact(spark):
+    import json
+
+    from reelsmith.plans import wiki
+
+    saved = {key: spark.conf.get(key, None) for key in SKEW_SETTINGS}
+    for key, value in SKEW_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        # Made-up film records: a third have a link without an id (one hot null group).
+        rows = []
+        for i in range(3000):
+            link = "none" if i % 3 == 0 else f"https://db/title/tt{i % 700:07d}/"
+            rows.append((i, json.dumps({"Director": "d", "imdb_link": link})))
+        df = spark.createDataFrame(rows, "rec_pos bigint, body string").repartition(8)
+        copies = wiki.duplicate_records(wiki.add_ids(wiki.select_films(wiki.parse(df))))
+        got = sorted((r.rec_pos, r.kept_rec_pos) for r in copies.collect())
+        plan = copies._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    first = {}
+    for i in range(3000):
+        key = None if i % 3 == 0 else i % 700
+        first.setdefault(key, i)
+    expected = sorted((i, first[None if i % 3 == 0 else i % 700]) for i in range(3000)
+                      if first[None if i % 3 == 0 else i % 700] != i)
+    assert got == expected
+    assert "SortMergeJoin(skew=true)" in plan
