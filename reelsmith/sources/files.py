@@ -44,8 +44,12 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines as ``(rec_pos, body)``; splittable, so large files read in parallel.
 
-    ``rec_pos`` is a 64-bit id increasing with file split and line order, stable
-    for the same files and split settings.
+    ``rec_pos`` is a unique 64-bit id that increases with line order inside each
+    input split and is stable for the same files and split settings. Spark packs
+    splits into tasks by size, so ids do not follow file order across splits;
+    when "first in source order" must be exact across files, keep each file
+    within one split (up to ``spark.sql.files.maxPartitionBytes``) and read the
+    files with ``read_json_array``, or deliver the position with each record.
     """
     prepare_session(spark)
     lines = spark.read.text(path).filter(F.trim("value") != "")
@@ -57,7 +61,8 @@ def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Quoted fields may span lines and escape quotes by doubling them, so each
     file is parsed whole by one task. Empty fields read as null; no other token
-    is treated as null.
+    is treated as null. ``line_no`` is a unique id increasing with line order
+    within each file.
     """
     prepare_session(spark)
     text_schema = CATALOGUE_SCHEMA[1:]
