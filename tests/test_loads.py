@@ -118,3 +118,18 @@ def test_overwrite_is_refused(spark, tmp_path):
     df = spark.createDataFrame([(1,)], "id bigint")
     with pytest.raises(ValueError):
         sinks.append_table(df, str(tmp_path / "t"), mode="overwrite")
+
+
+def test_command_line_lists_and_runs_jobs(data_root, tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": repo}
+    listed = subprocess.run([sys.executable, "-m", "reelsmith", "list"], capture_output=True, text=True, env=env, check=True)
+    assert "movies_with_ratings" in listed.stdout
+    out = str(tmp_path / "counts")
+    subprocess.run([sys.executable, "-m", "reelsmith", "rating_value_counts", f"{data_root}/sf0.001", "--output", out,
+                    "--master", "local[2]"], capture_output=True, text=True, env=env, check=True, timeout=600)
+    assert os.path.isdir(out)

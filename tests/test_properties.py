@@ -101,3 +101,24 @@ def test_unified_fields_match_plain_renames(spark, records):
             if value is not None:
                 want[(i, key, pm.flat(value))] += 1
     assert got == want
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.sampled_from([0.5, 1.0, 2.5, 3.0, 4.5, 5.0]), st.floats(-5, 5)), max_size=60))
+def test_histogram_matches_brute_force(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = sorted(tuple(r) for r in aggregate.equal_width_histogram(df, "x").collect())
+    present = [v for v in values if v is not None]
+    if not present:
+        assert got == []
+        return
+    lo, hi = min(present), max(present)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    w = (hi - lo) / 10
+    expected = []
+    for k in range(1, 11):
+        lower, upper = lo + (k - 1) * w, lo + k * w
+        n = sum(1 for v in present if lower <= v and (v < upper or (k == 10 and v <= hi)))
+        expected.append((k, lower, upper, n))
+    assert got == expected

@@ -51,3 +51,14 @@ def test_approximate_quantiles_meet_the_rank_bound(spark, data_root):
             last = n - values[::-1].index(value)
             nearest = min(max(p * n, first), last)
             assert abs(nearest - p * n) <= 0.01 * n
+
+
+def test_sample_does_not_depend_on_split_size(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    first = [tuple(r) for r in q.ratings_sample(spark, folder).collect()]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        again = [tuple(r) for r in q.ratings_sample(spark, folder).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert first == again
