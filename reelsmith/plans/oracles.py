@@ -2,8 +2,10 @@
 
 Tables are visible as views named after the tables. Each statement is a second,
 independent computation of a query's result, used to test the Spark plans.
-Queries that need the encyclopedia's JSON and text rules (lookahead patterns,
-Unicode classes) have no entry here; they are tested against a plain-Python model.
+Encyclopedia queries that only test key presence and kinds are stated with
+DuckDB's JSON functions (valid for records that do not repeat a key); those
+that need the text rules (lookahead patterns, Unicode classes) have no entry
+here and are tested against a plain-Python model.
 """
 
 from __future__ import annotations
@@ -191,7 +193,75 @@ SELECT movieId, count(*) AS ratings, count(DISTINCT userId) AS raters, avg(ratin
 FROM film_ratings WHERE movieId IS NOT NULL GROUP BY movieId
 """
 
+# Encyclopedia records by key presence. json_type gives SQL NULL for an absent
+# key and 'NULL' for a JSON null, matching the presence rules.
+_RECORDS = """
+records AS (SELECT rec_pos, body, json_keys(body) AS k FROM wiki_records),
+flagged AS (
+  SELECT rec_pos, body, k,
+         (list_contains(k, 'Director') OR list_contains(k, 'Directed by')) AS has_director,
+         list_contains(k, 'imdb_link') AS has_link,
+         list_contains(k, 'No. of episodes') AS is_series
+  FROM records),
+films AS (SELECT rec_pos, body, k FROM flagged WHERE has_director AND has_link AND NOT is_series),
+ids AS (
+  SELECT rec_pos, body, link AS imdb_link, NULLIF(regexp_extract(link, 'tt[0-9]{7}'), '') AS imdb_id
+  FROM (SELECT rec_pos, body,
+               CASE WHEN json_type(body, '$."imdb_link"') = 'VARCHAR'
+                    THEN json_extract_string(body, '$."imdb_link"') END AS link
+        FROM films))
+"""
+
+WIKI_FILM_RECORDS_SQL = "WITH " + _RECORDS + "SELECT rec_pos, body FROM films"
+
+WIKI_REJECTED_RECORDS_SQL = "WITH " + _RECORDS + """
+SELECT rec_pos,
+       CASE WHEN NOT has_director THEN 'no_director' WHEN NOT has_link THEN 'no_imdb_link' ELSE 'series' END AS reason,
+       body
+FROM flagged WHERE NOT (has_director AND has_link AND NOT is_series)
+"""
+
+WIKI_IMDB_IDS_SQL = "WITH " + _RECORDS + "SELECT rec_pos, imdb_link, imdb_id FROM ids"
+
+WIKI_DEDUP_FILMS_SQL = "WITH " + _RECORDS + "SELECT min(rec_pos) AS rec_pos, imdb_id FROM ids GROUP BY imdb_id"
+
+WIKI_ROW_COUNTS_SQL = "WITH " + _RECORDS + """
+SELECT (SELECT count(*) FROM wiki_records) AS records,
+       (SELECT count(*) FROM films) AS film_records,
+       (SELECT count(*) FROM films WHERE coalesce(json_type(body, '$."url"') <> 'NULL', false)) AS url_filled,
+       (SELECT count(DISTINCT imdb_id) + coalesce(max(CASE WHEN imdb_id IS NULL THEN 1 ELSE 0 END), 0) FROM ids) AS films,
+       (SELECT count(DISTINCT imdb_id) FROM ids) AS films_with_id
+"""
+
+WIKI_KEY_PROFILE_SQL = """
+SELECT key,
+       CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'object'
+                 WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS value_kind,
+       count(*) AS records
+FROM wiki_records, json_each(body)
+GROUP BY ALL
+"""
+
+WIKI_URLS_WITH_KEY_SQL = "WITH " + _RECORDS + """
+SELECT rec_pos,
+       CASE WHEN json_type(body, '$."url"') = 'VARCHAR' THEN json_extract_string(body, '$."url"') END AS url
+FROM films WHERE coalesce(json_type(body, '$."Arabic"') <> 'NULL', false)
+"""
+
+WIKI_LANGUAGE_FIELDS_SQL = "WITH " + _RECORDS + """
+SELECT DISTINCT f.key AS field, l.code
+FROM (SELECT unnest(k) AS key FROM films) f JOIN language_names l ON l.name = f.key
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "wiki_film_records": WIKI_FILM_RECORDS_SQL,
+    "wiki_rejected_records": WIKI_REJECTED_RECORDS_SQL,
+    "wiki_imdb_ids": WIKI_IMDB_IDS_SQL,
+    "wiki_dedup_films": WIKI_DEDUP_FILMS_SQL,
+    "wiki_row_counts": WIKI_ROW_COUNTS_SQL,
+    "wiki_key_profile": WIKI_KEY_PROFILE_SQL,
+    "wiki_urls_with_key": WIKI_URLS_WITH_KEY_SQL,
+    "wiki_language_fields": WIKI_LANGUAGE_FIELDS_SQL,
     "film_popularity": FILM_POPULARITY_SQL,
     "catalogue_clean": CATALOGUE_CLEAN_SQL,
     "catalogue_cast_violations": CATALOGUE_CAST_VIOLATIONS_SQL,
