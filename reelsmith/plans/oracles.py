@@ -253,7 +253,28 @@ SELECT DISTINCT f.key AS field, l.code
 FROM (SELECT unnest(k) AS key FROM films) f JOIN language_names l ON l.name = f.key
 """
 
+_PAIRS = _RECORDS + """,
+firsts AS (SELECT imdb_id, min(rec_pos) AS rec_pos FROM ids WHERE imdb_id IS NOT NULL GROUP BY imdb_id),
+dedup AS (SELECT i.rec_pos, i.imdb_id, i.body FROM ids i JOIN firsts f ON f.imdb_id = i.imdb_id AND f.rec_pos = i.rec_pos),
+pairs AS (
+  SELECT d.rec_pos, c.line_no,
+         CASE WHEN json_type(d.body, '$."title"') = 'VARCHAR' THEN json_extract_string(d.body, '$."title"') END AS title_wiki,
+         c.title AS title_kaggle
+  FROM dedup d JOIN film_metadata c ON c.imdb_id = d.imdb_id AND c.adult = 'False')
+"""
+
+TITLE_MISMATCHES_SQL = "WITH " + _PAIRS + """
+SELECT rec_pos, line_no, title_wiki, title_kaggle FROM pairs
+WHERE title_wiki IS NULL OR title_kaggle IS NULL OR title_wiki <> title_kaggle
+"""
+
+BLANK_TITLES_SQL = "WITH " + _PAIRS + """
+SELECT rec_pos, line_no, title_wiki FROM pairs WHERE title_kaggle IS NULL OR title_kaggle = ''
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "title_mismatches": TITLE_MISMATCHES_SQL,
+    "blank_titles": BLANK_TITLES_SQL,
     "wiki_film_records": WIKI_FILM_RECORDS_SQL,
     "wiki_rejected_records": WIKI_REJECTED_RECORDS_SQL,
     "wiki_imdb_ids": WIKI_IMDB_IDS_SQL,

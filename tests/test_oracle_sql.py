@@ -13,7 +13,7 @@ from reelsmith.plans.oracles import ORACLE_SQL
 TABLES = ("wiki_records", "film_metadata", "film_ratings", "language_names")
 NEEDS_CLEAN_CATALOGUE = {
     "catalogue_clean", "catalogue_duplicate_imdb_ids", "catalogue_describe_numbers", "unrated_movies",
-    "ratings_without_film",
+    "ratings_without_film", "title_mismatches", "blank_titles",
 }
 
 
