@@ -53,31 +53,138 @@ def value_counts(df: DataFrame, column: Column | str, name: str, count_name: str
     return counted.groupBy(name).agg(F.count(F.lit(1)).alias(count_name))
 
 
+def _ranks(n: int, q: float) -> tuple[int, int, float]:
+    """Zero-based neighbour ranks and the position ``(n - 1) * q`` to interpolate at."""
+    position = (n - 1) * q
+    low = int(position)
+    return low, min(low + 1, n - 1), position
+
+
+def exact_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = 10_000
+) -> dict[str, tuple[int, list[float | None]]]:
+    """Exact linear-interpolated quantiles per column, with bounded memory.
+
+    1. One pass builds a mergeable sketch per column (``percentile_approx``) and
+       counts the values; the sketch brackets every needed rank.
+    2. One pass counts, per bracket, the values below it.
+    3. One pass counts each distinct value inside the brackets (a small set,
+       as ties collapse into one row).
+
+    The exact rank of every bracket is then checked from the counts; a bracket
+    that misses its rank is widened to the whole column and recounted, so the
+    result never depends on the sketch being accurate. Returns
+    ``column -> (count, [value per probability])``.
+    """
+    doubles = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    margin = 3.0 / accuracy
+    first = doubles.agg(*[
+        F.struct(
+            F.count(c).alias("n"),
+            F.percentile_approx(c, F.array(*[F.lit(max(0.0, p - margin)) for p in probabilities]), accuracy).alias("lo"),
+            F.percentile_approx(c, F.array(*[F.lit(min(1.0, p + margin)) for p in probabilities]), accuracy).alias("hi"),
+        ).alias(c)
+        for c in columns
+    ]).first()
+    brackets = {c: [(first[c]["lo"][i], first[c]["hi"][i]) for i in range(len(probabilities))] for c in columns
+                if first[c]["n"]}
+    results: dict[str, tuple[int, list[float | None]]] = {
+        c: (first[c]["n"], [None] * len(probabilities)) for c in columns if not first[c]["n"]
+    }
+    for widen in (False, True):
+        pending = {c: b for c, b in brackets.items() if c not in results}
+        if not pending:
+            break
+        if widen:
+            pending = {c: [(None, None)] * len(b) for c, b in pending.items()}
+        found = _values_at_ranks(doubles, pending, {c: first[c]["n"] for c in pending}, probabilities)
+        results.update(found)
+    return results
+
+
+def _values_at_ranks(doubles, brackets, counts, probabilities):
+    """Exact quantiles for columns whose brackets hold their ranks; others are left out."""
+    def inside(c: str, lo, hi) -> Column:
+        test = F.col(c).isNotNull()
+        if lo is not None:
+            test = test & (F.col(c) >= F.lit(lo))
+        if hi is not None:
+            test = test & (F.col(c) <= F.lit(hi))
+        return test
+
+    below = doubles.agg(*[
+        F.count_if(F.col(c) < F.lit(lo)).alias(f"{c}__{i}") if lo is not None else F.lit(0).alias(f"{c}__{i}")
+        for c, b in brackets.items() for i, (lo, _) in enumerate(b)
+    ]).first()
+    cells = None
+    for c, b in brackets.items():
+        wanted = F.lit(False)
+        for lo, hi in b:
+            wanted = wanted | inside(c, lo, hi)
+        part = doubles.filter(wanted).groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        part = part.select(F.lit(c).alias("column"), "value", "n")
+        cells = part if cells is None else cells.unionByName(part)
+    values: dict[str, list[tuple[float, int]]] = {c: [] for c in brackets}
+    for row in cells.collect():
+        values[row["column"]].append((row["value"], row["n"]))
+    found = {}
+    for c, b in brackets.items():
+        ordered = sorted(values[c])
+        n = counts[c]
+        out = []
+        for i, (lo, hi) in enumerate(b):
+            start = below[f"{c}__{i}"]
+            low_rank, high_rank, position = _ranks(n, probabilities[i])
+            in_range = [(v, k) for v, k in ordered if (lo is None or v >= lo) and (hi is None or v <= hi)]
+            picked = _pick(in_range, start, [low_rank, high_rank])
+            if picked is None:
+                break
+            a, z = picked
+            out.append(a if low_rank == high_rank else (high_rank - position) * a + (position - low_rank) * z)
+        else:
+            found[c] = (n, out)
+    return found
+
+
+def _pick(ordered: list[tuple[float, int]], start: int, ranks: list[int]):
+    """Values at the given zero-based ranks, counting from ``start``; None when out of range."""
+    picked = []
+    for rank in ranks:
+        position = start
+        for value, count in ordered:
+            if position <= rank < position + count:
+                picked.append(value)
+                break
+            position += count
+        else:
+            return None
+    return picked
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample std, min, linear-interpolated quartiles and max per column.
+    """Count, mean, sample std, min, exact linear-interpolated quartiles and max per column.
 
-    The exact percentile keeps a value -> frequency map per column, so its memory
-    follows the number of distinct values, not the number of rows.
+    Moments and extremes come from one aggregation; quartiles from
+    ``exact_quantiles``, whose memory is bounded by the values near each
+    quartile, not by the column. The small result is built on the driver.
     """
-    stats = []
-    for name in columns:
-        value = F.col(name).cast("double")
-        quartiles = F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        stats.append(
-            F.struct(
-                F.lit(name).alias("column"),
-                F.count(value).alias("count"),
-                F.avg(value).alias("mean"),
-                F.stddev_samp(value).alias("std"),
-                F.min(value).alias("min"),
-                quartiles[0].alias("q25"),
-                quartiles[1].alias("q50"),
-                quartiles[2].alias("q75"),
-                F.max(value).alias("max"),
-            ).alias(f"s{len(stats)}")
-        )
-    wide = df.agg(*stats)
-    return wide.select(F.inline(F.array(*[F.col(f"s{i}") for i in range(len(stats))])))
+    doubles = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    moments = doubles.agg(*[
+        F.struct(F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max")).alias(c)
+        for c in columns
+    ]).first()
+    quartiles = exact_quantiles(doubles, columns, [0.25, 0.5, 0.75])
+    rows = []
+    for c in columns:
+        n, (q25, q50, q75) = quartiles[c]
+        m = moments[c]
+        rows.append((c, n, m["mean"], m["std"], m["min"], q25, q50, q75, m["max"]))
+    return df.sparkSession.createDataFrame(rows, DESCRIBE_SCHEMA)
+
+
+DESCRIBE_SCHEMA = (
+    "column string, count bigint, mean double, std double, min double, q25 double, q50 double, q75 double, max double"
+)
 
 
 def equal_width_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:

@@ -122,3 +122,37 @@ def test_histogram_matches_brute_force(spark, values):
         n = sum(1 for v in present if lower <= v and (v < upper or (k == 10 and v <= hi)))
         expected.append((k, lower, upper, n))
     assert got == expected
+
+
+def _plain_quantile(values, q):
+    """Linear interpolation between the two nearest ranks at (n - 1) * q, as in SQL's continuous percentile."""
+    ordered = sorted(values)
+    position = (len(ordered) - 1) * q
+    low = int(position)
+    high = min(low + 1, len(ordered) - 1)
+    return ordered[low] if low == high else (high - position) * ordered[low] + (position - low) * ordered[high]
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.sampled_from([0.0, 1.0, 1.0, 2.5, 7.0]), st.floats(-1e6, 1e6)), max_size=80),
+       st.sampled_from([1, 10, 10_000]))
+def test_exact_quantiles_match_sorting(spark, values, accuracy):
+    # accuracy 1 widens every bracket to the whole column; 10 gives loose brackets; 10 000 tight ones.
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(3)
+    probabilities = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    n, got = aggregate.exact_quantiles(df, ["x"], probabilities, accuracy)["x"]
+    present = [v for v in values if v is not None]
+    assert n == len(present)
+    for q, value in zip(probabilities, got):
+        if not present:
+            assert value is None
+        else:
+            assert _close(value, _plain_quantile(present, q)), (q, value)
+
+
+def test_quantile_bracket_that_misses_its_rank_is_reported(spark):
+    df = spark.createDataFrame([(float(v),) for v in range(1, 11)], "x double")
+    found = aggregate._values_at_ranks(df, {"x": [(5.0, 6.0)]}, {"x": 10}, [0.0])
+    assert found == {}
+    found = aggregate._values_at_ranks(df, {"x": [(None, None)]}, {"x": 10}, [0.0])
+    assert found == {"x": (10, [1.0])}
