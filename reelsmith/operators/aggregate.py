@@ -116,14 +116,18 @@ def _values_at_ranks(doubles, brackets, counts, probabilities):
         F.count_if(F.col(c) < F.lit(lo)).alias(f"{c}__{i}") if lo is not None else F.lit(0).alias(f"{c}__{i}")
         for c, b in brackets.items() for i, (lo, _) in enumerate(b)
     ]).first()
-    cells = None
+    entries = []
     for c, b in brackets.items():
         wanted = F.lit(False)
         for lo, hi in b:
             wanted = wanted | inside(c, lo, hi)
-        part = doubles.filter(wanted).groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        part = part.select(F.lit(c).alias("column"), "value", "n")
-        cells = part if cells is None else cells.unionByName(part)
+        entries.append(F.when(wanted, F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))))
+    cells = (
+        doubles.select(F.explode(F.array(*entries)).alias("cell"))
+        .filter(F.col("cell").isNotNull())
+        .groupBy("cell.column", "cell.value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     values: dict[str, list[tuple[float, int]]] = {c: [] for c in brackets}
     for row in cells.collect():
         values[row["column"]].append((row["value"], row["n"]))
@@ -164,7 +168,8 @@ def _pick(ordered: list[tuple[float, int]], start: int, ranks: list[int]):
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, exact linear-interpolated quartiles and max per column.
 
-    Moments and extremes come from one aggregation; quartiles from
+    Each pass reads only the numeric columns, so a columnar source is pruned
+    to them. Moments and extremes come from one aggregation; quartiles from
     ``exact_quantiles``, whose memory is bounded by the values near each
     quartile, not by the column. The small result is built on the driver.
     """
