@@ -156,3 +156,12 @@ def test_quantile_bracket_that_misses_its_rank_is_reported(spark):
     assert found == {}
     found = aggregate._values_at_ranks(df, {"x": [(None, None)]}, {"x": 10}, [0.0])
     assert found == {"x": (10, [1.0])}
+
+
+def test_describe_handles_empty_and_tied_columns(spark):
+    rows = [(1.0, None, 2), (1.0, None, 2), (3.0, None, 2), (None, None, 2)]
+    df = spark.createDataFrame(rows, "a double, b double, c int")
+    got = {r["column"]: r for r in aggregate.describe_numeric(df, ["a", "b", "c"]).collect()}
+    assert (got["a"]["count"], got["a"]["q25"], got["a"]["q50"], got["a"]["q75"]) == (3, 1.0, 1.0, 2.0)
+    assert got["b"]["count"] == 0 and got["b"]["q50"] is None and got["b"]["mean"] is None
+    assert (got["c"]["count"], got["c"]["min"], got["c"]["q50"], got["c"]["max"], got["c"]["std"]) == (4, 2.0, 2.0, 2.0, 0.0)
