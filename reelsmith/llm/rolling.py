@@ -10,9 +10,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-# Texts are joined into buffers of about this many bytes, which bounds memory
-# whatever the batch size; a longer text gets a buffer of its own.
-BUFFER_BYTES = 4_000_000
+# Texts are joined into buffers of about this many bytes. That bounds memory whatever
+# the batch size and keeps the arrays in the processor's cache. A longer text gets a
+# buffer of its own.
+BUFFER_BYTES = 250_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)

@@ -27,7 +27,7 @@ from reelsmith.llm.suffix_sorting import common_prefixes, suffix_array
 _END, _GAP, _LETTERS = 0, 1, 258
 
 # A shard is sorted in parts of about this many bytes; an anchor is never split.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 500_000
 
 
 def later_repeats(pieces: list[bytes], doc_ids: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
