@@ -191,7 +191,7 @@ def repeated_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
     found = stored(
         map_batches(docs.select(F.col("doc_id").cast("long"), "text"),
                     "doc_id long, start int, n int, anchor long, content long, again boolean", scan),
-        "stretches")
+        "stretches").dropna()  # nothing is null; saying so lets later joins share one exchange
     distinct = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"))
     shared = distinct.groupBy("anchor").agg(
         (F.min("content") != F.max("content")).alias("differs"))

@@ -34,11 +34,15 @@ def _window_hashes(texts_with_spans: DataFrame, width: int) -> DataFrame:
             low = run_hashes(mix(words.hashes ^ _SECOND), width)
             owner, starts = [], []
             for i in range(len(texts)):
+                if spans[begin + i] is None:
+                    continue
                 a, b = spans[begin + i]
                 lengths = b - a
                 steps = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
                 starts.append(np.repeat(a, lengths) + steps)
                 owner.append(np.full(len(steps), i))
+            if not owner:
+                continue
             owner, starts = np.concatenate(owner), np.concatenate(starts)
             at = words.first[owner] + starts
             yield {
@@ -55,9 +59,10 @@ def repeated_word_spans(docs: DataFrame, width: int = 50, gram: int = 8) -> Data
     found = repeated_stretches(docs, Windows(of_words=True, width=width, gram=gram))
     copies = found.filter("doc_id > first_doc").select(
         "doc_id", "start", (F.col("start") + F.col("n") + (width - 1)).alias("end"))
-    open_windows = found.filter("doc_id = first_doc AND differs").select(
+    open_windows = found.filter("doc_id <= first_doc AND differs").select(
         "doc_id", "start", (F.col("start") + F.col("n")).alias("end"))
-    windows = _window_hashes(docs.join(spans_by_document(open_windows), "doc_id").select("doc_id", "text", "spans"), width)
+    # A left join, as in the last step, so that Spark deals out the texts once for both.
+    windows = _window_hashes(docs.join(spans_by_document(open_windows), "doc_id", "left").select("doc_id", "text", "spans"), width)
     firsts = windows.groupBy("high", "low").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
     ).filter("last_doc > first_doc").drop("last_doc")

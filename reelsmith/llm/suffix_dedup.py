@@ -66,7 +66,7 @@ def _cut_out(texts_with_spans: DataFrame) -> DataFrame:
     def work(batch):
         ids, held = batch.column("doc_id").to_pylist(), batch.column("spans").to_pylist()
         rows = [(s["anchor"], doc_id, s["start"], text[s["start"]:s["end"]])
-                for doc_id, text, spans in zip(ids, text_bytes(batch.column("text")), held, strict=True) for s in spans]
+                for doc_id, text, spans in zip(ids, text_bytes(batch.column("text")), held, strict=True) for s in spans or ()]
         anchor, doc_id, start, piece = zip(*rows, strict=True) if rows else ([], [], [], [])
         yield {"anchor": pa.array(anchor, pa.int64()), "doc_id": pa.array(doc_id, pa.int64()),
                "start": pa.array(start, pa.int32()), "piece": pa.array(piece, pa.binary())}
@@ -113,9 +113,10 @@ def repeated_byte_spans(docs: DataFrame, width: int = 100, gram: int = 24) -> Da
     end = (F.col("start") + F.col("n") + (width - 1)).alias("end")
     found = repeated_stretches(docs, Windows(of_words=False, width=width, gram=gram))
     copies = found.filter("doc_id > first_doc OR again").select("doc_id", "start", end)
-    open_stretches = found.filter("doc_id = first_doc AND NOT again AND differs").groupBy("doc_id").agg(
+    open_stretches = found.filter("doc_id <= first_doc AND NOT again AND differs").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", end, "anchor")).alias("spans"))
-    pieces = _cut_out(docs.join(open_stretches, "doc_id").select("doc_id", "text", "spans"))
+    # A left join, as in the last step, so that Spark deals out the texts once for both.
+    pieces = _cut_out(docs.join(open_stretches, "doc_id", "left").select("doc_id", "text", "spans"))
     return copies.unionByName(_sort_shards(pieces, width))
 
 
