@@ -23,9 +23,25 @@ def parse_record(body: Column) -> Column:
     return F.try_parse_json(body).try_cast(RECORD_TYPE)
 
 
-def canonical_json(body: Column) -> Column:
-    """JSON text with object keys sorted and white space removed, for comparing records."""
-    return F.to_json(F.try_parse_json(body))
+_NUMBER = (
+    "CASE WHEN startswith(schema_of_variant({v}), 'DECIMAL') OR schema_of_variant({v}) IN ('BIGINT', 'DOUBLE', 'FLOAT') "
+    "THEN CASE WHEN abs(try_cast({v} AS double)) < 1e15 THEN CAST(try_cast({v} AS double) AS string) ELSE to_json({v}) END "
+    "ELSE to_json({v}) END"
+)
+
+
+def canonical_json(fields: str) -> Column:
+    """A record map column as text that is equal for equal JSON objects, for comparing records.
+
+    Keys are sorted and numbers brought to one form (``100`` and ``1e2`` are equal), also
+    inside lists.
+    """
+    record = sql_name(fields)
+    items = f"transform(try_cast({record}[k] AS array<variant>), i -> coalesce({_NUMBER.format(v='i')}, 'null'))"
+    return F.expr(
+        f"array_join(transform(array_sort(map_keys({record})), k -> concat(to_json(named_struct('key', k)), "
+        f"CASE WHEN startswith(schema_of_variant({record}[k]), 'ARRAY') THEN concat('[', array_join({items}, ','), ']') "
+        f"ELSE {_NUMBER.format(v=record + '[k]')} END)), ',')")
 
 
 def has_key(record: Column, key: str) -> Column:

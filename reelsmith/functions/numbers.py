@@ -20,7 +20,7 @@ ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def _is(text: Column, pattern: str) -> Column:
-    return text.rlike("^" + pattern + "$")
+    return text.rlike(r"\A" + pattern + r"\z")
 
 
 def lenient_double(text: Column) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,25 +25,6 @@ def value_label(value: float) -> str:
     return repr(float(value)).replace(".", "_").replace("-", "minus_")
 
 
-def pivot_counts(
-    df: DataFrame, key: str, pivot: str, counted: str, values: Sequence[float], prefix: str
-) -> DataFrame:
-    """One row per ``key``; column ``prefix + label(v)`` counts non-null ``counted`` at value v.
-
-    A cell is null when the key has no row at that value and 0 when it has rows
-    whose ``counted`` is all null. Computed as one conditional aggregation, so the
-    counts and the pivot share a single shuffle.
-    """
-    source = df.filter(F.col(key).isNotNull() & F.col(pivot).isNotNull())
-    cells = []
-    for value in values:
-        at_value = F.col(pivot) == F.lit(float(value))
-        cells.append(
-            F.when(F.count_if(at_value) > 0, F.count(F.when(at_value, F.col(counted)))).alias(prefix + value_label(value))
-        )
-    return source.groupBy(key).agg(*cells)
-
-
 def value_counts(df: DataFrame, column: Column | str, name: str, count_name: str, keep_null: bool = False) -> DataFrame:
     """Frequency of each distinct value; nulls are dropped unless ``keep_null``."""
     value = F.col(column) if isinstance(column, str) else column
@@ -61,108 +42,56 @@ def _ranks(n: int, q: float) -> tuple[int, int, float]:
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = 10_000
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], bins: int = 1024
 ) -> dict[str, tuple[int, list[float | None]]]:
-    """Exact linear-interpolated quantiles per column, with bounded memory.
-
-    1. One pass builds a mergeable sketch per column (``percentile_approx``) and
-       counts the values; the sketch brackets every needed rank.
-    2. One pass counts, per bracket, the values below it.
-    3. One pass counts each distinct value inside the brackets (a small set,
-       as ties collapse into one row).
-
-    The exact rank of every bracket is then checked from the counts; a bracket
-    that misses its rank is widened to the whole column and recounted, so the
-    result never depends on the sketch being accurate. Returns
-    ``column -> (count, [value per probability])``.
+    """Exact linear-interpolated quantiles per column, with bounded memory everywhere.
+
+    Each pass cuts the range that holds a wanted rank into ``bins`` and keeps the bin with
+    that rank, narrowed to the values in it, until one value is left. Spark combines
+    the bins before the shuffle and picks those with a wanted rank, so the driver gets at
+    most one row per column and rank. Returns ``column -> (count, [value per probability])``.
     """
-    doubles = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    margin = 3.0 / accuracy
+    doubles = df.select(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in columns])
     first = doubles.agg(*[
-        F.struct(
-            F.count(c).alias("n"),
-            F.percentile_approx(c, F.array(*[F.lit(max(0.0, p - margin)) for p in probabilities]), accuracy).alias("lo"),
-            F.percentile_approx(c, F.array(*[F.lit(min(1.0, p + margin)) for p in probabilities]), accuracy).alias("hi"),
-        ).alias(c)
-        for c in columns
-    ]).first()
-    brackets = {c: [(first[c]["lo"][i], first[c]["hi"][i]) for i in range(len(probabilities))] for c in columns
-                if first[c]["n"]}
-    results: dict[str, tuple[int, list[float | None]]] = {
-        c: (first[c]["n"], [None] * len(probabilities)) for c in columns if not first[c]["n"]
-    }
-    for widen in (False, True):
-        pending = {c: b for c, b in brackets.items() if c not in results}
-        if not pending:
-            break
-        if widen:
-            pending = {c: [(None, None)] * len(b) for c, b in pending.items()}
-        found = _values_at_ranks(doubles, pending, {c: first[c]["n"] for c in pending}, probabilities)
-        results.update(found)
-    return results
-
-
-def _values_at_ranks(doubles, brackets, counts, probabilities):
-    """Exact quantiles for columns whose brackets hold their ranks; others are left out."""
-    def inside(c: str, lo, hi) -> Column:
-        test = F.col(c).isNotNull()
-        if lo is not None:
-            test = test & (F.col(c) >= F.lit(lo))
-        if hi is not None:
-            test = test & (F.col(c) <= F.lit(hi))
-        return test
-
-    below = doubles.agg(*[
-        F.count_if(F.col(c) < F.lit(lo)).alias(f"{c}__{i}") if lo is not None else F.lit(0).alias(f"{c}__{i}")
-        for c, b in brackets.items() for i, (lo, _) in enumerate(b)
-    ]).first()
-    entries = []
-    for c, b in brackets.items():
-        wanted = F.lit(False)
-        for lo, hi in b:
-            wanted = wanted | inside(c, lo, hi)
-        entries.append(F.when(wanted, F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))))
-    cells = (
-        doubles.select(F.explode(F.array(*entries)).alias("cell"))
-        .filter(F.col("cell").isNotNull())
-        .groupBy("cell.column", "cell.value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    values: dict[str, list[tuple[float, int]]] = {c: [] for c in brackets}
-    for row in cells.collect():
-        values[row["column"]].append((row["value"], row["n"]))
-    found = {}
-    for c, b in brackets.items():
-        ordered = sorted(values[c])
-        n = counts[c]
-        out = []
-        for i, (lo, hi) in enumerate(b):
-            start = below[f"{c}__{i}"]
-            low_rank, high_rank, position = _ranks(n, probabilities[i])
-            in_range = [(v, k) for v, k in ordered if (lo is None or v >= lo) and (hi is None or v <= hi)]
-            picked = _pick(in_range, start, [low_rank, high_rank])
-            if picked is None:
-                break
-            a, z = picked
-            out.append(a if low_rank == high_rank else (high_rank - position) * a + (position - low_rank) * z)
-        else:
-            found[c] = (n, out)
-    return found
-
-
-def _pick(ordered: list[tuple[float, int]], start: int, ranks: list[int]):
-    """Values at the given zero-based ranks, counting from ``start``; None when out of range."""
-    picked = []
-    for rank in ranks:
-        position = start
-        for value, count in ordered:
-            if position <= rank < position + count:
-                picked.append(value)
-                break
-            position += count
-        else:
-            return None
-    return picked
+        F.struct(F.count(c).alias("n"), F.min(c).alias("low"), F.max(c).alias("high")).alias(c) for c in columns]).first()
+    counts = {c: first[c]["n"] for c in columns}
+    wanted = {(c, rank) for c in columns if counts[c] for q in probabilities for rank in _ranks(counts[c], q)[:2]}
+    ranges = {key: (first[key[0]]["low"], first[key[0]]["high"], 0) for key in wanted}
+    while open_ranges := sorted({(c, *ranges[c, r]) for c, r in wanted if ranges[c, r][0] < ranges[c, r][1]}):
+        for found in _narrowed(doubles, open_ranges, wanted, ranges, bins):
+            column, low, high, before = open_ranges[found["part"]]
+            for key in wanted:
+                if key[0] == column and ranges[key] == (low, high, before) and found["start"] <= key[1] < found["start"] + found["n"]:
+                    ranges[key] = (found["low"], found["high"], found["start"])
+    out = {}
+    for c in columns:
+        values: list[float | None] = []
+        for q in probabilities:
+            if not counts[c]:
+                values.append(None)
+                continue
+            low, high, position = _ranks(counts[c], q)
+            a, b = ranges[c, low][0], ranges[c, high][0]
+            values.append(a if low == high else (high - position) * a + (position - low) * b)
+        out[c] = (counts[c], values)
+    return out
+
+
+def _narrowed(doubles: DataFrame, parts: list[tuple], wanted: set[tuple[str, int]], ranges: dict, bins: int) -> list:
+    """For each part (column, low, high, rows before it), its bins that hold a wanted rank."""
+    cells, starts, holds = [], F.lit(0), F.lit(False)
+    for i, (column, low, high, before) in enumerate(parts):
+        x = F.col(column)
+        place = (x / 2 - low / 2) / (high / 2 - low / 2) * bins  # halves, as the range itself may overflow
+        cells.append(F.when((x >= low) & (x <= high), F.struct(
+            F.lit(i).alias("part"), F.least(F.floor(place), F.lit(bins - 1)).alias("bin"), x.alias("value"))))
+        starts = F.when(F.col("part") == i, before).otherwise(starts)
+        for rank in sorted(r for c, r in wanted if c == column and ranges[c, r] == (low, high, before)):
+            holds = holds | ((F.col("part") == i) & (F.col("start") <= rank) & (rank < F.col("start") + F.col("n")))
+    binned = doubles.select(F.explode(F.array_compact(F.array(*cells))).alias("cell")).groupBy("cell.part", "cell.bin").agg(
+        F.count(F.lit(1)).alias("n"), F.min("cell.value").alias("low"), F.max("cell.value").alias("high"))
+    earlier = F.sum("n").over(Window.partitionBy("part").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1))
+    return binned.withColumn("start", F.coalesce(earlier, F.lit(0)) + starts).filter(holds).collect()
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -170,8 +99,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Each pass reads only the numeric columns, so a columnar source is pruned
     to them. Moments and extremes come from one aggregation; quartiles from
-    ``exact_quantiles``, whose memory is bounded by the values near each
-    quartile, not by the column. The small result is built on the driver.
+    ``exact_quantiles``, whose memory does not depend on the column. The small result is built on the driver.
     """
     doubles = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
     moments = doubles.agg(*[

@@ -198,5 +198,5 @@ def unified_entries(
     cells = with_winners.select(*keep, "__winners", F.explode(fields).alias("key", "value"))
     named = cells.select(*keep, "__winners", "key", "value", F.expr(f"coalesce({renamed}[key], key)").alias("field"))
     kept = named.filter(F.col("__winners")[F.col("field")].isNull() | (F.col("__winners")[F.col("field")] == F.col("key")))
-    folded = F.col("field") == fold_name if fold else F.lit(False)
+    folded = F.col("key").isin(*fold) if fold else F.lit(False)
     return kept.select(*keep, "field", F.when(~folded, F.col("value")).alias("value"), folded.alias("folded"))

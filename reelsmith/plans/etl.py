@@ -12,6 +12,7 @@ Order of work:
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,12 +25,28 @@ from reelsmith.sources import sinks
 
 DEFAULT_BATCH_ROWS = 1_000_000
 
+LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadResult:
-    films_with_ratings: DataFrame
+    movies: DataFrame
+    film_ratings: DataFrame
     audit: DataFrame
 
+    @property
+    def films_with_ratings(self) -> DataFrame:
+        """The loaded films with rating counts, computed when asked for."""
+        return mov.with_rating_counts(self.movies, self.film_ratings)
+
+
+def report_loads(audit: DataFrame, target: sinks.Target | str | None = None) -> None:
+    """Log the rows loaded per table, and append them to an audit table when one is given."""
+    for row in audit.collect():  # a row per loaded table
+        LOG.info("%s: %d rows loaded", row["target"], row["rows"])
+    if target is not None:
+        sinks.append_table(audit, target)
+
 
 def load_movies(movies: DataFrame, target: sinks.Target | str, mode: str = "append") -> int:
     """Append the film table (exactly its columns) and return films with a catalogue id."""
@@ -51,4 +68,4 @@ def run(
     films_loaded = load_movies(movies, movies_target)
     ratings_loaded = sinks.bulk_load(film_ratings, ratings_target, batch_size=batch_rows)
     audit = sinks.audit_table(movies.sparkSession, {"movies": films_loaded, "ratings": ratings_loaded})
-    return LoadResult(mov.with_rating_counts(movies, film_ratings), audit)
+    return LoadResult(movies, film_ratings, audit)

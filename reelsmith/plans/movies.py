@@ -43,7 +43,7 @@ def catalogue_side(clean_catalogue: DataFrame) -> DataFrame:
 
 def joined_pairs(wiki_records: DataFrame, film_metadata: DataFrame, check: bool = True) -> DataFrame:
     """Every (deduplicated film, kept catalogue line) pair with equal ``imdb_id``."""
-    films = wiki.film_columns(wiki.deduplicated_films(wiki_records))
+    films = wiki.film_columns(wiki.identified_films(wiki_records))
     lines = catalogue_side(cat.clean(film_metadata, check=check))
     return films.join(lines, "imdb_id", "inner")
 
@@ -129,16 +129,14 @@ def build_movies(wiki_records: DataFrame, film_metadata: DataFrame, check: bool
     return shape_movies(joined_films(joined_pairs(wiki_records, film_metadata, check=check)))
 
 
-def with_rating_counts(movies: DataFrame, ratings: DataFrame, values=None) -> DataFrame:
+def with_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every film row once, with zero-filled counts of its ratings at each value.
 
     The pivot is aggregated per film before the join, so the join sees one
     ratings row per film however skewed the log is.
     """
-    values = rat.pivot_values(ratings, values)
-    counts = rat.pivot(ratings, values)
-    columns = rat.pivot_columns(values)
-    return relational.left_join_counts(movies, counts, "kaggle_id", "movieId", columns, fill=0)
+    counts = rat.pivot(ratings)
+    return relational.left_join_counts(movies, counts, "kaggle_id", "movieId", counts.columns[1:], fill=0)
 
 
 def _squeezed(title: F.Column) -> F.Column:

@@ -3,8 +3,8 @@
 The film table with rating counts is turned into one feature row per film.
 A film counts as a *hit* when its number of high ratings (4.0 and up) is
 above the 75th percentile over all films (strictly, so ties at the line are not hits). A logistic regression (Spark ML, trained on the
-executors) learns hits from catalogue and encyclopedia features over every
-film with a known budget; one film in five, chosen by a hash of its ids, is
+executors) learns hits from what is known when a film is released (votes and
+popularity scores come later and are left out) over every film with a known budget; one film in five, chosen by a hash of its ids, is
 held out to measure accuracy. The result scores every low-budget film: a known
 budget no larger than the median known budget.
 
@@ -30,8 +30,7 @@ LOW_BUDGET_QUANTILE = 0.5
 HOLDOUT_BUCKETS = 5
 
 FEATURES = (
-    "log_budget", "runtime", "release_year", "release_month", "vote_average", "log_vote_count",
-    "popularity", "genre_count", "in_collection", "english", "star_count", "writer_count",
+    "log_budget", "runtime", "release_year", "release_month", "genre_count", "in_collection", "english", "star_count", "writer_count",
 )
 
 
@@ -54,9 +53,6 @@ def features(films: DataFrame) -> DataFrame:
         F.coalesce("runtime", F.lit(0.0)).alias("runtime"),
         F.coalesce(F.year("release_date"), F.lit(0)).cast("double").alias("release_year"),
         F.coalesce(F.month("release_date"), F.lit(0)).cast("double").alias("release_month"),
-        F.coalesce("vote_average", F.lit(0.0)).alias("vote_average"),
-        F.log1p(F.coalesce(F.col("vote_count").cast("double"), F.lit(0.0))).alias("log_vote_count"),
-        F.coalesce("popularity", F.lit(0.0)).alias("popularity"),
         F.coalesce(F.regexp_count(F.col("genres"), F.lit("'name'")), F.lit(0)).cast("double").alias("genre_count"),
         F.col("belongs_to_collection").isNotNull().cast("double").alias("in_collection"),
         (F.col("original_language") == "en").cast("double").alias("english"),
@@ -93,10 +89,13 @@ def fit_and_score(films: DataFrame, seed: int = 7, max_iter: int = 50) -> HitMod
     known = rows.filter(F.col("budget") > 0)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     regression = LogisticRegression(featuresCol="features", labelCol="hit", maxIter=max_iter, regParam=0.01)
-    model = regression.fit(assembler.transform(known.filter(~F.col("holdout"))))
-    margin = F.lit(float(model.intercept))
-    for weight, name in zip(model.coefficients.toArray(), FEATURES):
-        margin = margin + F.lit(float(weight)) * F.col(name)
+    training = known.filter(~F.col("holdout"))
+    margin = F.lit(0.0)
+    if not training.isEmpty():  # without films there is nothing to learn or to score
+        model = regression.fit(assembler.transform(training))
+        margin = F.lit(float(model.intercept))
+        for weight, name in zip(model.coefficients.toArray(), FEATURES):
+            margin = margin + F.lit(float(weight)) * F.col(name)
     scored = known.withColumn("hit_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
     held = scored.filter("holdout").select("hit_probability", "hit")
     auc = None
@@ -108,5 +107,6 @@ def fit_and_score(films: DataFrame, seed: int = 7, max_iter: int = 50) -> HitMod
         "hit_probability",
         (F.col("hit_probability") > 0.5).alias("predicted_hit"),
         "holdout",
+        F.lit(auc).cast("double").alias("holdout_auc"),
     )
     return HitModel(result, auc)

@@ -7,7 +7,7 @@ sample or a top-k by definition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsmith.functions import dates, durations, money
@@ -97,12 +97,17 @@ def wiki_flattened_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wiki_records_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicated films widened to one JSON-text column per field name seen."""
-    unified = _unified(spark, folder).withColumn(
-        "fields", F.map_concat("fields", F.when(F.col("alt_titles").isNotNull(), F.create_map(
-            F.lit("alt_titles"), F.parse_json(F.to_json("alt_titles")))).otherwise(F.create_map().cast("map<string,variant>")))
-    )
-    return rec.records_to_table(unified, ["rec_pos", "imdb_id"])
+    """Deduplicated films widened to one JSON-text column per field name seen.
+
+    Folded alternate titles replace a record's own ``alt_titles`` field. The films are
+    materialised once, for the field names and for the table.
+    """
+    folded = F.col("alt_titles").isNotNull()
+    others = F.map_filter("fields", lambda k, _: (k != "alt_titles") | ~folded)
+    titles = F.when(folded, F.create_map(F.lit("alt_titles"), F.parse_json(F.to_json("alt_titles")))).otherwise(
+        F.create_map().cast("map<string,variant>"))
+    unified = _unified(spark, folder).select("rec_pos", "imdb_id", F.map_concat(others, titles).alias("fields"))
+    return rec.records_to_table(cut_lineage(unified), ["rec_pos", "imdb_id"])
 
 
 def _dedup_values(spark: SparkSession, folder: str, name: str, column: str) -> DataFrame:
@@ -138,18 +143,18 @@ def wiki_running_times(spark: SparkSession, folder: str) -> DataFrame:
 def wiki_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
     """How often each field is filled among deduplicated films, and whether it is kept.
 
-    The deduplicated films are materialised once, since both the per-field
-    counts and the film count read them.
+    ``imdb_id`` is the derived one, which every film has a row for; these rows
+    also give the number of films.
     """
-    dedup = cut_lineage(wiki.deduplicated_films(_tables(spark, folder).wiki_records()).select("rec_pos", "imdb_id", "fields"))
-    cells = wiki.unified_entries(dedup).select("field", (F.col("folded") | ~F.is_variant_null("value")).alias("filled"))
+    dedup = wiki.deduplicated_films(_tables(spark, folder).wiki_records()).select("rec_pos", "imdb_id", "fields")
+    cells = wiki.unified_entries(dedup).filter("field <> 'imdb_id'").select(
+        "field", (F.col("folded") | ~F.is_variant_null("value")).alias("filled"))
     ids = dedup.select(F.lit("imdb_id").alias("field"), F.col("imdb_id").isNotNull().alias("filled"))
-    per_field = cells.unionByName(ids).groupBy("field").agg(F.count_if("filled").alias("non_null"))
-    with_rows = per_field.withColumn("rows", dedup.select(F.count(F.lit(1))).scalar())
-    return with_rows.select(
-        "field", "rows", "non_null",
-        ((F.col("rows") - F.col("non_null")) < F.lit(rules.SPARSE_NULL_SHARE) * F.col("rows")).alias("kept"),
-    )
+    per_field = cells.unionByName(ids).groupBy("field").agg(
+        F.count_if("filled").alias("non_null"), F.count(F.lit(1)).alias("present"))
+    films = F.max(F.when(F.col("field") == "imdb_id", F.col("present"))).over(Window.partitionBy(F.lit(0)))
+    return per_field.select("field", films.alias("rows"), "non_null").select(
+        "*", ((F.col("rows") - F.col("non_null")) < F.lit(rules.SPARSE_NULL_SHARE) * F.col("rows")).alias("kept"))
 
 
 def wiki_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -505,7 +510,9 @@ def ratings_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 def ratings_sample(spark: SparkSession, folder: str, n: int = 5, seed: int = 42) -> DataFrame:
     """Five ratings drawn at random, repeatably for a seed."""
     ratings = _ratings(spark, folder)
-    identity = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    # The path below the table's own name, so that a copied table gives the same rows.
+    within_table = F.regexp_extract(F.col("_metadata.file_path"), r"film_ratings\.parquet(.*)$", 1)
+    identity = [within_table, F.col("_metadata.row_index")]
     return sampling.sample_rows(ratings, n, seed, identity).select(*rat.RATING_COLUMNS)
 
 
@@ -527,13 +534,15 @@ def rating_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- loads
 
 
-def movies_etl(spark: SparkSession, folder: str, movies_target: str | None = None, ratings_target: str | None = None) -> DataFrame:
-    """The whole job; loads films and ratings (fresh working targets unless given)."""
+def movies_etl(spark: SparkSession, folder: str, movies_target: str | None = None, ratings_target: str | None = None,
+               audit_target: str | None = None) -> DataFrame:
+    """The whole job; loads films and ratings (fresh working targets unless given) and reports the rows loaded."""
     tables = _tables(spark, folder)
     result = etl.run(
         tables.wiki_records(), tables.film_metadata(), tables.film_ratings(),
         movies_target or scratch_location(spark, "movies"), ratings_target or scratch_location(spark, "ratings"),
     )
+    etl.report_loads(result.audit, audit_target)
     return result.films_with_ratings
 
 
@@ -545,10 +554,12 @@ def movies_table_append(spark: SparkSession, folder: str, target: str | None = N
     return sinks.read_target(spark, target)
 
 
-def ratings_bulk_load(spark: SparkSession, folder: str, target: str | None = None, batch_rows: int = etl.DEFAULT_BATCH_ROWS) -> DataFrame:
-    """Copy the raw ratings to a target in bounded batches; return the target."""
+def ratings_bulk_load(spark: SparkSession, folder: str, target: str | None = None, batch_rows: int = etl.DEFAULT_BATCH_ROWS,
+                      audit_target: str | None = None) -> DataFrame:
+    """Copy the raw ratings to a target in bounded batches, report the rows loaded and return the target."""
     target = target or scratch_location(spark, "ratings")
-    sinks.bulk_load(_ratings(spark, folder), target, batch_size=batch_rows)
+    loaded = sinks.bulk_load(_ratings(spark, folder), target, batch_size=batch_rows)
+    etl.report_loads(sinks.audit_table(spark, {"ratings": loaded}), audit_target)
     return sinks.read_target(spark, target)
 
 
@@ -563,7 +574,8 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ratings_source(folder: str) -> str:
-    return table_path(folder, "film_ratings") + "*"
+    """A pattern, as streams read folders or patterns, that matches just the table's own name."""
+    return table_path(folder, "film_ratings")[:-1] + "[t]"
 
 
 def ratings_stream_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -583,7 +595,7 @@ def rating_counts_stream(spark: SparkSession, folder: str, target: str | None =
 
 
 def low_budget_hit_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Low-budget films scored by a model of which films become popular."""
+    """Low-budget films scored by a model of which films become popular, with its held-out score."""
     tables = _tables(spark, folder)
     movies = mov.build_movies(tables.wiki_records(), tables.film_metadata())
     films = mov.with_rating_counts(movies, tables.film_ratings())

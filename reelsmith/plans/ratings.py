@@ -8,14 +8,13 @@ ratings side to one row per film.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.functions import numbers
 from reelsmith.operators import aggregate
 from reelsmith.plans import film_rules as rules
+from reelsmith.session import cut_lineage
 
 RATING_COLUMNS = ("userId", "movieId", "rating", "timestamp")
 
@@ -32,33 +31,19 @@ def counts(ratings: DataFrame) -> DataFrame:
     return aggregate.count_by_keys(ratings, ["movieId", "rating"], "userId", "count")
 
 
-def observed_extra_values(ratings: DataFrame) -> list[float]:
-    """Rating values outside the standard half steps that occur in the data (usually none)."""
-    extra = ratings.filter(
-        F.col("movieId").isNotNull() & F.col("rating").isNotNull() & ~F.col("rating").isin(list(rules.RATING_VALUES))
-    ).select("rating").distinct()
-    return sorted(row["rating"] for row in extra.collect())
-
-
-def pivot_values(ratings: DataFrame, values: Sequence[float] | None = None) -> list[float]:
-    if values is not None:
-        return sorted(values)
-    return sorted(set(rules.RATING_VALUES) | set(observed_extra_values(ratings)))
-
-
-def pivot(ratings: DataFrame, values: Sequence[float] | None = None) -> DataFrame:
+def pivot(ratings: DataFrame) -> DataFrame:
     """One row per rated film; ``rating_X_Y`` counts its ratings at value X.Y.
 
-    A cell is null when the film has no rating at that value. Counting and
-    pivoting happen in one aggregation.
+    A cell is null when the film has no rating at that value. There is a column for every
+    standard half step and for any other value that occurs. The log is scanned once:
+    its small count table is materialised, and names the columns as well as filling them.
     """
-    return aggregate.pivot_counts(
-        ratings, "movieId", "rating", "userId", pivot_values(ratings, values), rules.RATING_PREFIX
-    )
-
-
-def pivot_columns(values: Sequence[float]) -> list[str]:
-    return [rules.RATING_PREFIX + aggregate.value_label(v) for v in sorted(values)]
+    per_value = cut_lineage(counts(ratings))
+    found = {row["rating"] for row in per_value.select("rating").distinct().collect()}  # a column each
+    values = sorted(set(rules.RATING_VALUES) | found)
+    return per_value.groupBy("movieId").agg(*[
+        F.sum(F.when(F.col("rating") == value, F.col("count"))).alias(rules.RATING_PREFIX + aggregate.value_label(value))
+        for value in values])
 
 
 def film_ids_rated(ratings: DataFrame) -> DataFrame:
@@ -123,6 +108,6 @@ def film_popularity(ratings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ratings"),
         F.count_distinct("userId").alias("raters"),
         F.avg("rating").alias("mean_rating"),
-        (F.count_if(F.col("rating") >= HIGH_RATING) / F.count("rating")).alias("high_share"),
+        F.try_divide(F.count_if(F.col("rating") >= HIGH_RATING), F.count("rating")).alias("high_share"),
         numbers.epoch_seconds_to_timestamp(F.max("timestamp")).alias("last_rated"),
     )

@@ -27,20 +27,7 @@ RENAMED_AWAY = {old for old, _ in rules.FIELD_RENAMES} - set(FIELD_SOURCES)
 
 def parse(wiki_records: DataFrame) -> DataFrame:
     """``(rec_pos, body, fields)``; every record is kept, nothing deduplicated."""
-    return rec.parse_records(spread(wiki_records.select("rec_pos", "body")))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than cores.
-
-    Parsing JSON is the costliest step per record; a small table stored as one
-    row group would otherwise be parsed by a single task. A large input already
-    has many splits and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return rec.parse_records(wiki_records.select("rec_pos", "body"))
 
 
 def film_tests(fields: Column) -> list[tuple[str, Column]]:
@@ -97,7 +84,7 @@ def unify(films: DataFrame) -> DataFrame:
 
 def deduplicated_films(wiki_records: DataFrame) -> DataFrame:
     """Parsed, selected, identified and deduplicated film records (fields not yet unified)."""
-    return deduplicate(add_ids(select_films(parse(wiki_records))))
+    return deduplicate(identified_films(wiki_records))
 
 
 def budget_text(text: Column) -> Column:
@@ -157,13 +144,22 @@ def values(films: DataFrame) -> DataFrame:
     return parsed.drop("m_box_office", "m_budget", "m_budget_cited", "m_release_date")
 
 
-def film_columns(dedup: DataFrame) -> DataFrame:
-    """Deduplicated films with an id, reduced to the typed columns later stages use."""
-    typed = values(dedup.filter(F.col("imdb_id").isNotNull()))
-    return typed.select(
+def film_columns(films: DataFrame) -> DataFrame:
+    """One row per film-database id with the typed columns later stages use.
+
+    Values are parsed before deduplication, so the narrow rows are shuffled and not
+    the whole records.
+    """
+    typed = values(films.filter(F.col("imdb_id").isNotNull())).select(
         "imdb_id", "rec_pos", "title_wiki", "release_date_wiki", "running_time", "budget_wiki", "box_office",
         "wikipedia_url", "imdb_link", "language", *[out for _, out in rules.CREDIT_COLUMNS],
     )
+    return deduplicate(typed)
+
+
+def identified_films(wiki_records: DataFrame) -> DataFrame:
+    """Parsed, selected and identified film records, later copies included."""
+    return add_ids(select_films(parse(wiki_records)))
 
 
 def unified_entries(films: DataFrame) -> DataFrame:
@@ -186,9 +182,9 @@ def duplicate_records(films_with_ids: DataFrame) -> DataFrame:
     """Film records dropped as later copies, with the kept record and whether bodies match.
 
     One map-side combined aggregate finds, per id, the kept position and the kept
-    body's canonical JSON; one null-safe join brings them to every copy.
+    body's digest; one null-safe join brings them to every copy.
     """
-    keyed = films_with_ids.select("rec_pos", "imdb_id", jv.canonical_json(F.col("body")).alias("canon"))
+    keyed = films_with_ids.select("rec_pos", "imdb_id", F.sha2(jv.canonical_json("fields"), 256).alias("canon"))
     firsts = keyed.groupBy(F.col("imdb_id").alias("first_id")).agg(
         F.min("rec_pos").alias("kept_rec_pos"), F.min_by("canon", "rec_pos").alias("kept_canon")
     )

@@ -14,6 +14,7 @@ as the per-row work is CPU-bound), and no web UI.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark import StorageLevel
@@ -97,10 +98,15 @@ def cut_lineage(df):
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """A fresh, unused folder under the shared checkpoint folder (or the warehouse).
+    """A fresh, unused folder for working tables that a job writes and reads back.
 
-    Used for working tables a job writes and reads back; it is never a
-    machine-local temporary folder, so every executor sees it.
+    It lies under the shared checkpoint folder. Without one, a local session uses its
+    warehouse folder; on a cluster that could be a disk only one machine sees, so the
+    call fails and names the setting to make.
     """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    base = checkpoint_dir(spark)
+    if base is None:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share, or name a target")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/reelsmith-{label}-{uuid.uuid4().hex}"

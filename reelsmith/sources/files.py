@@ -10,7 +10,7 @@ so the rest of the library does not care which format the data came in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsmith.session import prepare_session
@@ -21,39 +21,37 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
     """Read files each holding one JSON array of objects as ``(rec_pos, body)``.
 
     Each file is read whole by one task, so very large inputs should be split
-    into many files or delivered as JSON Lines (``read_json_lines``).
-    ``rec_pos`` orders objects by file path, then by position in the array:
-    it is ``file ordinal * 2^32 + position``. The file list comes from the
-    scan's metadata, not from the data.
+    into many files or delivered as JSON Lines (``read_json_lines``). A file that is not
+    a JSON array of objects fails the read. ``rec_pos`` orders objects by file path,
+    then by position in the array: it is ``file ordinal * 2^32 + position``.
     """
     prepare_session(spark)
-    text = spark.read.text(path, wholetext=True)
-    ordinals = {name: i for i, name in enumerate(sorted(text.inputFiles()))}
-    ordinal_of = F.create_map(*[x for name, i in ordinals.items() for x in (F.lit(name), F.lit(i))])
-    files = text.select(
-        ordinal_of[F.col("_metadata.file_path")].alias("file"),
-        F.try_parse_json("value").try_cast("array<variant>").alias("items"),
-    )
-    items = files.select("file", F.posexplode("items").alias("pos", "item"))
+    text = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("file"))
+    records = F.from_json("value", "array<map<string,variant>>", {"mode": "FAILFAST"})
+    items = text.join(_ordinals(text, ["file"]), "file").select("ordinal", F.posexplode(records).alias("pos", "item"))
     return items.select(
-        (F.col("file").cast("bigint") * F.lit(1 << 32) + F.col("pos")).alias("rec_pos"),
-        F.to_json("item").alias("body"),
-    )
+        (F.col("ordinal") * F.lit(1 << 32) + F.col("pos")).alias("rec_pos"), F.to_json("item").alias("body"))
+
+
+def _ordinals(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Number the distinct sources of ``rows`` in order: one row per file or split, never per record."""
+    return rows.select(*order).distinct().withColumn(
+        "ordinal", F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines as ``(rec_pos, body)``; splittable, so large files read in parallel.
 
-    ``rec_pos`` is a unique 64-bit id that increases with line order inside each
-    input split and is stable for the same files and split settings. Spark packs
-    splits into tasks by size, so ids do not follow file order across splits;
-    when "first in source order" must be exact across files, keep each file
-    within one split (up to ``spark.sql.files.maxPartitionBytes``) and read the
-    files with ``read_json_array``, or deliver the position with each record.
+    ``rec_pos`` orders records by file path, then by line: it is the ordinal of the
+    input split, in file order, times 2^33 plus the line's place in its task.
     """
     prepare_session(spark)
-    lines = spark.read.text(path).filter(F.trim("value") != "")
-    return lines.select(F.monotonically_increasing_id().alias("rec_pos"), F.col("value").alias("body"))
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("begin"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("place"))
+    numbered = lines.join(_ordinals(lines, ["file", "begin"]), ["file", "begin"])
+    return numbered.filter(F.trim("value") != "").select(
+        (F.col("ordinal") * F.lit(1 << 33) + F.col("place")).alias("rec_pos"), F.col("value").alias("body"))
 
 
 def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         app_name="reelsmith-tests",
         master="local[4]",
         shuffle_partitions=8,
-        extra={"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))},
+        extra={"spark.driver.memory": "6g", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))},
     )
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

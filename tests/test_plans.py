@@ -73,7 +73,7 @@ def test_hot_null_id_group_is_split_and_exact(spark):
         rows = []
         for i in range(3000):
             link = "none" if i % 3 == 0 else f"https://db/title/tt{i % 700:07d}/"
-            rows.append((i, json.dumps({"Director": "d", "imdb_link": link})))
+            rows.append((i, json.dumps({"Director": f"d{i}", "imdb_link": link})))
         df = spark.createDataFrame(rows, "rec_pos bigint, body string").repartition(8)
         copies = wiki.duplicate_records(wiki.add_ids(wiki.select_films(wiki.parse(df))))
         got = sorted((r.rec_pos, r.kept_rec_pos) for r in copies.collect())

@@ -13,7 +13,7 @@ def _films(spark, n=400):
         budget = float(1_000_000 + (i * 7919) % 50_000_000)
         counts = [0] * len(rules.RATING_VALUES)
         counts[-1] = 50 if strong else 1
-        rows.append((f"tt{i:07d}", i, f"Film {i}", budget, 100.0, 7.5 if strong else 4.0, *counts))
+        rows.append((f"tt{i:07d}", i, f"Film {i}", budget, 150.0 if strong else 90.0, 6.0, *counts))
     columns = ["imdb_id", "kaggle_id", "title", "budget", "runtime", "vote_average"]
     names = columns + ["rating_" + repr(v).replace(".", "_") for v in rules.RATING_VALUES]
     df = spark.createDataFrame(rows, names)

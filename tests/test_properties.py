@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import plain_model as pm
 from reelsmith.functions import dates, durations, money
 from reelsmith.operators import aggregate, relational
+from reelsmith.plans import ratings
 
 MONEY_TOKENS = ["$", "US$", " ", " ", "1", "12", "3", "200", ".5", ",000", ".250", ",5", " million", " millon",
                 " Billion", " MILLION", "–", "-", "—", "(", ")", "[3]", " est.", "£", "re-release", "x"]
@@ -68,13 +69,13 @@ def test_first_per_key_ignores_partitioning(spark, keys, partitions):
                           st.sampled_from([10, None])), min_size=1, max_size=80))
 def test_pivot_cells_sum_to_counted_ratings(spark, rows):
     df = spark.createDataFrame(rows, "movieId bigint, rating double, userId bigint")
-    pivot = aggregate.pivot_counts(df, "movieId", "rating", "userId", [0.5, 1.0, 4.5], "r_")
+    pivot = ratings.pivot(df)
     got = {r.movieId: r for r in pivot.collect()}
     present = Counter((m, v) for m, v, _ in rows if v is not None)
     counted = Counter((m, v) for m, v, u in rows if v is not None and u is not None)
     assert set(got) == {m for m, _ in present}
     for m, row in got.items():
-        for v, name in [(0.5, "r_0_5"), (1.0, "r_1_0"), (4.5, "r_4_5")]:
+        for v, name in [(0.5, "rating_0_5"), (1.0, "rating_1_0"), (4.5, "rating_4_5")]:
             assert row[name] == (counted[(m, v)] if (m, v) in present else None)
 
 
@@ -135,12 +136,11 @@ def _plain_quantile(values, q):
 
 @settings(max_examples=12, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.sampled_from([0.0, 1.0, 1.0, 2.5, 7.0]), st.floats(-1e6, 1e6)), max_size=80),
-       st.sampled_from([1, 10, 10_000]))
-def test_exact_quantiles_match_sorting(spark, values, accuracy):
-    # accuracy 1 widens every bracket to the whole column; 10 gives loose brackets; 10 000 tight ones.
+       st.sampled_from([2, 10, 1024]))
+def test_exact_quantiles_match_sorting(spark, values, bins):
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(3)
     probabilities = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    n, got = aggregate.exact_quantiles(df, ["x"], probabilities, accuracy)["x"]
+    n, got = aggregate.exact_quantiles(df, ["x"], probabilities, bins)["x"]
     present = [v for v in values if v is not None]
     assert n == len(present)
     for q, value in zip(probabilities, got):
@@ -150,12 +150,14 @@ def test_exact_quantiles_match_sorting(spark, values, accuracy):
             assert _close(value, _plain_quantile(present, q)), (q, value)
 
 
-def test_quantile_bracket_that_misses_its_rank_is_reported(spark):
-    df = spark.createDataFrame([(float(v),) for v in range(1, 11)], "x double")
-    found = aggregate._values_at_ranks(df, {"x": [(5.0, 6.0)]}, {"x": 10}, [0.0])
-    assert found == {}
-    found = aggregate._values_at_ranks(df, {"x": [(None, None)]}, {"x": 10}, [0.0])
-    assert found == {"x": (10, [1.0])}
+def test_driver_gets_one_row_per_wanted_rank(spark, monkeypatch):
+    sizes = []
+    narrowed = aggregate._narrowed
+    monkeypatch.setattr(aggregate, "_narrowed", lambda *a: sizes.append(len(rows := narrowed(*a))) or rows)
+    df = spark.range(200_000).select((F.col("id") * 1.1).alias("x"), F.exp(F.col("id") / 1000).alias("y"))
+    n, got = aggregate.exact_quantiles(df, ["x", "y"], [0.25, 0.5])["x"]
+    assert n == 200_000 and _close(got[1], 99_999.5 * 1.1)
+    assert sizes and max(sizes) <= 2 * 2 * 2
 
 
 def test_describe_handles_empty_and_tied_columns(spark):
