@@ -23,7 +23,10 @@ from reelsmith.llm.rolling import buffers
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # Encoded fragments a task remembers before it starts afresh.
-REMEMBERED_FRAGMENTS = 300_000
+REMEMBERED_FRAGMENTS = 200_000
+
+# Fragments encoded at a time; the library's results are much larger than the ids in them.
+BATCH_FRAGMENTS = 5_000
 
 
 def default_vocabulary() -> str:
@@ -71,8 +74,10 @@ class Coder:
             self.known = {}
         known = self.known
         new = list({f for own in fragments for f in own if f not in known})
-        for fragment, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            known[fragment] = np.array(found.ids, dtype="<u4").tobytes()
+        for begin in range(0, len(new), BATCH_FRAGMENTS):
+            some = new[begin:begin + BATCH_FRAGMENTS]
+            for fragment, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False), strict=True):
+                known[fragment] = np.array(found.ids, dtype="<u4").tobytes()
         return [b"".join([known[f] for f in own]) for own in fragments]
 
     def decode(self, ids: bytes) -> str:
@@ -103,7 +108,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str | None = None) -> DataFra
 
     def work(batch):
         coder = _coder(vocabulary.value)
-        for begin, texts in buffers(text_bytes(batch.column("text")), 2_000_000):
+        for begin, texts in buffers(text_bytes(batch.column("text"))):
             ids = coder.encode([t.decode("utf-8") for t in texts])
             yield {"doc_id": batch.column("doc_id").slice(begin, len(texts)), "token_ids": pa.array(ids, pa.binary()),
                    "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64())}
@@ -118,8 +123,9 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFr
 
     def work(batch):
         coder = _coder(vocabulary.value)
-        texts = [coder.decode(ids or b"") for ids in batch.column("token_ids").to_pylist()]
-        yield {name: batch.column(name) for name in ("doc_id", "token_ids", "n_tokens")} | {"text": pa.array(texts, pa.string())}
+        for begin, some in buffers(text_bytes(batch.column("token_ids"))):
+            yield {name: batch.column(name).slice(begin, len(some)) for name in ("doc_id", "token_ids", "n_tokens")} | {
+                "text": pa.array([coder.decode(ids) for ids in some], pa.string())}
 
     return map_batches(encoded.select("doc_id", "token_ids", "n_tokens"),
                        "doc_id long, token_ids binary, n_tokens long, text string", work)
