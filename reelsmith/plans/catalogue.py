@@ -70,6 +70,16 @@ def validate(catalogue: DataFrame) -> None:
         raise CatalogueTypingError(f"catalogue values cannot be typed (line_no, column, value): {sample}")
 
 
+def film_ids(catalogue: DataFrame) -> DataFrame:
+    """``id`` (whole number) and ``imdb_id`` of every kept line, whatever its other fields hold.
+
+    An id that is not a whole number (12.0 is one) gives null.
+    """
+    exact = F.when(numbers.is_decimal(F.col("id")), F.col("id").try_cast("decimal(38,10)"))
+    whole = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    return kept_lines(catalogue).select(whole.alias("id"), "imdb_id")
+
+
 def typed(kept: DataFrame) -> DataFrame:
     """Typed columns of kept lines (strict casts; run ``validate`` first)."""
     return kept.select(

@@ -267,7 +267,7 @@ def catalogue_lines_with_imdb_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalogue_duplicate_imdb_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids on two or more kept lines."""
-    return cat.duplicate_imdb_ids(cat.clean(_catalogue(spark, folder)))
+    return cat.duplicate_imdb_ids(cat.film_ids(_catalogue(spark, folder)))
 
 
 def catalogue_null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,13 +478,13 @@ def rating_pivot(spark: SparkSession, folder: str) -> DataFrame:
 def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue films without any rating."""
     tables = _tables(spark, folder)
-    return rat.unrated_films(cat.clean(tables.film_metadata()), tables.film_ratings())
+    return rat.unrated_films(cat.film_ids(tables.film_metadata()), tables.film_ratings())
 
 
 def ratings_without_film(spark: SparkSession, folder: str) -> DataFrame:
     """Rated film ids matching no kept catalogue film."""
     tables = _tables(spark, folder)
-    return rat.ratings_without_film(tables.film_ratings(), cat.clean(tables.film_metadata()))
+    return rat.ratings_without_film(tables.film_ratings(), cat.film_ids(tables.film_metadata()))
 
 
 def ratings_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,7 @@ from reelsmith.plans.oracles import ORACLE_SQL
 
 TABLES = ("wiki_records", "film_metadata", "film_ratings", "language_names")
 NEEDS_CLEAN_CATALOGUE = {
-    "catalogue_clean", "catalogue_duplicate_imdb_ids", "catalogue_describe_numbers", "unrated_movies",
-    "ratings_without_film", "title_mismatches", "blank_titles",
+    "catalogue_clean", "catalogue_describe_numbers", "title_mismatches", "blank_titles",
 }
 
 
