@@ -40,23 +40,28 @@ def rejected_lines(catalogue: DataFrame) -> DataFrame:
     return catalogue.filter(~F.col("adult").eqNullSafe(KEPT_FLAG)).select("line_no", "adult", "id", "imdb_id")
 
 
-def strict_checks() -> list[tuple[str, Column]]:
-    """(column, passes) for every strictly typed column."""
+def is_whole(text: Column) -> Column:
+    """Decimal text without a fraction, such as 12 or 12.0."""
+    return numbers.is_decimal(text) & ~text.rlike(r"\.[0-9]*[1-9]")
+
+
+def strict_checks(whole_ids: bool = False) -> list[tuple[str, Column]]:
+    """(column, passes) for every strictly typed column; ``whole_ids`` also refuses ids with a fraction."""
     def optional(name: str, test: Column) -> Column:
         return F.col(name).isNull() | test
 
     return [
         ("budget", numbers.is_signed_digits(F.col("budget"))),
-        ("id", optional("id", numbers.is_decimal(F.col("id")))),
+        ("id", optional("id", (is_whole if whole_ids else numbers.is_decimal)(F.col("id")))),
         ("popularity", optional("popularity", numbers.is_scientific(F.col("popularity")))),
         ("release_date", optional("release_date", numbers.is_iso_date(F.col("release_date")))),
     ]
 
 
-def cast_violations(catalogue: DataFrame) -> DataFrame:
+def cast_violations(catalogue: DataFrame, whole_ids: bool = False) -> DataFrame:
     """One row per kept line and column whose value the strict typing cannot convert."""
     checks = F.array(
-        *[F.struct(F.lit(name).alias("column"), F.col(name).alias("value"), ok.alias("ok")) for name, ok in strict_checks()]
+        *[F.struct(F.lit(name).alias("column"), F.col(name).alias("value"), ok.alias("ok")) for name, ok in strict_checks(whole_ids)]
     )
     cells = kept_lines(catalogue).select("line_no", F.inline(checks))
     return cells.filter(~F.col("ok")).select("line_no", "column", "value")
@@ -64,7 +69,7 @@ def cast_violations(catalogue: DataFrame) -> DataFrame:
 
 def validate(catalogue: DataFrame) -> None:
     """Fail with the first violations listed when any kept value cannot be typed."""
-    violations = cast_violations(catalogue)
+    violations = cast_violations(catalogue, whole_ids=True)
     if not violations.isEmpty():
         sample = [tuple(row) for row in violations.limit(10).collect()]
         raise CatalogueTypingError(f"catalogue values cannot be typed (line_no, column, value): {sample}")
@@ -75,8 +80,7 @@ def film_ids(catalogue: DataFrame) -> DataFrame:
 
     An id that is not a whole number (12.0 is one) gives null.
     """
-    exact = F.when(numbers.is_decimal(F.col("id")), F.col("id").try_cast("decimal(38,10)"))
-    whole = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    whole = F.when(is_whole(F.col("id")), F.col("id").try_cast("decimal(38,10)").try_cast("bigint"))
     return kept_lines(catalogue).select(whole.alias("id"), "imdb_id")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import column_values
 from reelsmith.functions import numbers
-from reelsmith.plans import movies, popularity, queries, ratings, wiki
+from reelsmith.plans import catalogue, movies, popularity, queries, ratings, wiki
 from reelsmith.sources import files, sinks
 from reelsmith.sources.tables import CATALOGUE_SCHEMA, RATINGS_SCHEMA, WIKI_RECORDS_SCHEMA
 
@@ -34,6 +34,18 @@ def test_a_trailing_line_end_is_not_part_of_a_number(spark):
     assert column_values(spark, values, numbers.is_signed_digits) == [True, False, False]
 
 
+def test_ids_with_a_fraction_cannot_be_typed(spark):
+    row = dict.fromkeys(CATALOGUE_SCHEMA.fieldNames()) | {"line_no": 1, "adult": "False", "budget": "1"}
+    for text, whole in (("12.0", 12), ("12.5", None)):
+        lines = spark.createDataFrame([row | {"id": text}], CATALOGUE_SCHEMA)
+        assert [r.id for r in catalogue.film_ids(lines).collect()] == [whole]
+        if whole is None:
+            with pytest.raises(catalogue.CatalogueTypingError):
+                catalogue.clean(lines)
+        else:
+            assert catalogue.clean(lines).first().id == whole
+
+
 def test_film_without_any_rating_value(spark):
     rows = spark.createDataFrame([(1, 7, None, 5), (2, 8, 4.0, 6)], RATINGS_SCHEMA)
     assert {r.movieId: r.high_share for r in ratings.film_popularity(rows).collect()} == {7: None, 8: 1.0}
