@@ -143,7 +143,8 @@ def _squeezed(title: F.Column) -> F.Column:
     return F.trim(F.regexp_replace(title, patterns.flags(r"\s+"), " "))
 
 
-def _without_article(title: F.Column) -> F.Column:
+def comparable_title(title: F.Column) -> F.Column:
+    """Lower case, single blanks, no outer blanks and no leading "the"."""
     return F.regexp_replace(F.lower(_squeezed(title)), r"^the ", "")
 
 
@@ -160,6 +161,6 @@ def title_difference(wiki_title: F.Column, catalogue_title: F.Column) -> F.Colum
         .when(catalogue_title == "", F.lit("empty"))
         .when(F.lower(wiki_title) == F.lower(catalogue_title), F.lit("case"))
         .when(F.lower(_squeezed(wiki_title)) == F.lower(_squeezed(catalogue_title)), F.lit("blanks"))
-        .when(_without_article(wiki_title) == _without_article(catalogue_title), F.lit("article"))
+        .when(comparable_title(wiki_title) == comparable_title(catalogue_title), F.lit("article"))
         .otherwise(F.lit("other"))
     )

@@ -16,7 +16,7 @@ from reelsmith.operators import aggregate, profile, sampling
 from reelsmith.operators import records as rec
 from reelsmith import streaming
 from reelsmith.plans import catalogue as cat
-from reelsmith.plans import etl, popularity
+from reelsmith.plans import catalogue_lists, etl, matching, people, popularity, recommendations
 from reelsmith.plans import film_rules as rules
 from reelsmith.plans import movies as mov
 from reelsmith.plans import ratings as rat
@@ -302,6 +302,18 @@ def catalogue_describe_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return aggregate.describe_numeric(clean, ["budget", "revenue", "runtime", "popularity", "vote_average", "vote_count"])
 
 
+def catalogue_listed_entries(spark: SparkSession, folder: str, unread_target: str | None = None) -> DataFrame:
+    """Genres, companies, countries, languages and collections of kept lines, one row per list entry.
+
+    Texts that cannot be read are appended, with their line and field, to ``unread_target``
+    (a fresh working table unless given).
+    """
+    cells = cut_lineage(catalogue_lists.listed_entries(cat.kept_lines(_catalogue(spark, folder))))
+    unread = cells.filter("position IS NULL").select("line_no", "field", F.col("unread").alias("text"))
+    sinks.append_table(unread, unread_target or scratch_location(spark, "unread-lists"))
+    return cells.filter("position IS NOT NULL").drop("unread")
+
+
 # ---------------------------------------------------------------- pattern coverage
 
 
@@ -453,6 +465,17 @@ def movies_with_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return mov.with_rating_counts(movies, tables.film_ratings())
 
 
+def unlinked_film_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Encyclopedia films without an id paired with the one catalogue film of their title and year."""
+    tables = _tables(spark, folder)
+    return matching.unlinked_film_matches(tables.wiki_records(), tables.film_metadata())
+
+
+def people_track_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per role and credited person: films, and the number, mean and high share of their ratings."""
+    return people.track_records(cut_lineage(build_movies(spark, folder)), _ratings(spark, folder))
+
+
 # ---------------------------------------------------------------- ratings
 
 
@@ -526,6 +549,14 @@ def film_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return rat.film_popularity(_ratings(spark, folder))
 
 
+def viewer_recommendations(spark: SparkSession, folder: str, moment: int = 1640995200) -> DataFrame:
+    """Ten unrated films for every viewer, from what was known at ``moment`` (epoch seconds)."""
+    ratings = _tables(spark, folder).viewer_ratings()
+    recommended = cut_lineage(recommendations.recommend(ratings, moment))
+    recommendations.report(recommended, ratings, moment)
+    return recommended
+
+
 def rating_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of each rating value."""
     return rat.value_counts(_ratings(spark, folder))
@@ -594,6 +625,14 @@ def rating_counts_stream(spark: SparkSession, folder: str, target: str | None =
     return streaming.read_rating_counts(spark, target)
 
 
+def monthly_film_chart_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the ratings into a monthly chart of the ten films with the most raters."""
+    target = target or scratch_location(spark, "monthly-raters")
+    stream = streaming.read_ratings_stream(spark, _ratings_source(folder))
+    streaming.start_monthly_raters(stream, target, target + "-checkpoint").awaitTermination()
+    return streaming.read_monthly_chart(spark, target)
+
+
 def low_budget_hit_model(spark: SparkSession, folder: str) -> DataFrame:
     """Low-budget films scored by a model of which films become popular, with its held-out score."""
     tables = _tables(spark, folder)

@@ -54,25 +54,35 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.col("ordinal") * F.lit(1 << 33) + F.col("place")).alias("rec_pos"), F.col("value").alias("body"))
 
 
-def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
+# Fields that mean a missing value, compared as a whole.
+NULL_MARKS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+    "NaN", "n/a", "nan", "null",
+)
+
+
+def read_catalogue_csv(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Read the catalogue CSV with every field as text, as in ``film_metadata``.
 
     Quoted fields may span lines and escape quotes by doubling them, so each
-    file is parsed whole by one task. Empty fields read as null; no other token
-    is treated as null. ``line_no`` is a unique id increasing with line order
+    file is parsed whole by one task. ``NULL_MARKS`` read as null, quoted or not. A line
+    whose number of fields differs from the header's fails the read. ``line_no`` is the
+    file's first column when ``numbered``, else a unique id increasing with line order
     within each file.
     """
     prepare_session(spark)
-    text_schema = CATALOGUE_SCHEMA[1:]
+    text_schema = CATALOGUE_SCHEMA if numbered else CATALOGUE_SCHEMA[1:]
     raw = (
         spark.read.schema(text_schema)
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
+        .option("columnPruning", False)  # all fields are read, so that every line is checked
         .csv(path)
     )
-    return raw.select(F.monotonically_increasing_id().alias("line_no"), *CATALOGUE_TEXT_COLUMNS)
+    line_no = F.col("line_no") if numbered else F.monotonically_increasing_id().alias("line_no")
+    return raw.select(line_no, *[F.when(~F.col(name).isin(*NULL_MARKS), F.col(name)).alias(name) for name in CATALOGUE_TEXT_COLUMNS])
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:

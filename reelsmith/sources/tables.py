@@ -1,8 +1,9 @@
-"""The four film tables, read with fixed schemas from a folder of Parquet files.
+"""The five film tables, read with fixed schemas from a folder of Parquet files.
 
 ``wiki_records``   -- one raw encyclopedia record (JSON object text) per row
 ``film_metadata``  -- one catalogue line per row, every field still text
 ``film_ratings``   -- one rating event per row, the largest table
+``viewer_ratings`` -- ratings by a streaming service's own viewers
 ``language_names`` -- a small language lookup
 """
 
@@ -47,6 +48,7 @@ SCHEMAS = {
     "wiki_records": WIKI_RECORDS_SCHEMA,
     "film_metadata": CATALOGUE_SCHEMA,
     "film_ratings": RATINGS_SCHEMA,
+    "viewer_ratings": RATINGS_SCHEMA,
     "language_names": LANGUAGE_NAMES_SCHEMA,
 }
 
@@ -77,5 +79,8 @@ class FilmTables:
     def film_ratings(self) -> DataFrame:
         return read_table(self.spark, self.folder, "film_ratings")
 
+    def viewer_ratings(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "viewer_ratings")
+
     def language_names(self) -> DataFrame:
         return read_table(self.spark, self.folder, "language_names")

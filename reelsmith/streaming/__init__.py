@@ -1,5 +1,6 @@
 """Structured Streaming jobs for ratings that arrive continuously."""
 
+from reelsmith.streaming.charts import read_monthly_chart, start_monthly_raters
 from reelsmith.streaming.ratings import (
     read_rating_counts,
     read_ratings_stream,
@@ -7,4 +8,6 @@ from reelsmith.streaming.ratings import (
     start_ratings_load,
 )
 
-__all__ = ["read_rating_counts", "read_ratings_stream", "start_rating_counts", "start_ratings_load"]
+__all__ = [
+    "read_monthly_chart", "read_rating_counts", "read_ratings_stream", "start_monthly_raters", "start_rating_counts", "start_ratings_load",
+]
