@@ -37,7 +37,7 @@ def later_repeats(pieces: list[bytes], doc_ids: np.ndarray, starts: np.ndarray,
     ends = np.cumsum(lengths + 1) - 1
     first = ends - lengths
     text[ends], text[-1] = _GAP, _END
-    order = suffix_array(text, _LETTERS, compared=width // 2 + 1)
+    order = suffix_array(text, _LETTERS)
     piece = np.repeat(np.arange(len(pieces)), lengths + 1)
     piece = np.append(piece, len(pieces) - 1)
     breaks = np.zeros(len(text), dtype=bool)

@@ -77,13 +77,14 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray, size: i
     return np.concatenate([part for low, high in zip(larger, placed, strict=True) for part in (low, high[::-1])])
 
 
-def _sort_names(names: np.ndarray, length: int) -> np.ndarray:
-    """Order of the suffixes of a string of names, by the first ``length`` names at least.
+def _sort_names(names: np.ndarray) -> np.ndarray:
+    """Order of the suffixes of a string of names, whose last name occurs nowhere else.
 
-    Ranks of neighbouring runs are joined in pairs, so each round sorts runs twice as long.
+    Ranks of neighbouring runs are joined in pairs, so each round sorts runs twice as long,
+    until all ranks differ.
     """
     rank, run = names.astype(np.int64), 1
-    while run < length and rank.max(initial=0) + 1 < len(rank):
+    while rank.max(initial=0) + 1 < len(rank):
         following = np.zeros_like(rank)
         following[:-run] = rank[run:] + 1
         joined = rank * (len(rank) + 1) + following
@@ -92,8 +93,8 @@ def _sort_names(names: np.ndarray, length: int) -> np.ndarray:
     return np.argsort(rank, kind="stable")
 
 
-def suffix_array(text: np.ndarray, size: int, compared: int) -> np.ndarray:
-    """Suffixes in order of at least their first ``compared`` letters.
+def suffix_array(text: np.ndarray, size: int) -> np.ndarray:
+    """All suffixes in order.
 
     ``text`` holds letters below ``size`` as unsigned 16-bit numbers and ends with a 0 that
     occurs nowhere else.
@@ -113,12 +114,12 @@ def suffix_array(text: np.ndarray, size: int, compared: int) -> np.ndarray:
     content = span_hashes(text.astype(np.uint64) + np.uint64(1), in_order, ends[in_order])
     names = np.zeros(len(text), dtype=np.int64)
     names[in_order] = np.concatenate([[0], np.cumsum(content[1:] != content[:-1])])
-    order = _sort_names(names[leftmost], compared)
+    order = _sort_names(names[leftmost])
     return _induce(text, smaller, leftmost[order], size)
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, breaks: np.ndarray, most: int) -> np.ndarray:
-    """For each suffix, the letters it shares with the one before it in ``order``.
+    """For each suffix, the letters it shares with the one before it in ``order``, all suffixes sorted.
 
     Lengths are computed in text order: a suffix whose left neighbour continues the
     same match shares one letter less than that neighbour. Only the others are

@@ -68,6 +68,21 @@ def test_repeated_bytes(spark, alphabet):
     assert got == {i: (bytes(kept), n, runs) for i, (kept, n, runs) in brute(docs, 40, True).items()}
 
 
+def test_long_repeats_of_two_byte_letters(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("абвгдежзиклмнопрстуф") for _ in range(n))
+    passages = [text(90) for _ in range(12)]
+    docs = []
+    for i in range(240):  # passages break off at different places on both sides
+        passage = rng.choice(passages)
+        a, b = rng.randint(0, 20), rng.randint(60, 90)
+        docs.append((i, text(rng.randint(0, 30)) + passage[a:b] + text(rng.randint(0, 30))))
+    out = remove_repeated_bytes(spark.createDataFrame(docs, "doc_id long, text string"))
+    got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in out.collect()}
+    want = brute([(i, t.encode()) for i, t in docs], 100, True)
+    assert got == {i: (bytes(kept), n, runs) for i, (kept, n, runs) in want.items()}
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_words(empty).count() == 0
@@ -83,7 +98,7 @@ def test_suffix_array_and_common_prefixes(letters):
     rng = np.random.default_rng(letters)
     for n in (1, 2, 5, 300):
         text = np.append(rng.integers(1, letters + 1, n), 0).astype(np.uint16)
-        order = suffix_array(text, letters + 1, compared=n)
+        order = suffix_array(text, letters + 1)
         plain = sorted(range(n + 1), key=lambda i: text[i:].tolist())
         assert order.tolist() == plain
         shared = common_prefixes(text, order, np.zeros(n + 1, dtype=bool), n + 1)
