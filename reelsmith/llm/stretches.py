@@ -168,7 +168,8 @@ def repeated_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``. Columns: doc_id, start, n (windows),
     anchor, first_doc (smallest doc_id with this very stretch), again (the
-    same document holds it further up) and differs (other stretches share the anchor).
+    same document holds it further up), contexts (how many different stretches share the
+    anchor) and differs (there are others than this one).
     """
     bits = docs.sparkSession.sparkContext.broadcast(repeat_sketch(docs, windows))
 
@@ -194,10 +195,11 @@ def repeated_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
         "stretches").dropna()  # nothing is null; saying so lets later joins share one exchange
     distinct = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"))
     shared = distinct.groupBy("anchor").agg(
-        (F.min("content") != F.max("content")).alias("differs"))
+        F.count(F.lit(1)).alias("contexts")).filter("contexts > 1")
     # Anchors met once were only estimated to repeat, or repeat as a whole.
-    return found.join(distinct, ["anchor", "content"]).join(shared.filter("differs"), "anchor", "left").select(
-        "doc_id", "start", "n", "anchor", "first_doc", "again", F.coalesce("differs", F.lit(False)).alias("differs"))
+    return found.join(distinct, ["anchor", "content"]).join(shared, "anchor", "left").select(
+        "doc_id", "start", "n", "anchor", "first_doc", "again", F.coalesce("contexts", F.lit(1)).alias("contexts"),
+        F.col("contexts").isNotNull().alias("differs"))
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:

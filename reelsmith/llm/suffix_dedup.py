@@ -7,7 +7,9 @@ the texts as given, and matches never cross documents.
 Stretches of text that occur once are sorted out first and equal stretches are
 reduced to their first copy. The rest is dealt to shards by anchor, so that equal
 strings meet in one shard. Each shard builds a suffix array by induced sorting;
-neighbours that share ``width`` bytes or more are repeats.
+neighbours that share ``width`` bytes or more are repeats. An anchor with more
+different stretches than a shard can hold, such as a short line in very many texts, is
+dealt out by whole strings of ``width`` bytes instead, compared by hash.
 """
 
 from __future__ import annotations
@@ -20,16 +22,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsmith.llm.columns import map_batches, text_bytes
-from reelsmith.llm.stretches import Windows, merged_spans, repeated_stretches, span_lists, spans_by_document
+from reelsmith.llm.rolling import buffers, run_hashes
+from reelsmith.llm.stretches import Windows, merged_spans, repeated_stretches, span_lists, spans_by_document, tokens
 from reelsmith.llm.suffix_sorting import common_prefixes, suffix_array
 
 # Letters of a shard's text: 0 ends it, 1 ends a stretch, byte b is b + 2.
 _END, _GAP, _LETTERS = 0, 1, 258
 
-# A shard is sorted in parts of about this many bytes; an anchor is never split.
+# A shard is sorted in parts of about this many bytes. An anchor whose stretches may hold
+# more is crowded: its strings are dealt out one by one.
 SHARD_BYTES = 500_000
 
 
+def later_in_group(group: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """True where a place comes after the first of its group; rows are in order of group, document and place.
+
+    Exact copies of a row share id and place; neither of them is earlier.
+    """
+    first = np.searchsorted(group, group)
+    return (doc_ids != doc_ids[first]) | (places != places[first])
+
+
 def later_repeats(pieces: list[bytes], doc_ids: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows of ``width`` bytes that also start earlier: piece index and offset of each."""
     lengths = np.array([len(p) for p in pieces], dtype=np.int64)
@@ -51,31 +64,76 @@ def later_repeats(pieces: list[bytes], doc_ids: np.ndarray, starts: np.ndarray,
     by_place = np.lexsort((starts[owner] + offset, doc_ids[owner], run))
     owner, offset, run = owner[by_place], offset[by_place], run[by_place]
     place = starts[owner] + offset
-    repeat = np.zeros(len(run), dtype=bool)
-    repeat[1:] = run[1:] == run[:-1]
-    # Exact copies of a row share id and place; neither of them is earlier.
-    opens = np.flatnonzero(~repeat)
-    leader = np.repeat(opens, np.diff(np.append(opens, len(run))))
-    repeat &= (doc_ids[owner] != doc_ids[owner[leader]]) | (place != place[leader])
+    repeat = later_in_group(run, doc_ids[owner], place)
     return owner[repeat], offset[repeat]
 
 
-def _cut_out(texts_with_spans: DataFrame) -> DataFrame:
-    """The bytes of every span, with its anchor and place."""
+def _runs(owner: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of neighbouring offsets with one owner; both are in order."""
+    opens = np.ones(len(owner), dtype=bool)
+    opens[1:] = (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)
+    begin = np.flatnonzero(opens)
+    return begin, np.append(begin[1:], len(owner))[: len(begin)] - 1
+
+
+def _single_strings(anchors: np.ndarray, ids: np.ndarray, starts: np.ndarray, pieces: list[bytes], width: int) -> Iterator[dict]:
+    """Every string of ``width`` bytes in the pieces by its hash, for ``_sort_shards``.
+
+    Where a string occurs several times here, only the earliest has to be compared with
+    other tasks. The others are repeats; they are dealt out by document.
+    """
+    values, first = tokens(pieces, of_words=False)
+    n = np.diff(first) - width + 1
+    owner = np.repeat(np.arange(len(pieces)), n)
+    offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    string = run_hashes(values, width)[first[owner] + offset]
+    order = np.lexsort((starts[owner] + offset, ids[owner], string, anchors[owner]))
+    owner, offset, string = owner[order], offset[order], string[order]
+    group = np.cumsum(np.append(True, (string[1:] != string[:-1]) | (anchors[owner[1:]] != anchors[owner[:-1]])))
+    repeat = later_in_group(group, ids[owner], starts[owner] + offset)
+    again, at = owner[repeat], offset[repeat]
+    order = np.lexsort((at, again))
+    again, at = again[order], at[order]
+    begin, last = _runs(again, at)
+    again, from_, to = again[begin], at[begin], at[last]
+    yield _rows(ids[again], None, ids[again], starts[again] + from_, starts[again] + to + width, None)
+    owner, offset, string = owner[~repeat], offset[~repeat], string[~repeat]
+    place = starts[owner] + offset
+    yield _rows(anchors[owner], string.view(np.int64), ids[owner], place, place + width, None)
+
+
+def _rows(anchor, string, doc_id, start, end, piece) -> dict:
+    none = [None] * len(doc_id)
+    return {"anchor": pa.array(anchor, pa.int64()), "string": pa.array(none if string is None else string, pa.int64()),
+            "doc_id": pa.array(doc_id, pa.int64()), "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32()),
+            "piece": pa.array(none if piece is None else piece, pa.binary())}
+
+
+def _cut_out(texts_with_spans: DataFrame, width: int) -> DataFrame:
+    """The bytes of every span, with its anchor and place; crowded ones string by string."""
 
     def work(batch):
         ids, held = batch.column("doc_id").to_pylist(), batch.column("spans").to_pylist()
-        rows = [(s["anchor"], doc_id, s["start"], text[s["start"]:s["end"]])
+        rows = [(s["crowded"], s["anchor"], doc_id, s["start"], s["end"], text[s["start"]:s["end"]])
                 for doc_id, text, spans in zip(ids, text_bytes(batch.column("text")), held, strict=True) for s in spans or ()]
-        anchor, doc_id, start, piece = zip(*rows, strict=True) if rows else ([], [], [], [])
-        yield {"anchor": pa.array(anchor, pa.int64()), "doc_id": pa.array(doc_id, pa.int64()),
-               "start": pa.array(start, pa.int32()), "piece": pa.array(piece, pa.binary())}
+        alone = [row[1:] for row in rows if not row[0]]
+        if alone:
+            anchor, doc_id, start, end, piece = zip(*alone, strict=True)
+            yield _rows(anchor, None, doc_id, start, end, piece)
+        crowded = [row[1:] for row in rows if row[0]]
+        for begin, pieces in buffers(row[4] for row in crowded):
+            anchor, doc_id, start = np.array([row[:3] for row in crowded[begin:begin + len(pieces)]], dtype=np.int64).T
+            yield from _single_strings(anchor, doc_id, start, pieces, width)
 
-    return map_batches(texts_with_spans, "anchor long, doc_id long, start int, piece binary", work)
+    return map_batches(texts_with_spans, "anchor long, string long, doc_id long, start int, end int, piece binary", work)
 
 
 def _sort_shards(pieces: DataFrame, width: int) -> DataFrame:
-    """Spans of repeated strings, found shard by shard."""
+    """Spans of repeated strings, found shard by shard.
+
+    Rows with a piece are compared within their anchor. Rows with a ``string`` are
+    compared by it, and all but the earliest are repeats. The rest are known repeats.
+    """
 
     def spans(held: list[tuple]) -> pa.RecordBatch:
         _, ids, starts, texts = zip(*held, strict=True)
@@ -83,10 +141,7 @@ def _sort_shards(pieces: DataFrame, width: int) -> DataFrame:
         owner, offset = later_repeats(list(texts), ids, starts, width)
         order = np.lexsort((offset, owner))
         owner, offset = owner[order], offset[order]
-        opens = np.ones(len(owner), dtype=bool)
-        opens[1:] = (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)
-        begin = np.flatnonzero(opens)
-        last = np.append(begin[1:], len(owner))[: len(begin)] - 1
+        begin, last = _runs(owner, offset)
         return pa.RecordBatch.from_pydict({
             "doc_id": pa.array(ids[owner[begin]]),
             "start": pa.array(starts[owner[begin]] + offset[begin], pa.int32()),
@@ -94,8 +149,22 @@ def _sort_shards(pieces: DataFrame, width: int) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
+        earliest = np.zeros((4, 0), dtype=np.int64)  # of the string that the last batch ended in
         for batch in batches:
-            for row in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+            by_string, has_piece = batch.column("string").is_valid(), batch.column("piece").is_valid()
+            known = pa.compute.invert(pa.compute.or_(by_string, has_piece))
+            yield batch.filter(known).select(["doc_id", "start", "end"])
+            single = batch.filter(by_string)
+            if len(single):
+                columns = np.stack([single.column(c).to_numpy().astype(np.int64) for c in ("anchor", "string", "doc_id", "start")])
+                anchor, string, doc_id, start = columns = np.concatenate([earliest, columns], axis=1)
+                group = np.cumsum(np.append(True, (string[1:] != string[:-1]) | (anchor[1:] != anchor[:-1])))
+                repeat = later_in_group(group, doc_id, start)
+                earliest = columns[:, [np.searchsorted(group, group[-1])]]
+                yield pa.RecordBatch.from_pydict({"doc_id": pa.array(doc_id[repeat]), "start": pa.array(start[repeat], pa.int32()),
+                                                  "end": pa.array(start[repeat] + width, pa.int32())})
+            whole = batch.filter(has_piece).select(["anchor", "doc_id", "start", "piece"])
+            for row in zip(*(column.to_pylist() for column in whole.columns), strict=True):
                 if size > SHARD_BYTES and row[0] != held[-1][0]:
                     yield spans(held)
                     held, size = [], 0
@@ -104,7 +173,8 @@ def _sort_shards(pieces: DataFrame, width: int) -> DataFrame:
         if held:
             yield spans(held)
 
-    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(work, "doc_id long, start int, end int")
+    return pieces.repartition("anchor", "string").sortWithinPartitions("anchor", "string", "doc_id", "start").mapInArrow(
+        work, "doc_id long, start int, end int")
 
 
 def repeated_byte_spans(docs: DataFrame, width: int = 100, gram: int = 24) -> DataFrame:
@@ -113,10 +183,12 @@ def repeated_byte_spans(docs: DataFrame, width: int = 100, gram: int = 24) -> Da
     end = (F.col("start") + F.col("n") + (width - 1)).alias("end")
     found = repeated_stretches(docs, Windows(of_words=False, width=width, gram=gram))
     copies = found.filter("doc_id > first_doc OR again").select("doc_id", "start", end)
+    # A stretch has at most 2 * width - gram bytes.
+    crowded = (F.col("contexts") * (2 * width - gram) > SHARD_BYTES).alias("crowded")
     open_stretches = found.filter("doc_id <= first_doc AND NOT again AND differs").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", end, "anchor")).alias("spans"))
+        F.collect_list(F.struct("start", end, "anchor", crowded)).alias("spans"))
     # A left join, as in the last step, so that Spark deals out the texts once for both.
-    pieces = _cut_out(docs.join(open_stretches, "doc_id", "left").select("doc_id", "text", "spans"))
+    pieces = _cut_out(docs.join(open_stretches, "doc_id", "left").select("doc_id", "text", "spans"), width)
     return copies.unionByName(_sort_shards(pieces, width))
 
 

@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reelsmith.llm import suffix_dedup
 from reelsmith.llm.substring_dedup import remove_repeated_words
 from reelsmith.llm.suffix_dedup import remove_repeated_bytes
 from reelsmith.llm.suffix_sorting import common_prefixes, suffix_array
@@ -83,6 +85,35 @@ def test_long_repeats_of_two_byte_letters(spark):
     assert got == {i: (bytes(kept), n, runs) for i, (kept, n, runs) in want.items()}
 
 
+def test_common_short_line_is_spread_over_shards(spark, monkeypatch):
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    line, long_line, ends = text(70), text(130), [text(40) for _ in range(30)]
+    docs = [(i, text(50) + rng.choice(ends) + rng.choice([line, long_line]) + rng.choice(ends) + text(50)) for i in range(600)]
+    docs += docs[:5]
+    largest = []
+    sort_shards = suffix_dedup._sort_shards
+
+    def measured(pieces, width):
+        sizes = pieces.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("size"))
+        largest.append(sizes.agg(F.max("size")).first()[0])
+        return sort_shards(pieces, width)
+
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 20_000)
+    monkeypatch.setattr(suffix_dedup, "_sort_shards", measured)
+    out = remove_repeated_bytes(spark.createDataFrame(docs, "doc_id long, text string"))
+    got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in out.collect()}
+    want = brute([(i, t.encode()) for i, t in docs], 100, True)
+    assert got == {i: (bytes(kept), n, runs) for i, (kept, n, runs) in want.items()}
+    assert (largest[0] or 0) <= 20_000
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefgé "])
+def test_repeated_bytes_string_by_string(spark, monkeypatch, alphabet):
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 0)
+    test_repeated_bytes(spark, alphabet)
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_words(empty).count() == 0
