@@ -23,6 +23,8 @@ from reelsmith.llm.columns import map_batches
 
 # Elements whose content is never shown as text.
 HIDDEN = {"head", "script", "style", "template", "noscript", "title", "svg", "iframe"}
+# Elements that can stand in a page's head; any other one ends it, as text does.
+HEAD_TAGS = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # Elements inside a line of text; all others begin a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr", "br"}
@@ -60,8 +62,12 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self._close_head()
         if tag in ("html", "body"):
             return
+        if self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self._close_head()
         if tag in HIDDEN:
             self.hidden += 1
             self.open.append((tag, -1))
@@ -86,6 +92,13 @@ class Page(HTMLParser):
         self.link_chars.append(0)
         self.open.append((tag, len(self.tags) - 1))
 
+    def _close_head(self):
+        """The end tag of a head can be left out."""
+        for at in range(1, len(self.open)):
+            if self.open[at][0] == "head":
+                self._close_from(at)
+                return
+
     def _close_implied(self, tag):
         """A paragraph ends where another block starts, a list item at the next one."""
         for at in range(len(self.open) - 1, 0, -1):
@@ -112,6 +125,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self._close_head()
         if self.hidden:
             return
         block = self.open[-1][1]

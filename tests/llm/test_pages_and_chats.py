@@ -46,6 +46,13 @@ def test_text_runs_follow_page_order():
     assert texts == ["one", "two", "three x four", "five"]
 
 
+@pytest.mark.parametrize("start", ["<body>", "<body><div>", "<div>", "<p>", "<b>", ""])
+def test_head_without_end_tag(start):
+    head = "<html><head>\n<meta charset=utf-8><title>T</title>\n<noscript><img src=a>no</noscript><style>p{}</style>"
+    texts = [t for _, t in Page(f"{head}{start}one<p>two<script>var t</script></html>").texts()]
+    assert texts == ["one", "two"]
+
+
 def test_chats_survive_a_round_trip(spark):
     rng = random.Random(6)
     # Made-up turns that hold the template's own marks.
