@@ -29,7 +29,7 @@ from reelsmith.llm.rolling import Words, buffers, mix, run_hashes
 
 SHINGLE_WORDS = 5
 
-# 20 bands of 4 minima: a pair at 85 percent shares none with probability 4e-7.
+# 20 bands of 4 minima: a pair at 80 percent shares none with probability 3e-5.
 BANDS, BAND_MINIMA = 20, 4
 N_MINIMA = BANDS * BAND_MINIMA
 LOW_BITS = 4
@@ -184,7 +184,7 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     return members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(work, "node long, low long")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest id of its group) and kept.
 
     ``docs`` needs ``doc_id`` (a whole number, unique) and ``text``; other columns are
@@ -222,5 +222,5 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate groups of all documents in ``folder``."""
-    return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Near-duplicate groups of all documents in ``folder``, linked from 85 percent on."""
+    return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), percent=85)

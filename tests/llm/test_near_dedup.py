@@ -22,18 +22,18 @@ def reachable(nodes, links):
     return low
 
 
-def brute(docs):
+def brute(docs, percent):
     sets = {}
     for i, text in docs:
         words = (text or "").encode().lower().split()
         sets[i] = {tuple(words[k:k + 5]) for k in range(len(words) - 4)} if len(words) > 4 else ({tuple(words)} if words else set())
     ids = sorted(sets)
-    links = [(a, b) for a in ids for b in ids if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in ids for b in ids if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     return {i: (len(sets[i]), low) for i, low in reachable(ids, links).items()}
 
 
-@pytest.mark.parametrize("block", [2_000_000, 700])
-def test_groups_match_pairwise_comparison(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "percent"), [(2_000_000, 85), (700, 85), (700, 80)])
+def test_groups_match_pairwise_comparison(spark, monkeypatch, block, percent):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 5)))
@@ -46,8 +46,8 @@ def test_groups_match_pairwise_comparison(spark, monkeypatch, block):
             texts.append(" ".join(base))
     docs = [(i * 7 % 1000 - 20, t) for i, t in enumerate(texts)]
     rows = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, component int")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(rows).collect()}
-    assert got == brute(docs)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(rows, percent).collect()}
+    assert got == brute(docs, percent)
 
 
 def test_empty_table(spark):

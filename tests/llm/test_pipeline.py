@@ -15,3 +15,11 @@ def test_stages_keep_columns_and_every_result_follows(spark, data_root):
     ids = corpus_pipeline.run(spark, folder)
     assert ids.count() == before
     assert ids.filter("n_tokens * 4 <> octet_length(token_ids)").count() == 0
+
+
+def test_near_copies_from_80_percent_on_are_dropped(spark, data_root):
+    words = [f"w{i}" for i in range(54)]
+    changed = [*words[:27], "other", *words[28:]]  # 45 of 55 runs of five words are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, f"{data_root}/sf0.001")
+    assert [r.doc_id for r in kept.collect()] == [1]
