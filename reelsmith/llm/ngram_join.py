@@ -37,8 +37,8 @@ FRAGMENTS = 8
 # Cells whose counts travel together, and n-grams counted at a time.
 SLICE_CELLS, COUNTED_AT_ONCE = 4096, 1 << 20
 
-# A set's parity: for each of 512 hashed classes of n-grams, whether it holds an odd number.
-PARITY_WORDS = 8
+# A set's parity: for each of 2048 hashed classes of n-grams, whether it holds an odd number.
+PARITY_WORDS = 32
 
 # Documents of one n-gram that a task compares strays with.
 BLOCK_DOCUMENTS = 5000
@@ -109,7 +109,7 @@ def gram_order(docs: DataFrame, cells: int) -> GramOrder:
 
 def parity(grams: np.ndarray) -> np.ndarray:
     """Bits that tell whether the set holds an odd number of n-grams of each hashed class."""
-    odd = np.bincount((grams >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    odd = np.bincount((grams % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -147,23 +147,35 @@ def _segments(docs: DataFrame, order) -> DataFrame:
             yield {"doc_id": ids.take(pa.array(owner, pa.int64())), "fragment": pa.array(fragment, pa.int32()),
                    "grams": pa.array(held, pa.list_(pa.int64()))}
 
-    # Copies of a row, id included, count once.
-    return map_batches(docs, "doc_id long, fragment int, grams array<long>", work).distinct()
+    return map_batches(docs, "doc_id long, fragment int, grams array<long>", work)
 
 
-def links_among(pairs: DataFrame, docs: DataFrame, order, percent: int) -> DataFrame:
+def _differences(parity: Column, other: Column) -> Column:
+    """A lower bound for the number of n-grams that only one of two sets holds."""
+    return reduce(Column.__add__, [F.bit_count(parity[i].bitwiseXOR(other[i])) for i in range(PARITY_WORDS)])
+
+
+def links_among(pairs: DataFrame, docs: DataFrame, parities: DataFrame, order, percent: int) -> DataFrame:
     """The pairs that are linked, by overlaps counted in each fragment and summed.
 
     ``pairs`` has two ids, ``node`` and ``low``, and ``sizes``, the sum of both sets' sizes.
+    Pairs whose parities alone show too many differences are not counted.
     """
     pairs = stored(pairs.distinct(), "pairs")
-    ends = pairs.select(F.col("node").alias("doc_id")).union(pairs.select("low")).distinct()
+    frequent = [frequent_keys(pairs.groupBy(c).agg(F.count(F.lit(1)).alias("pairs")), [c], "pairs") for c in ("node", "low")]
+    likely = join_spread(
+        join_spread(pairs, parities.withColumnRenamed("doc_id", "node"), ["node"], frequent[0], "low"),
+        parities.select(F.col("doc_id").alias("low"), F.col("parity").alias("other")), ["low"], frequent[1], "node").filter(
+        (100 + percent) * _differences(F.col("parity"), F.col("other")) <= (100 - percent) * F.col("sizes"))
+    likely = stored(likely.select("node", "low", "sizes").distinct(), "likely-pairs")
+    ends = stored(likely.select(F.col("node").alias("doc_id")).union(likely.select("low")).distinct(), "paired")
     segments = stored(_segments(docs.join(ends, "doc_id", "left_semi"), order), "segments")
     one = segments.select(F.col("doc_id").alias("node"), "fragment", "grams")
     two = segments.select(F.col("doc_id").alias("low"), "fragment", F.col("grams").alias("others"))
-    frequent = [frequent_keys(pairs.groupBy(c).agg(F.count(F.lit(1)).alias("pairs")), [c], "pairs") for c in ("node", "low")]
-    met = join_spread(join_spread(pairs, one, ["node"], frequent[0], "low"), two, ["low", "fragment"], frequent[1], "node")
-    partial = met.select("node", "low", "sizes", F.size(F.array_intersect("grams", "others")).alias("shared"))
+    met = join_spread(join_spread(likely, one, ["node"], frequent[0], "low"), two, ["low", "fragment"], frequent[1], "node")
+    # Copies of a row, id included, give the same overlap again.
+    partial = met.select("node", "low", "sizes", "fragment", F.size(F.array_intersect("grams", "others")).alias("shared")).groupBy(
+        "node", "low", "sizes", "fragment").agg(F.max("shared").alias("shared"))
     return partial.groupBy("node", "low", "sizes").agg(F.sum("shared").alias("shared")).filter(
         100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("node", "low")
 
@@ -177,11 +189,6 @@ def _may_link(slack: Column, other_slack: Column, n: Column, other_n: Column, pe
     return (slack + other_slack <= 0) & (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n))
 
 
-def _differences(parity: Column, other: Column) -> Column:
-    """A lower bound for the number of n-grams that only one of two sets holds."""
-    return reduce(Column.__add__, [F.bit_count(parity[i].bitwiseXOR(other[i])) for i in range(PARITY_WORDS)])
-
-
 def ngram_groups(docs: DataFrame, percent: int = 80, cells: int = 1 << 20) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest id reachable by links.
 
@@ -201,9 +208,14 @@ def ngram_groups(docs: DataFrame, percent: int = 80, cells: int = 1 << 20) -> Da
 
     # Equal sets are one class, joined through its smallest document.
     key = ["high", "low", "n_shingles"]
-    classes = signed.filter("n_shingles > 0").groupBy(*key).agg(
-        F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("copies"))
-    leading = signed.join(classes.select(F.col("class_id").alias("doc_id"), *key), ["doc_id", *key], "left_semi")
+    filled = signed.filter("n_shingles > 0")
+    classes = filled.groupBy(*key).agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("copies"))
+    copied = frequent_keys(classes, key, "copies")
+    followers = stored(join_spread(filled.select("doc_id", *key), classes.filter("copies > 1"), key, copied, "doc_id").filter(
+        "doc_id > class_id").select("doc_id").distinct(), "followers")
+    leading = filled.dropna(subset=["doc_id"]).join(followers, "doc_id", "left_anti")
+
+    parities = leading.select("doc_id", "parity")
 
     # Documents by the n-grams they meet on.
     entries = leading.select("doc_id", "n_shingles", F.posexplode("first_grams").alias("ahead", "gram")).select(
@@ -220,33 +232,29 @@ def ngram_groups(docs: DataFrame, percent: int = 80, cells: int = 1 << 20) -> Da
         (F.col("doc_id") != F.col("low")) & _may_link(
             F.col("slack"), F.col("low_slack"), F.col("n_shingles"), F.col("low_n"), percent)).select(
         F.col("doc_id").alias("node"), "low", (F.col("n_shingles") + F.col("low_n")).alias("sizes"))
-    links = stored(links_among(stars, docs, order, percent), "links")
+    links = stored(links_among(stars, docs, parities, order, percent), "links")
     groups = connected_components(links)
 
     # Then pair those still apart from it with everyone of another group they meet.
-    grouped = listed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(
-        leading.select("doc_id", "parity").distinct(), "doc_id").select(
-        "gram", "doc_id", "n_shingles", "slack", "parity", F.coalesce("component", "doc_id").alias("component"),
-        F.ceil(F.col("size") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    grouped = stored(grouped, "grouped")
+    grouped = stored(listed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "gram", "doc_id", "n_shingles", "slack", F.coalesce("component", "doc_id").alias("component"),
+        F.ceil(F.col("size") / BLOCK_DOCUMENTS).cast("int").alias("blocks")), "grouped")
     central = centres.join(groups.withColumnRenamed("node", "low"), "low", "left").select(
         "gram", "low_slack", F.coalesce("component", "low").alias("central"))
     strays = join_spread(grouped, central, ["gram"], frequent, "doc_id").filter(
         (F.col("component") != F.col("central")) & (F.col("slack") + F.col("low_slack") <= 0))
     one = strays.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("one")
     two = grouped.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).alias("two")
-    sizes = F.col("one.n_shingles") + F.col("two.n_shingles")
     rest = one.join(two, ["gram", "block"]).filter(
         (F.col("one.component") != F.col("two.component"))
-        & _may_link(F.col("one.slack"), F.col("two.slack"), F.col("one.n_shingles"), F.col("two.n_shingles"), percent)
-        & ((100 + percent) * _differences(F.col("one.parity"), F.col("two.parity")) <= (100 - percent) * sizes)).select(
-        F.greatest("one.doc_id", "two.doc_id").alias("node"), F.least("one.doc_id", "two.doc_id").alias("low"), sizes.alias("sizes"))
-    groups = connected_components(links.unionByName(links_among(rest, docs, order, percent)))
+        & _may_link(F.col("one.slack"), F.col("two.slack"), F.col("one.n_shingles"), F.col("two.n_shingles"), percent)).select(
+        F.greatest("one.doc_id", "two.doc_id").alias("node"), F.least("one.doc_id", "two.doc_id").alias("low"),
+        (F.col("one.n_shingles") + F.col("two.n_shingles")).alias("sizes"))
+    groups = connected_components(links.unionByName(links_among(rest, docs, parities, order, percent)))
 
     named = classes.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         *key, F.coalesce("component", "class_id").alias("component_id"))
-    linked = join_spread(signed.select("doc_id", *key).filter("n_shingles > 0"), named, key,
-                         frequent_keys(classes, key, "copies"), "doc_id")
+    linked = join_spread(filled.select("doc_id", *key), named, key, copied, "doc_id")
     return linked.select("doc_id", "n_shingles", "component_id").unionByName(
         signed.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
