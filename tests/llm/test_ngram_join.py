@@ -79,5 +79,5 @@ def test_order_puts_rare_ngrams_first_and_parity_bounds_differences():
     assert (np.diff(fragments) >= 0).all() and set(fragments) == set(range(ngram_join.FRAGMENTS))
     for _ in range(20):
         a, b = (np.sort(rng.choice(grams, 300, replace=False)) for _ in range(2))
-        bound = np.bitwise_count(parity(a) ^ parity(b)).sum()
+        bound = np.bitwise_count((parity(a) ^ parity(b)).view(np.uint64)).sum()
         assert 0 < bound <= len(np.setxor1d(a, b))
