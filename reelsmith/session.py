@@ -18,7 +18,7 @@ import re
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RESULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -110,3 +110,14 @@ def scratch_location(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share, or name a target")
         base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/reelsmith-{label}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back.
+
+    Later passes read the files instead of computing the rows again, also after
+    an executor is lost.
+    """
+    path = scratch_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,59 +1,22 @@
 """Readers for the raw file formats the film data arrives in.
 
-* A JSON array of ragged objects, or JSON Lines with one object per line.
 * A headed CSV catalogue whose quoted fields may hold newlines and doubled quotes.
 * A headed numeric CSV ratings log.
 
+Ragged JSON records have a reader of their own in ``reelsmith.sources.json_records``.
 Each returns the same columns as the Parquet tables in ``reelsmith.sources.tables``,
 so the rest of the library does not care which format the data came in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsmith.session import prepare_session
 from reelsmith.sources.tables import CATALOGUE_SCHEMA, RATINGS_SCHEMA, CATALOGUE_TEXT_COLUMNS
 
 
-def read_json_array(spark: SparkSession, path: str) -> DataFrame:
-    """Read files each holding one JSON array of objects as ``(rec_pos, body)``.
-
-    Each file is read whole by one task, so very large inputs should be split
-    into many files or delivered as JSON Lines (``read_json_lines``). A file that is not
-    a JSON array of objects fails the read. ``rec_pos`` orders objects by file path,
-    then by position in the array: it is ``file ordinal * 2^32 + position``.
-    """
-    prepare_session(spark)
-    text = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("file"))
-    records = F.from_json("value", "array<map<string,variant>>", {"mode": "FAILFAST"})
-    items = text.join(_ordinals(text, ["file"]), "file").select("ordinal", F.posexplode(records).alias("pos", "item"))
-    return items.select(
-        (F.col("ordinal") * F.lit(1 << 32) + F.col("pos")).alias("rec_pos"), F.to_json("item").alias("body"))
-
-
-def _ordinals(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Number the distinct sources of ``rows`` in order: one row per file or split, never per record."""
-    return rows.select(*order).distinct().withColumn(
-        "ordinal", F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1)
-
-
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON Lines as ``(rec_pos, body)``; splittable, so large files read in parallel.
-
-    ``rec_pos`` orders records by file path, then by line: it is the ordinal of the
-    input split, in file order, times 2^33 plus the line's place in its task.
-    """
-    prepare_session(spark)
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("begin"),
-        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("place"))
-    numbered = lines.join(_ordinals(lines, ["file", "begin"]), ["file", "begin"])
-    return numbered.filter(F.trim("value") != "").select(
-        (F.col("ordinal") * F.lit(1 << 33) + F.col("place")).alias("rec_pos"), F.col("value").alias("body"))
-
-
 # Fields that mean a missing value, compared as a whole.
 NULL_MARKS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",

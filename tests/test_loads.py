@@ -11,6 +11,7 @@ from reelsmith.plans import etl
 from reelsmith.plans import film_rules as rules
 from reelsmith.plans import movies as mov
 from reelsmith.plans import queries as q
+from reelsmith.sources.json_records import read_json_records
 from reelsmith.sources import files, sinks
 from reelsmith.sources.tables import FilmTables
 
@@ -88,10 +89,10 @@ def test_json_array_and_lines_readers(spark, tmp_path):
     records = [{"title": "A", "Director": "X"}, {"title": "B", "x": [1, None]}]
     (tmp_path / "a.json").write_text(json.dumps(records))
     (tmp_path / "b.json").write_text(json.dumps([{"title": "C"}]))
-    array = files.read_json_array(spark, str(tmp_path / "*.json")).orderBy("rec_pos").collect()
+    array = read_json_records(spark, str(tmp_path / "*.json")).orderBy("rec_pos").collect()
     assert [json.loads(r.body)["title"] for r in array] == ["A", "B", "C"]
     (tmp_path / "lines.jsonl").write_text("\n".join(json.dumps(r) for r in records) + "\n")
-    lines = files.read_json_lines(spark, str(tmp_path / "lines.jsonl")).orderBy("rec_pos").collect()
+    lines = read_json_records(spark, str(tmp_path / "lines.jsonl")).orderBy("rec_pos").collect()
     assert [json.loads(r.body) for r in lines] == records
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import column_values
 from reelsmith.functions import numbers
 from reelsmith.plans import catalogue, movies, popularity, queries, ratings, wiki
+from reelsmith.sources.json_records import read_json_records
 from reelsmith.sources import files, sinks
 from reelsmith.sources.tables import CATALOGUE_SCHEMA, RATINGS_SCHEMA, WIKI_RECORDS_SCHEMA
 
@@ -71,12 +72,12 @@ def test_equal_numbers_make_identical_records(spark, records_folder):
 def test_json_arrays_fail_loudly_and_lines_keep_source_order(spark, tmp_path):
     (tmp_path / "bad.json").write_text('[{"a": 1}, {"a": ')
     with pytest.raises(Exception, match="(?i)malformed"):
-        files.read_json_array(spark, str(tmp_path / "bad.json")).collect()
+        read_json_records(spark, str(tmp_path / "bad.json")).collect()
     for name, size in (("a", 1), ("b", 60), ("c", 9)):
         (tmp_path / f"{name}.jsonl").write_text("\n\n".join(json.dumps({"at": f"{name}{i:03}", "pad": "x" * 50}) for i in range(size)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        rows = files.read_json_lines(spark, str(tmp_path / "*.jsonl")).orderBy("rec_pos").collect()
+        rows = read_json_records(spark, str(tmp_path / "*.jsonl")).orderBy("rec_pos").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     places = [json.loads(r.body)["at"] for r in rows]
@@ -87,7 +88,7 @@ def test_array_file_beyond_the_limit_of_one_parsed_value(spark, tmp_path):
     pad = "x" * 100_000
     with open(tmp_path / "large.json", "w") as file:
         file.write("[" + ",".join(json.dumps({"n": i, "pad": pad}) for i in range(1_400)) + "]")
-    assert files.read_json_array(spark, str(tmp_path / "large.json")).count() == 1_400
+    assert read_json_records(spark, str(tmp_path / "large.json")).count() == 1_400
 
 
 def test_sample_ignores_the_folder_and_streams_ignore_siblings(spark, tmp_path):
