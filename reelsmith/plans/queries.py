@@ -16,7 +16,7 @@ from reelsmith.operators import aggregate, profile, sampling
 from reelsmith.operators import records as rec
 from reelsmith import streaming
 from reelsmith.plans import catalogue as cat
-from reelsmith.plans import catalogue_lists, etl, matching, people, popularity, recommendations
+from reelsmith.plans import catalogue_lists, discovery, etl, identities, matching, people, popularity, recommendations
 from reelsmith.plans import film_rules as rules
 from reelsmith.plans import movies as mov
 from reelsmith.plans import ratings as rat
@@ -471,6 +471,22 @@ def unlinked_film_matches(spark: SparkSession, folder: str) -> DataFrame:
     return matching.unlinked_film_matches(tables.wiki_records(), tables.film_metadata())
 
 
+def film_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every film record and kept catalogue line with the smallest member of the same film."""
+    tables = _tables(spark, folder)
+    return identities.film_identities(tables.wiki_records(), tables.film_metadata())
+
+
+def alias_field_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of encyclopedia fields that may mean the same, with the texts they share."""
+    return discovery.alias_candidates(_tables(spark, folder).wiki_records())
+
+
+def uncovered_text_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Money, date and duration texts that no pattern reads, grouped by their shape."""
+    return discovery.text_templates(wiki_parse_failures(spark, folder))
+
+
 def people_track_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per role and credited person: films, and the number, mean and high share of their ratings."""
     return people.track_records(cut_lineage(build_movies(spark, folder)), _ratings(spark, folder))
