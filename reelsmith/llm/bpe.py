@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,25 +40,29 @@ def _letters_of_bytes() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+def token_contents(vocabulary: str) -> list[bytes]:
+    """The bytes that each token id stands for."""
+    parsed = json.loads(vocabulary)
+    byte_of = _letters_of_bytes()
+    contents = {i: bytes(byte_of[c] for c in token) for token, i in parsed["model"]["vocab"].items()}
+    contents |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
+    return [contents.get(i, b"") for i in range(max(contents) + 1)]
+
+
 class Coder:
     """A vocabulary with its certain cuts and its memory of encoded fragments."""
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        added = {t["id"]: t["content"].encode() for t in json.loads(vocabulary)["added_tokens"]}
-        byte_of = _letters_of_bytes()
-        self.token_bytes = [b""] * (max(self.tokenizer.get_vocab().values()) + 1)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.token_bytes[i] = added[i] if i in added else bytes(byte_of[c] for c in token)
         neighbours = np.zeros((256, 256), dtype=bool)
-        for token in self.token_bytes:
+        for token in token_contents(vocabulary):
             codes = np.frombuffer(token, dtype=np.uint8)
             neighbours[codes[:-1], codes[1:]] = True
-        self.neighbours = neighbours
         # The split into words, which comes before merging, always parts a visible character
         # from a blank after it, and looks no further back. So cuts are made at such places.
         visible = [chr(c) for c in [*range(0x21, 0x7F), *range(0xC0, 0x250)]
@@ -80,17 +83,6 @@ class Coder:
                 known[fragment] = np.array(found.ids, dtype="<u4").tobytes()
         return [b"".join([known[f] for f in own]) for own in fragments]
 
-    def decode(self, ids: bytes) -> str:
-        """The text of the ids, special tokens included."""
-        token_bytes = self.token_bytes
-        return b"".join([token_bytes[i] for i in np.frombuffer(ids, dtype="<u4").tolist()]).decode("utf-8", "replace")
-
-
-@lru_cache(maxsize=2)
-def _coder(vocabulary: str) -> Coder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-    return Coder(vocabulary)
-
 
 def _vocabulary(path: str | None) -> str:
     with open(path or default_vocabulary(), encoding="utf-8") as file:
@@ -106,29 +98,30 @@ def encode_texts(docs: DataFrame, vocabulary_path: str | None = None) -> DataFra
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(vocabulary_path))
 
-    def work(batch):
-        coder = _coder(vocabulary.value)
+    def work(batch, coder):
         for begin, texts in buffers(text_bytes(batch.column("text"))):
             ids = coder.encode([t.decode("utf-8") for t in texts])
             yield {"doc_id": batch.column("doc_id").slice(begin, len(texts)), "token_ids": pa.array(ids, pa.binary()),
                    "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64())}
 
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
-                       "doc_id long, token_ids binary, n_tokens long", work)
+                       "doc_id long, token_ids binary, n_tokens long", work, lambda: Coder(vocabulary.value))
 
 
 def decode_ids(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """Add ``text``, decoded from ``token_ids``, to the result of ``encode_texts``."""
     vocabulary = encoded.sparkSession.sparkContext.broadcast(_vocabulary(vocabulary_path))
 
-    def work(batch):
-        coder = _coder(vocabulary.value)
+    def decode(ids: bytes, contents: list[bytes]) -> str:
+        return b"".join([contents[i] for i in np.frombuffer(ids, dtype="<u4").tolist()]).decode("utf-8", "replace")
+
+    def work(batch, contents):
         for begin, some in buffers(text_bytes(batch.column("token_ids"))):
             yield {name: batch.column(name).slice(begin, len(some)) for name in ("doc_id", "token_ids", "n_tokens")} | {
-                "text": pa.array([coder.decode(ids) for ids in some], pa.string())}
+                "text": pa.array([decode(ids, contents) for ids in some], pa.string())}
 
     return map_batches(encoded.select("doc_id", "token_ids", "n_tokens"),
-                       "doc_id long, token_ids binary, n_tokens long, text string", work)
+                       "doc_id long, token_ids binary, n_tokens long, text string", work, lambda: token_contents(vocabulary.value))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,34 +5,32 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from reelsmith.session import scratch_location
 
+# Values of a column that are held as Python objects at a time.
+SLICE_ROWS = 256
 
-def text_bytes(column: pa.Array) -> list[bytes]:
-    """UTF-8 bytes of each text; a null text is empty."""
-    return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]
 
+def text_bytes(column: pa.Array) -> Iterator[bytes]:
+    """UTF-8 bytes of each text; a null text is empty. Only a slice of the column is converted at a time."""
+    for begin in range(0, len(column), SLICE_ROWS):
+        for value in column.slice(begin, SLICE_ROWS).cast(pa.large_binary()).to_pylist():
+            yield value or b""
 
-def map_batches(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch], Iterator[dict] | Iterable[dict]]) -> DataFrame:
-    """Run ``work`` on each batch; it yields columns by name, in the order of ``schema``."""
+
+def map_batches(df: DataFrame, schema: str, work: Callable[..., Iterator[dict] | Iterable[dict]],
+                made: Callable[[], object] | None = None) -> DataFrame:
+    """Run ``work`` on each batch; it yields columns by name, in the order of ``schema``.
+
+    What ``made`` returns is made once per task, handed to ``work`` with each batch and let go
+    with the task, so that a worker process holds nothing of it for the stages that follow.
+    """
 
     def run(batches):
+        extra = (made(),) if made else ()
         for batch in batches:
-            for columns in work(batch):
+            for columns in work(batch, *extra):
                 yield pa.RecordBatch.from_pydict(columns)
 
     return df.mapInArrow(run, schema)
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back.
-
-    Later passes read the files instead of computing the rows again, also after
-    an executor is lost.
-    """
-    spark: SparkSession = df.sparkSession
-    path = scratch_location(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

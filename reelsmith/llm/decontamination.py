@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsmith.llm.columns import map_batches, stored, text_bytes
+from reelsmith.llm.columns import map_batches, text_bytes
 from reelsmith.llm.rolling import LETTER_WORDS, Words, buffers
+from reelsmith.session import stored
 
 WINDOW_WORDS = 13
 
@@ -40,8 +41,7 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
     """Distinct items with at least one word: item (key), item_id (text) and their words' hashes."""
 
     def work(batch):
-        texts = text_bytes(batch.column("text"))
-        words = _words(texts)
+        words = _words(list(text_bytes(batch.column("text"))))
         own = [words.hashes[a:b].view(np.int64) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
         yield {"item": batch.column("item"), "item_id": batch.column("item_id"), "words": pa.array(own, pa.list_(pa.int64()))}
 

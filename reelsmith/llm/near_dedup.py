@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsmith.llm.columns import map_batches, stored, text_bytes
-from reelsmith.llm.components import connected_components
+from reelsmith.llm.columns import map_batches, text_bytes
+from reelsmith.operators.components import connected_components
 from reelsmith.llm.rolling import Words, buffers, mix, run_hashes
+from reelsmith.session import stored
 
 SHINGLE_WORDS = 5
 
@@ -36,7 +37,7 @@ LOW_BITS = 4
 PER_WORD = 64 // LOW_BITS
 
 # Shingles of one block of a cluster; two blocks are compared in a task at a time.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 500_000
 
 _KEYS = mix(np.arange(1, 2 * N_MINIMA + 1, dtype=np.uint64))
 _FLIPS, _FACTORS = _KEYS[:N_MINIMA], _KEYS[N_MINIMA:] | np.uint64(1)

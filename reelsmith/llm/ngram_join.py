@@ -26,11 +26,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsmith.llm.columns import map_batches, stored, text_bytes
-from reelsmith.llm.components import connected_components
+from reelsmith.llm.columns import map_batches, text_bytes
+from reelsmith.operators.components import connected_components
 from reelsmith.llm.hot_keys import frequent_keys, join_spread
 from reelsmith.llm.near_dedup import shingle_sets
 from reelsmith.llm.rolling import buffers
+from reelsmith.session import stored
 
 FRAGMENTS = 8
 

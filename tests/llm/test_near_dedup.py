@@ -5,8 +5,8 @@ import random
 import pytest
 
 from reelsmith.llm import near_dedup
-from reelsmith.llm.components import connected_components
 from reelsmith.llm.near_dedup import near_duplicate_groups
+from reelsmith.operators.components import connected_components
 
 
 def reachable(nodes, links):
