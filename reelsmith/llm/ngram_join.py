@@ -40,6 +40,8 @@ SLICE_CELLS, COUNTED_AT_ONCE = 4096, 1 << 20
 
 # A set's parity: for each of 2048 hashed classes of n-grams, whether it holds an odd number.
 PARITY_WORDS = 32
+# Its size while documents are paired.
+FOLDED_WORDS = 8
 
 # Documents of one n-gram that a task compares strays with.
 BLOCK_DOCUMENTS = 5000
@@ -151,9 +153,15 @@ def _segments(docs: DataFrame, order) -> DataFrame:
     return map_batches(docs, "doc_id long, fragment int, grams array<long>", work)
 
 
-def _differences(parity: Column, other: Column) -> Column:
+def _differences(parity: Column, other: Column, words: int = PARITY_WORDS) -> Column:
     """A lower bound for the number of n-grams that only one of two sets holds."""
-    return reduce(Column.__add__, [F.bit_count(parity[i].bitwiseXOR(other[i])) for i in range(PARITY_WORDS)])
+    return reduce(Column.__add__, [F.bit_count(parity[i].bitwiseXOR(other[i])) for i in range(words)])
+
+
+def _folded(parity: Column) -> Column:
+    """The parity of a set over fewer classes, each joined from several."""
+    return F.array(*[
+        reduce(Column.bitwiseXOR, [parity[i] for i in range(k, PARITY_WORDS, FOLDED_WORDS)]) for k in range(FOLDED_WORDS)])
 
 
 def links_among(pairs: DataFrame, docs: DataFrame, parities: DataFrame, order, percent: int) -> DataFrame:
@@ -244,13 +252,18 @@ def ngram_groups(docs: DataFrame, percent: int = 80, cells: int = 1 << 20) -> Da
         "gram", "low_slack", F.coalesce("component", "low").alias("central"))
     strays = join_spread(grouped, central, ["gram"], frequent, "doc_id").filter(
         (F.col("component") != F.col("central")) & (F.col("slack") + F.col("low_slack") <= 0))
-    one = strays.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("one")
-    two = grouped.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).alias("two")
-    rest = one.join(two, ["gram", "block"]).filter(
-        (F.col("one.component") != F.col("two.component"))
-        & _may_link(F.col("one.slack"), F.col("two.slack"), F.col("one.n_shingles"), F.col("two.n_shingles"), percent)).select(
-        F.greatest("one.doc_id", "two.doc_id").alias("node"), F.least("one.doc_id", "two.doc_id").alias("low"),
-        (F.col("one.n_shingles") + F.col("two.n_shingles")).alias("sizes"))
+    strays = stored(strays.select(*grouped.columns), "strays")
+    # Only lists with strays are looked at again, now with a bound on differences.
+    hints = parities.select("doc_id", _folded(F.col("parity")).alias("parity")).distinct()
+    one = strays.join(hints, "doc_id").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("one")
+    two = grouped.join(strays.select("gram").distinct(), "gram", "left_semi").join(hints, "doc_id").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).alias("two")
+    sizes = F.col("one.n_shingles") + F.col("two.n_shingles")
+    rest = one.join(two, (F.col("one.gram") == F.col("two.gram")) & (F.col("one.block") == F.col("two.block"))
+        & (F.col("one.component") != F.col("two.component"))
+        & _may_link(F.col("one.slack"), F.col("two.slack"), F.col("one.n_shingles"), F.col("two.n_shingles"), percent)
+        & ((100 + percent) * _differences(F.col("one.parity"), F.col("two.parity"), FOLDED_WORDS) <= (100 - percent) * sizes)).select(
+        F.greatest("one.doc_id", "two.doc_id").alias("node"), F.least("one.doc_id", "two.doc_id").alias("low"), sizes.alias("sizes"))
     groups = connected_components(links.unionByName(links_among(rest, docs, parities, order, percent)))
 
     named = classes.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
