@@ -633,6 +633,14 @@ def ratings_stream_load(spark: SparkSession, folder: str, target: str | None = N
     return spark.read.parquet(target)
 
 
+def ratings_distinct_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the ratings into a table free of repeated deliveries; return it once all input is in."""
+    target = target or scratch_location(spark, "distinct-ratings")
+    stream = streaming.read_ratings_stream(spark, _ratings_source(folder))
+    streaming.start_distinct_load(stream, target, target + "-checkpoint").awaitTermination()
+    return streaming.read_distinct_ratings(spark, target)
+
+
 def rating_counts_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Maintain rating counts from the ratings stream; return them once all input is in."""
     target = target or scratch_location(spark, "rating-counts")

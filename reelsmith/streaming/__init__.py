@@ -1,6 +1,7 @@
 """Structured Streaming jobs for ratings that arrive continuously."""
 
 from reelsmith.streaming.charts import read_monthly_chart, start_monthly_raters
+from reelsmith.streaming.distinct_ratings import read_distinct_ratings, start_distinct_load
 from reelsmith.streaming.ratings import (
     read_rating_counts,
     read_ratings_stream,
@@ -9,5 +10,6 @@ from reelsmith.streaming.ratings import (
 )
 
 __all__ = [
-    "read_monthly_chart", "read_rating_counts", "read_ratings_stream", "start_monthly_raters", "start_rating_counts", "start_ratings_load",
+    "read_distinct_ratings", "read_monthly_chart", "read_rating_counts", "read_ratings_stream", "start_distinct_load",
+    "start_monthly_raters", "start_rating_counts", "start_ratings_load",
 ]

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from reelsmith.plans import ratings as rat
 from reelsmith.sources.tables import read_table
-from reelsmith.streaming import read_rating_counts, read_ratings_stream, start_rating_counts, start_ratings_load
+from reelsmith.streaming import (
+    read_distinct_ratings, read_rating_counts, read_ratings_stream, start_distinct_load, start_rating_counts, start_ratings_load,
+)
 
 
 def _split_input(spark, data_root, folder, parts=4):
@@ -53,3 +55,23 @@ def test_stream_counts_match_batch_counts_after_restart(spark, data_root, tmp_pa
     got = Counter(tuple(r) for r in read_rating_counts(spark, target).collect())
     want = Counter(tuple(r) for r in rat.counts(ratings).collect())
     assert got == want
+
+
+def test_repeated_deliveries_load_once_across_restarts(spark, tmp_path):
+    source, target, checkpoint = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    # Made-up deliveries: copies in one batch, in later ones and long after, and further ratings that are none.
+    batches = [
+        [(1, 5, 3.5, 100), (1, 5, 3.5, 100), (None, 5, None, 100)],
+        [(1, 5, 3.5, 100), (1, 5, 4.0, 100), (1, 5, 3.5, 101), (2, 6, 1.0, 1_600_000_000)],
+        [(None, 5, None, 100), (None, 5, 2.0, 100), (3, 5, 3.5, 100)],
+        [(2, 6, 1.0, 1_600_000_000), (1, 5, 3.5, 100)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint").coalesce(1).write.parquet(f"{source}/part{i}")
+    first = read_ratings_stream(spark, source + "/part[01]/*.parquet", files_per_batch=1)
+    start_distinct_load(first, target, checkpoint).awaitTermination()
+    _drop_last_commit(checkpoint)
+    rest = read_ratings_stream(spark, source + "/part*/*.parquet", files_per_batch=1)
+    start_distinct_load(rest, target, checkpoint).awaitTermination()
+    got = Counter(tuple(r) for r in read_distinct_ratings(spark, target).collect())
+    assert got == Counter({row for rows in batches for row in rows})
