@@ -30,6 +30,17 @@ _NUMBER = (
 )
 
 
+def _canonical(value: str) -> str:
+    items = f"transform(try_cast({value} AS array<variant>), i -> coalesce({_NUMBER.format(v='i')}, 'null'))"
+    return (f"CASE WHEN startswith(schema_of_variant({value}), 'ARRAY') THEN concat('[', array_join({items}, ','), ']') "
+            f"ELSE {_NUMBER.format(v=value)} END")
+
+
+def canonical_value(value: str) -> Column:
+    """The VARIANT column ``value`` as JSON text that is equal for equal values, whatever the spelling of numbers."""
+    return F.expr(_canonical(sql_name(value)))
+
+
 def canonical_json(fields: str) -> Column:
     """A record map column as text that is equal for equal JSON objects, for comparing records.
 
@@ -37,11 +48,9 @@ def canonical_json(fields: str) -> Column:
     inside lists.
     """
     record = sql_name(fields)
-    items = f"transform(try_cast({record}[k] AS array<variant>), i -> coalesce({_NUMBER.format(v='i')}, 'null'))"
     return F.expr(
         f"array_join(transform(array_sort(map_keys({record})), k -> concat(to_json(named_struct('key', k)), "
-        f"CASE WHEN startswith(schema_of_variant({record}[k]), 'ARRAY') THEN concat('[', array_join({items}, ','), ']') "
-        f"ELSE {_NUMBER.format(v=record + '[k]')} END)), ',')")
+        f"{_canonical(record + '[k]')})), ',')")
 
 
 def has_key(record: Column, key: str) -> Column:

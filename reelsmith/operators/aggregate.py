@@ -6,6 +6,8 @@ row per input partition in the shuffle, not all of its rows.
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,7 +74,7 @@ def exact_quantiles(
                 continue
             low, high, position = _ranks(counts[c], q)
             a, b = ranges[c, low][0], ranges[c, high][0]
-            values.append(a if low == high else (high - position) * a + (position - low) * b)
+            values.append(a if position == low or a == b else (high - position) * a + (position - low) * b)
         out[c] = (counts[c], values)
     return out
 
@@ -82,9 +84,12 @@ def _narrowed(doubles: DataFrame, parts: list[tuple], wanted: set[tuple[str, int
     cells, starts, holds = [], F.lit(0), F.lit(False)
     for i, (column, low, high, before) in enumerate(parts):
         x = F.col(column)
-        place = (x / 2 - low / 2) / (high / 2 - low / 2) * bins  # halves, as the range itself may overflow
+        # Infinite values get bins of their own; the finite range between them is cut.
+        least, most = max(low, -sys.float_info.max), min(high, sys.float_info.max)
+        place = (x / 2 - least / 2) / (most / 2 - least / 2) * bins if least < most else F.lit(0)  # halves, as the range itself may overflow
+        place = F.when(x == -math.inf, -1).when(x == math.inf, bins).otherwise(F.least(F.floor(place), F.lit(bins - 1)))
         cells.append(F.when((x >= low) & (x <= high), F.struct(
-            F.lit(i).alias("part"), F.least(F.floor(place), F.lit(bins - 1)).alias("bin"), x.alias("value"))))
+            F.lit(i).alias("part"), place.alias("bin"), x.alias("value"))))
         starts = F.when(F.col("part") == i, before).otherwise(starts)
         for rank in sorted(r for c, r in wanted if c == column and ranges[c, r] == (low, high, before)):
             holds = holds | ((F.col("part") == i) & (F.col("start") <= rank) & (rank < F.col("start") + F.col("n")))

@@ -118,7 +118,7 @@ def values(films: DataFrame) -> DataFrame:
         *films.columns,
         jv.string_value("v_title").alias("title_wiki"),
         jv.string_value("v_url").alias("wikipedia_url"),
-        F.when(~F.is_variant_null("v_language"), F.to_json("v_language")).alias("language"),
+        F.when(~F.is_variant_null("v_language"), jv.canonical_value("v_language")).alias("language"),
         jv.flattened_text("v_box_office").alias("box_office_text"),
         jv.flattened_text("v_budget").alias("budget_raw_text"),
         jv.flattened_text("v_release_date").alias("release_date_text"),

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import column_values
-from reelsmith.functions import numbers
+from reelsmith.functions import json_values, numbers
+from reelsmith.operators import aggregate
 from reelsmith.plans import catalogue, movies, popularity, queries, ratings, wiki
 from reelsmith.sources.json_records import read_json_records
 from reelsmith.sources import files, sinks
@@ -121,3 +122,23 @@ def test_dedup_shuffles_parsed_values_only(spark, data_root):
     plan = wiki.film_columns(wiki.identified_films(rows))._jdf.queryExecution().optimizedPlan().toString()
     window = next(line for line in plan.splitlines() if "Window" in line and "row_number" in line)
     assert "fields" not in window
+
+
+@pytest.mark.parametrize("values", [
+    [1.0, 2.0, float("inf"), 4.0], [float("-inf"), float("inf")], [float("-inf"), -1.0, -1.0, 3.0, 1e308, float("inf")], [float("inf")] * 3,
+])
+def test_quantiles_with_infinite_values(spark, values):
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "x double")
+    count, quantiles = aggregate.exact_quantiles(df, ["x"], [0.0, 1 / 3, 1.0])["x"]
+    assert count == len(values) and quantiles[0] == min(values) and quantiles[2] == max(values)
+    if len(values) == 4:
+        assert quantiles[1] == 2.0
+
+
+def test_equal_numbers_are_one_language_value(spark):
+    # Made-up values: numbers in two spellings, alone and in lists.
+    texts = ["100", "1e2", "[100, null]", "[1e2, null]", '"100"', '["a", "b"]', '["b", "a"]']
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(F.parse_json("t").alias("v")).select(
+        json_values.canonical_value("v").alias("text"))
+    assert [json.loads(r.text) for r in found.collect()] == [json.loads(t) for t in texts]
+    assert found.distinct().count() == 5
