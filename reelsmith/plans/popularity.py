@@ -54,6 +54,7 @@ def features(films: DataFrame) -> DataFrame:
         F.coalesce(F.year("release_date"), F.lit(0)).cast("double").alias("release_year"),
         F.coalesce(F.month("release_date"), F.lit(0)).cast("double").alias("release_month"),
         F.coalesce(F.regexp_count(F.col("genres"), F.lit("'name'")), F.lit(0)).cast("double").alias("genre_count"),
+        F.coalesce(F.regexp_extract_all("genres", F.lit(r"'name': '([^']+)'"), F.lit(1)), F.array().cast("array<string>")).alias("genre_names"),
         F.col("belongs_to_collection").isNotNull().cast("double").alias("in_collection"),
         (F.col("original_language") == "en").cast("double").alias("english"),
         F.coalesce(F.size("starring"), F.lit(0)).cast("double").alias("star_count"),
@@ -61,6 +62,12 @@ def features(films: DataFrame) -> DataFrame:
     ).fillna(0.0, subset=["english"])
 
 
+def common_genres(rows: DataFrame, percent: float = 1.0) -> list[str]:
+    """Genres of at least ``percent`` percent of the films; a film has a handful, so there are at most some hundreds."""
+    named = rows.select(F.explode(F.array_distinct("genre_names")).alias("genre")).groupBy("genre").count()
+    return [r["genre"] for r in named.filter(F.col("count") * 100 >= percent * rows.count()).orderBy("genre").collect()]
+
+
 def label_and_split(rows: DataFrame, seed: int = 7) -> DataFrame:
     """Add ``hit`` (high ratings above the 75th percentile), ``low_budget`` and ``holdout``."""
     lines = rows.select(
@@ -86,15 +93,18 @@ def fit_and_score(films: DataFrame, seed: int = 7, max_iter: int = 50) -> HitMod
     whole-stage code generation with no model object shipped to the executors.
     """
     rows = label_and_split(features(films), seed).persist(StorageLevel.MEMORY_AND_DISK)
-    known = rows.filter(F.col("budget") > 0)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+    genres = common_genres(rows)
+    inputs = [*FEATURES, *[f"genre_{i}" for i in range(len(genres))]]
+    known = rows.filter(F.col("budget") > 0).select("*", *[
+        F.array_contains("genre_names", name).cast("double").alias(f"genre_{i}") for i, name in enumerate(genres)])
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     regression = LogisticRegression(featuresCol="features", labelCol="hit", maxIter=max_iter, regParam=0.01)
     training = known.filter(~F.col("holdout"))
     margin = F.lit(0.0)
     if not training.isEmpty():  # without films there is nothing to learn or to score
         model = regression.fit(assembler.transform(training))
         margin = F.lit(float(model.intercept))
-        for weight, name in zip(model.coefficients.toArray(), FEATURES):
+        for weight, name in zip(model.coefficients.toArray(), inputs):
             margin = margin + F.lit(float(weight)) * F.col(name)
     scored = known.withColumn("hit_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
     held = scored.filter("holdout").select("hit_probability", "hit")

@@ -658,8 +658,8 @@ def monthly_film_chart_stream(spark: SparkSession, folder: str, target: str | No
 
 
 def low_budget_hit_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Low-budget films scored by a model of which films become popular, with its held-out score."""
+    """Low-budget films scored by a model of which films viewers make popular, with its held-out score."""
     tables = _tables(spark, folder)
     movies = mov.build_movies(tables.wiki_records(), tables.film_metadata())
-    films = mov.with_rating_counts(movies, tables.film_ratings())
+    films = mov.with_rating_counts(movies, tables.viewer_ratings())
     return popularity.fit_and_score(films).scores

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from reelsmith.plans import film_rules as rules
-from reelsmith.plans import popularity
+from reelsmith.plans import popularity, queries
 
 
 def _films(spark, n=400):
@@ -40,3 +40,8 @@ def test_every_low_budget_film_is_scored(spark):
     scored = popularity.fit_and_score(films).scores
     line = films.select(F.percentile_approx("budget", 0.5, 10000)).first()[0]
     assert scored.count() == films.filter(F.col("budget") <= line).count()
+
+
+def test_viewer_ratings_can_be_predicted(spark, data_root):
+    (row,) = queries.low_budget_hit_model(spark, f"{data_root}/sf0.01").select("holdout_auc").distinct().collect()
+    assert row.holdout_auc > 0.65  # chance is 0.5
