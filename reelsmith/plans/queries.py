@@ -16,10 +16,11 @@ from reelsmith.operators import aggregate, profile, sampling
 from reelsmith.operators import records as rec
 from reelsmith import streaming
 from reelsmith.plans import catalogue as cat
-from reelsmith.plans import catalogue_lists, discovery, etl, identities, matching, people, popularity, recommendations
+from reelsmith.plans import catalogue_lists, discovery, etl, hackathon, identities, matching, people, popularity, recommendations
 from reelsmith.plans import film_rules as rules
 from reelsmith.plans import movies as mov
 from reelsmith.plans import ratings as rat
+from reelsmith.plans import similar_films as similar
 from reelsmith.plans import wiki
 from reelsmith.session import cut_lineage, scratch_location
 from reelsmith.sources import sinks
@@ -573,6 +574,11 @@ def viewer_recommendations(spark: SparkSession, folder: str, moment: int = 16409
     return recommended
 
 
+def similar_films(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten films liked by most of the same viewers, for every film."""
+    return similar.most_similar(_tables(spark, folder).viewer_ratings())
+
+
 def rating_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of each rating value."""
     return rat.value_counts(_ratings(spark, folder))
@@ -663,3 +669,11 @@ def low_budget_hit_model(spark: SparkSession, folder: str) -> DataFrame:
     movies = mov.build_movies(tables.wiki_records(), tables.film_metadata())
     films = mov.with_rating_counts(movies, tables.viewer_ratings())
     return popularity.fit_and_score(films).scores
+
+
+def hackathon_release(spark: SparkSession, folder: str, moment: int = 1640995200, target: str | None = None) -> DataFrame:
+    """Write hackathon data as known at ``moment`` (epoch seconds), with hidden answers apart; return films with answers."""
+    tables = _tables(spark, folder)
+    movies = mov.build_movies(tables.wiki_records(), tables.film_metadata())
+    target = target or scratch_location(spark, "hackathon")
+    return hackathon.read_release(spark, hackathon.write_release(movies, tables.viewer_ratings(), moment, target))
