@@ -1,7 +1,7 @@
 """Extract the main text of web pages.
 
 Every block of a page is a node with features: how dense its text is, its tag and attribute
-words, its depth, and how it compares with its siblings. Boosted trees give each node the
+words, its depth, and how it compares with its siblings and the rest of the page. Boosted trees give each node the
 odds of belonging to the article. The page is then decoded as a whole: a node can only be
 kept inside kept ancestors, and of all such choices the most likely one is taken.
 """
@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from collections.abc import Iterable
 from html import escape
 from html.parser import HTMLParser
 
@@ -41,6 +43,13 @@ SIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "c
               "notice", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
               "subscribe", "toolbar", "widget"}
 
+# Features of a block, see ``node_features``.
+N_FEATURES = 18
+# Pages whose blocks are judged together.
+PAGES_AT_ONCE = 64
+# Texts taken from each sampled page, and their longest length.
+SAMPLE_BLOCKS, SAMPLE_CHARS = 40, 1000
+
 BLANKS = re.compile(r"\s+")
 CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 ATTRIBUTE_WORDS = re.compile(r"[a-z]+")
@@ -144,43 +153,51 @@ class Page(HTMLParser):
 
 
 def node_features(page: Page, texts: list[tuple[int, str]]) -> np.ndarray:
-    """One row of features per block."""
-    n = len(page.tags)
-    chars, stops, nodes = [0] * n, [0] * n, [1] * n
-    links = list(page.link_chars)
-    children: list[list[int]] = [[] for _ in range(n)]
+    """One row of features per block.
+
+    Some look past the block: a part of the page is as wordy as its wordiest neighbour or less, and
+    it may lie apart from what the page marks as its article.
+    """
+    n, parents = len(page.tags), page.parents
+    chars, stops, nodes, links = [0] * n, [0] * n, [1] * n, list(page.link_chars)
     for block, text in texts:
         chars[block] += len(text)
         stops[block] += sum(text.count(c) for c in ".,;:!?")
+    side_here = [(tag in SIDE_TAGS) + len(words & SIDE_WORDS) for tag, words in zip(page.tags, page.words, strict=True)]
+    main_here = [(tag in MAIN_TAGS) + len(words & MAIN_WORDS) for tag, words in zip(page.tags, page.words, strict=True)]
+    holds = [m > 0 and not s for m, s in zip(main_here, side_here, strict=True)]  # the article's mark, here or below
+    siblings, wordiest = [0] * n, [1] * n  # among a block's children
+    alike = Counter(zip(parents, page.tags, strict=True))
     for i in range(n - 1, 0, -1):
-        up = page.parents[i]
-        children[up].append(i)
+        up = parents[i]
+        siblings[up] += 1
+        wordiest[up] = max(wordiest[up], chars[i])
+        holds[up] |= holds[i]
         for totals in (chars, stops, nodes, links):
             totals[up] += totals[i]
-    rows = np.zeros((n, 16))
-    depth, side, main, place, alike, siblings = ([0] * n for _ in range(6))
-    for i in range(n):
-        own = list(reversed(children[i]))
-        tags = [page.tags[c] for c in own]
-        for k, c in enumerate(own):
-            place[c], siblings[c], alike[c] = k / len(own), len(own), tags.count(tags[k]) / len(own)
-        tag, words, up = page.tags[i], page.words[i], page.parents[i]
-        side_here = (tag in SIDE_TAGS) + len(words & SIDE_WORDS)
-        main_here = (tag in MAIN_TAGS) + len(words & MAIN_WORDS)
-        if i:
-            depth[i] = depth[up] + 1
-            side[i], main[i] = side[up] + (side_here > 0), main[up] + (main_here > 0)
-        rows[i] = (depth[i], np.log1p(chars[i]), links[i] / (chars[i] + 1), np.log1p(chars[i] / nodes[i]), stops[i] / (chars[i] + 1),
-                   np.log1p(siblings[i]), place[i], alike[i], tag in TEXT_TAGS, tag in MAIN_TAGS, tag in SIDE_TAGS,
-                   len(words & MAIN_WORDS), len(words & SIDE_WORDS), side[i], main[i], np.log1p(nodes[i]))
-    return rows
+    depth, side, main, met = [0] * n, [0] * n, [0] * n, [0] * n
+    wordy, linked = [1.0] * n, [0.0] * n
+    rows = [(0.0,) * N_FEATURES] * n
+    for i in range(1, n):
+        up, tag = parents[i], page.tags[i]
+        depth[i] = depth[up] + 1
+        side[i], main[i] = side[up] + (side_here[i] > 0), main[up] + (main_here[i] > 0)
+        wordy[i], linked[i] = wordy[up], linked[up]
+        if tag not in TEXT_TAGS:
+            wordy[i] = min(wordy[i], chars[i] / wordiest[up])
+            linked[i] = max(linked[i], links[i] / (chars[i] + 1))
+        rows[i] = (depth[i], chars[i], links[i] / (chars[i] + 1), chars[i] / nodes[i], stops[i] / (chars[i] + 1),
+                   siblings[up], met[up] / siblings[up], alike[up, tag] / siblings[up], tag in TEXT_TAGS, main_here[i], side_here[i],
+                   side[i], main[i], nodes[i], wordy[i], linked[i], chars[i] / (chars[0] + 1), holds[0] and not holds[i] and not main[i])
+        met[up] += 1
+    return np.array(rows, dtype=float)
 
 
 def consistent_choice(parents: list[int], odds: np.ndarray) -> list[bool]:
     """The likeliest set of kept nodes in which every node's parent is kept too; the root is."""
     n = len(parents)
-    keep = [-float(np.logaddexp(0, -o)) for o in odds]  # log of the chance to belong, best choices below included
-    drop = [-float(np.logaddexp(0, o)) for o in odds]  # log of the chance that nothing below belongs
+    keep = (-np.logaddexp(0, -odds)).tolist()  # log of the chance to belong, best choices below included
+    drop = (-np.logaddexp(0, odds)).tolist()  # log of the chance that nothing below belongs
     for i in range(n - 1, 0, -1):
         keep[parents[i]] += max(keep[i], drop[i])
         drop[parents[i]] += drop[i]
@@ -190,14 +207,16 @@ def consistent_choice(parents: list[int], odds: np.ndarray) -> list[bool]:
     return kept
 
 
-def main_text(html: str, trees: BoostedTrees) -> str:
-    """The kept blocks of a page in page order, parted by an empty line."""
-    page = Page(html)
-    texts = page.texts()
-    if not texts:
-        return ""
-    kept = consistent_choice(page.parents, trees.log_odds(node_features(page, texts)))
-    return "\n\n".join(text for block, text in texts if kept[block] and text)
+def main_texts(htmls: Iterable[str], trees: BoostedTrees) -> list[str]:
+    """The kept blocks of each page in page order, parted by an empty line."""
+    pages = [(page.parents, page.texts(), page) for page in map(Page, htmls)]
+    features = [node_features(page, texts) for _, texts, page in pages]
+    odds = np.split(trees.log_odds(np.concatenate(features)), np.cumsum([len(f) for f in features])[:-1])
+    out = []
+    for (parents, texts, _), own in zip(pages, odds, strict=True):
+        kept = consistent_choice(parents, own)
+        out.append("\n\n".join(text for block, text in texts if kept[block] and text))
+    return out
 
 
 MAIN_WRAPPERS = ["<article>", "<main>", '<div class="post-content">', '<div id="content">', '<section class="article-body">',
@@ -208,6 +227,16 @@ SIDE_WRAPPERS = ["<nav>", "<header>", "<footer>", "<aside>", "<form>", '<div cla
                  '<div class="footer">', '<div class="header">', '<div class="promo">']
 
 
+def renamed(rng: random.Random, wrapper: str, other_words: set[str]) -> str:
+    """The wrapper as other sites may write it: under a name that says nothing, or with a misleading word added."""
+    chance = rng.random()
+    if chance < 0.35:
+        return f'<div class="{"".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6))}">'
+    if chance < 0.5 and '="' in wrapper:
+        return wrapper.replace('="', f'="{rng.choice(sorted(other_words))}-', 1)
+    return wrapper
+
+
 def laid_out_page(rng: random.Random, texts: list[str]) -> str:
     """A page in which every part is marked as belonging to the article (data-main) or not."""
 
@@ -218,10 +247,11 @@ def laid_out_page(rng: random.Random, texts: list[str]) -> str:
 
     text = lambda: escape(rng.choice(texts))
     short = lambda: escape(" ".join(rng.choice(texts).split()[: rng.randint(1, 4)]))
+    line = lambda: escape(" ".join(rng.choice(texts).split()[: rng.randint(4, 25)]))
 
     def side(wrapper: str) -> str:
         links = "".join(f'<li><a href="/">{short()}</a></li>' for _ in range(rng.randint(2, 8)))
-        inner = rng.choice([f"<ul>{links}</ul>", text(), f"<p>{text()}</p>", f"<h3>{short()}</h3><p>{text()}</p><p>{text()}</p>",
+        inner = rng.choice([f"<ul>{links}</ul>", line(), f"<p>{line()}</p>", f"<h3>{short()}</h3><p>{line()}</p><p>{text()}</p>",
                             f"<p>{short()}</p><button>{short()}</button>"])
         return part(wrapper, False, inner)
 
@@ -229,24 +259,40 @@ def laid_out_page(rng: random.Random, texts: list[str]) -> str:
     for _ in range(rng.randint(1, 12)):
         body += rng.choice([f"<p>{text()}</p>"] * 6 + [f"<h2>{short()}</h2>", f"<ul><li>{text()}</li><li>{short()}</li></ul>",
                                                        f"<blockquote>{text()}</blockquote>", f"<pre>{text()}</pre>", f"<p>{short()}</p>",
-                                                       f"<p>{text()} <a href='/'>{short()}</a></p>"])
+                                                       f"<div><p>{text()}</p></div>", f"<p>{text()} <a href='/'>{short()}</a></p>"])
         if rng.random() < 0.06:
             body += side(rng.choice(SIDE_WRAPPERS))
-    parts = [side(rng.choice(SIDE_WRAPPERS)) for _ in range(rng.randint(1, 6))]
-    parts.insert(rng.randint(0, len(parts)), part(rng.choice(MAIN_WRAPPERS), True, body))
+    parts = [side(renamed(rng, rng.choice(SIDE_WRAPPERS), MAIN_WORDS)) for _ in range(rng.randint(1, 6))]
+    wrapper = renamed(rng, rng.choice(MAIN_WRAPPERS), SIDE_WORDS)
+    parts.insert(rng.randint(0, len(parts)), part(wrapper, True, body) if rng.random() < 0.95 else body)
     page = "".join(parts)
     return part('<div id="page">', True, page) if rng.random() < 0.3 else page
 
 
-def fit_extraction(pages: DataFrame, sample_pages: int = 200, laid_out: int = 600) -> BoostedTrees:
-    """Fit the trees on pages laid out with the texts of at most ``sample_pages`` given ones.
+def sample_texts(pages: DataFrame, sample_pages: int) -> list[str]:
+    """The first ``SAMPLE_BLOCKS`` texts of some pages, each up to ``SAMPLE_CHARS`` long.
+
+    The sample follows the hash of the ids, so it is the same on every run; only ids are sorted.
+    """
+    chosen = pages.filter("html IS NOT NULL").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages)
+
+    def work(batch):
+        texts = [[text[:SAMPLE_CHARS] for _, text in Page(html).texts()[:SAMPLE_BLOCKS]] for html in batch.column("html").to_pylist()]
+        yield {"page_id": batch.column("page_id"), "texts": pa.array(texts, pa.list_(pa.string()))}
+
+    held = pages.filter("html IS NOT NULL").join(F.broadcast(chosen), "page_id", "left_semi").select(
+        F.col("page_id").cast("long").alias("page_id"), "html")
+    found = map_batches(held, "page_id long, texts array<string>", work).groupBy("page_id").agg(F.min("texts").alias("texts"))
+    return [text for row in found.orderBy("page_id").collect() for text in row["texts"] if text]
+
+
+def fit_extraction(pages: DataFrame, sample_pages: int = 200, laid_out: int = 1500) -> BoostedTrees:
+    """Fit the trees on ``laid_out`` pages filled with the texts of at most ``sample_pages`` given ones.
 
-    Web pages carry no labels, so known layouts are filled with their texts. The
-    sample follows the hash of the ids, so it is the same on every run.
+    Web pages carry no labels, so known layouts are filled with their texts. Many parts of these
+    have names that say nothing or mislead, so that the trees also learn from how the parts compare.
     """
-    sample = pages.filter("html IS NOT NULL").select("page_id", "html").orderBy(
-        F.xxhash64("page_id"), "page_id", "html").limit(sample_pages)
-    texts = [text for row in sample.collect() for _, text in Page(row["html"]).texts()] or ["text"]
+    texts = sample_texts(pages, sample_pages) or ["text"]
     rng = random.Random(0)
     rows, belongs = [], []
     for _ in range(laid_out):
@@ -254,8 +300,8 @@ def fit_extraction(pages: DataFrame, sample_pages: int = 200, laid_out: int = 60
         marks = [True] * len(page.tags)
         for i in range(1, len(marks)):
             marks[i] = marks[page.parents[i]] if page.given[i] is None else page.given[i] == "1"
-        rows.append(node_features(page, page.texts()))
-        belongs.append(marks)
+        rows.append(node_features(page, page.texts())[1:])
+        belongs.append(marks[1:])
     return fit_trees(np.concatenate(rows), np.concatenate(belongs).astype(float))
 
 
@@ -268,8 +314,10 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:
     """
 
     def work(batch):
-        texts = [main_text(html or "", trees) for html in batch.column("html").to_pylist()]
-        yield {"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())}
+        for begin in range(0, len(batch), PAGES_AT_ONCE):
+            some = batch.slice(begin, PAGES_AT_ONCE)
+            texts = main_texts((html or "" for html in some.column("html").to_pylist()), trees)
+            yield {"page_id": some.column("page_id"), "url": some.column("url"), "text": pa.array(texts, pa.string())}
 
     return map_batches(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html"),
                        "page_id long, url string, text string", work)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from reelsmith.llm.chat_format import CHAT, conversation_digests, format_turns, read_turn
@@ -27,12 +28,25 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0), fit_extraction(pages.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize(("main", "advert"), [("article", "zone-7"), ("main", "qx"), ("div", "zone-7"), ("div", "content-promo")])
+def test_parts_with_unknown_names(spark, main, advert):
+    # A made-up page whose advert, links and text may have names that no list knows.
+    links = "".join(f'<li><a href="/{i}">Item {i}</a></li>' for i in range(6))
+    html = (f'<body><div class="tz1"><ul>{links}</ul></div><div class="{advert}">Buy the new thing today.</div>'
+            f'<{main}><h1>Title</h1><p>{PROSE}</p><p>Short one.</p><p>{PROSE} {PROSE}</p></{main}><div class="kk">All rights reserved</div>')
+    pages = spark.createDataFrame([(1, "u", html), (2, "v", SITE)], "page_id long, url string, html string")
+    trees = fit_extraction(pages)
+    assert len(np.unique(trees.feature)) > 5
+    assert extract_main_text(pages, trees).filter("page_id = 1").first().text.split("\n\n") == [
+        "Title", PROSE, "Short one.", f"{PROSE} {PROSE}"]
+
+
 def test_kept_nodes_have_kept_parents():
     rng = random.Random(1)
     for _ in range(200):
         n = rng.randint(1, 9)
         parents = [-1] + [rng.randrange(i) for i in range(1, n)]
-        odds = [rng.uniform(-3, 3) for _ in range(n)]
+        odds = np.array([rng.uniform(-3, 3) for _ in range(n)])
         kept = consistent_choice(parents, odds)
         assert all(kept[parents[i]] for i in range(1, n) if kept[i])
         value = lambda choice: sum(o for o, k in zip(odds, choice, strict=True) if k)
