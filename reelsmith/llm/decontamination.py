@@ -4,11 +4,14 @@ A benchmark item is searched window by window: ``WINDOW_WORDS`` consecutive word
 whole item where it is shorter. A document word inside any occurrence of a window is hit.
 
 1. Occurrences of the benchmark's terms are counted over all documents. Windows with
-   a term that never occurs can't either.
-2. From every other window the two rarest terms are looked up. The index stores just their
+   two terms that never occur can't either.
+2. From every other window the three rarest terms are looked up. The index stores just their
    postings: for each term and document the positions.
 3. Postings are shifted by the term's place in the item. Where the shifted lists of
    different terms agree, the item may begin, and the text there is compared word by word.
+
+A window also occurs nearly where up to ``GAP_WORDS`` other words, or none, stand in place of one of its
+words. At most one of its three rarest terms is lost then, and the lists of the others nearly agree.
 """
 
 from __future__ import annotations
@@ -26,8 +29,11 @@ from reelsmith.session import stored
 
 WINDOW_WORDS = 13
 
-# Words a match may be off its place to count as near.
-NEAR_WORDS = 3
+# Words that may stand in place of one word of a near match, and the shortest window that can have one.
+GAP_WORDS = 3
+NEAR_WINDOW = 5
+# Possible beginnings that are compared at a time.
+BEGINS_AT_ONCE = 256
 
 # Cells of the filter that tells a scan which terms matter; one byte each reaches every task.
 FILTER_CELLS = 1 << 22
@@ -79,11 +85,12 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def rarest_places(counts: np.ndarray, width: int) -> np.ndarray:
-    """Places in an item that hold one of the two rarest words of some window that can occur."""
+    """Places in an item that hold one of the three rarest words of some window that can occur, at least nearly."""
     width = min(width, len(counts))
     windows = np.lib.stride_tricks.sliding_window_view(counts, width)
-    possible = np.flatnonzero(windows.min(axis=1) > 0)
-    rarest = np.argsort(windows[possible], axis=1, kind="stable")[:, :2]
+    possible = np.flatnonzero((windows == 0).sum(axis=1) <= (width >= NEAR_WINDOW))
+    known = np.where(windows[possible] > 0, windows[possible], np.iinfo(np.int64).max)
+    rarest = np.argsort(known, axis=1, kind="stable")[:, :3]
     return np.unique(rarest + possible[:, None])
 
 
@@ -136,14 +143,31 @@ def candidate_places(index: DataFrame, wanted: DataFrame) -> DataFrame:
     ).filter("size(postings) >= needed")
 
 
+def occurs_nearly(words: np.ndarray, item: np.ndarray, begins: np.ndarray, width: int) -> bool:
+    """Whether a window of the item occurs near one of ``begins`` with up to ``GAP_WORDS`` words in place of one."""
+    shifts, place = np.arange(1 - GAP_WORDS, GAP_WORDS), np.arange(len(item))
+    for first in range(0, len(begins), BEGINS_AT_ONCE):
+        at = begins[first:first + BEGINS_AT_ONCE, None, None] + shifts[:, None] + place
+        same = (words[np.clip(at, 0, len(words) - 1)] == item) & (at >= 0) & (at < len(words))
+        # Equal words in a row that end before, and that start after, each place.
+        wrong_before = np.maximum.accumulate(np.where(same, -1, place), axis=2)
+        wrong_after = np.minimum.accumulate(np.where(same, len(item), place)[:, :, ::-1], axis=2)[:, :, ::-1]
+        before, after = np.zeros_like(at), np.zeros_like(at)
+        before[:, :, 1:] = place[:-1] - wrong_before[:, :, :-1]
+        after[:, :, :-1] = wrong_after[:, :, 1:] - place[1:]
+        here = GAP_WORDS - 1  # the row without a shift
+        for gap in range(GAP_WORDS + 1):
+            moved = gap - 1  # how far the gap moves the words behind it
+            if (before[:, here] + 1 + after[:, here + moved] >= width).any() or (
+                    before[:, here - moved] + 1 + after[:, here] >= width).any():
+                return True
+    return False
+
+
 def occurrences(words: np.ndarray, item: np.ndarray, postings: list[dict], width: int) -> tuple[np.ndarray, bool]:
-    """Word positions inside occurring windows of the item, and whether it occurs at least nearly."""
+    """Word positions inside occurring windows of the item, and whether one occurs at least nearly."""
     width = min(width, len(item))
     begins = np.concatenate([np.asarray(p["positions"], dtype=np.int64) - p["place"] for p in postings])
-    places = np.repeat([p["place"] for p in postings], [len(p["positions"]) for p in postings])
-    order = np.lexsort((places, begins))
-    begins, places = begins[order], places[order]
-    near = len(item) == 1 or bool(((np.diff(begins) <= NEAR_WORDS) & (places[1:] != places[:-1])).any())
     starts, agree = np.unique(begins, return_counts=True)
     hit = []
     for start in starts[agree >= min(2, len(item))].tolist():
@@ -151,7 +175,13 @@ def occurrences(words: np.ndarray, item: np.ndarray, postings: list[dict], width
         same = np.concatenate([[False], words[low:high] == item[low - start:high - start], [False]])
         edges = np.flatnonzero(same[1:] != same[:-1])
         hit += [np.arange(low + a, low + b) for a, b in zip(edges[::2], edges[1::2], strict=True) if b - a >= width]
-    return np.concatenate(hit) if hit else np.zeros(0, dtype=np.int64), near
+    if hit:
+        return np.concatenate(hit), True
+    # Two terms have to begin the item at nearly the same place.
+    total = np.append(0, np.cumsum(agree))
+    around = total[np.searchsorted(starts, starts + GAP_WORDS, side="left")] - total[np.searchsorted(starts, starts - GAP_WORDS, side="right")]
+    near = width >= NEAR_WINDOW and occurs_nearly(words, item, starts[around >= 2], width)
+    return np.zeros(0, dtype=np.int64), near
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -161,8 +191,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
     ``item_id`` and ``text``; other columns are ignored. Words are runs of digits, letters and
     characters beyond ASCII, compared with A-Z in lower case; a null text has none.
     Repeated items count once, and an item without an id marks words but is not
-    listed. An item is near when two of its rare terms stand within a few words of their
-    places, whether or not it occurs exactly. An empty benchmark hits nothing.
+    listed. An item is near when one of its windows occurs, exactly or with up to ``GAP_WORDS`` other words in
+    place of one; windows shorter than ``NEAR_WINDOW`` have to be exact. An empty benchmark hits nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = stored(benchmark_items(benchmark), "items")

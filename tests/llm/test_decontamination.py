@@ -30,6 +30,27 @@ def brute(docs, items, width):
     return out
 
 
+def nearly(docs, items, width):
+    """Items with a window that a document holds with up to three words in place of one."""
+    out = {}
+    for doc_id, text in docs:
+        words, found = words_of(text), set()
+        holds = lambda part, at: words[at:at + len(part)] == part
+        for item_id, item_text in items:
+            item = words_of(item_text)
+            n = min(width, len(item))
+            for i in range(len(item) - n + 1 if n else 0):
+                window = item[i:i + n]
+                exact = any(holds(window, at) for at in range(len(words) - n + 1))
+                if exact or n >= 5 and any(
+                        holds(window[:cut], at) and holds(window[cut + 1:], at + cut + gap)
+                        for cut in range(n) for gap in range(4) for at in range(-cut - gap, len(words) + 1)
+                        if (at >= 0 or cut == 0) and at + cut + gap >= 0):
+                    found.add(item_id)
+        out[doc_id] = sorted(str(f) for f in found if f is not None)
+    return out
+
+
 @pytest.mark.parametrize("vocabulary", [3, 40])
 def test_hits_match_plain_search(spark, vocabulary):
     rng = random.Random(vocabulary)
@@ -52,7 +73,15 @@ def test_hits_match_plain_search(spark, vocabulary):
                          spark.createDataFrame([(*i, 1) for i in items], "item_id long, text string, doc_id int"), width=5)
     rows = {r.doc_id: r for r in got.collect()}
     assert {i: (r.n_words, r.n_hit, r.item_ids) for i, r in rows.items()} == brute(docs, items, 5)
-    assert all(set(r.item_ids) <= set(r.near_item_ids) for r in rows.values())
+    assert {i: r.near_item_ids for i, r in rows.items()} == nearly(docs, items, 5)
+
+
+def test_one_changed_word_is_near_and_two_stray_words_are_not(spark):
+    item = "when did the first steam engine pull a train between two towns"
+    docs = [(1, f"so {item.replace('steam', 'diesel')} then"), (2, "when did you arrive"), (3, item.replace("steam", "big old coal"))]
+    got = benchmark_hits(spark.createDataFrame(docs, "doc_id long, text string"),
+                         spark.createDataFrame([("q", item)], "item_id string, text string"))
+    assert {r.doc_id: (r.item_ids, r.near_item_ids) for r in got.collect()} == {1: ([], ["q"]), 2: ([], []), 3: ([], ["q"])}
 
 
 def test_empty_tables(spark):
