@@ -89,36 +89,41 @@ def _vocabulary(path: str | None) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
+def _decoded(ids: bytes, contents: list[bytes]) -> str:
+    return b"".join([contents[i] for i in np.frombuffer(ids, dtype="<u4").tolist()]).decode("utf-8", "replace")
+
+
+def encode_texts(docs: DataFrame, vocabulary_path: str | None = None, decoded: bool = False) -> DataFrame:
     """Per document: doc_id, token_ids (little-endian unsigned 32-bit numbers) and n_tokens.
 
     The ids are those of encoding the whole text at once. ``docs`` needs ``doc_id`` and
     ``text``; other columns are ignored, repeated rows are encoded alike, and a null or
-    empty text has no tokens. The vocabulary is read where the job is started.
+    empty text has no tokens. The vocabulary is read where the job is started. With ``decoded`` there is
+    also the text that ``decode_ids`` gives, made by the same worker process.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(vocabulary_path))
 
-    def work(batch, coder):
+    def work(batch, made):
+        coder, contents = made
         for begin, texts in buffers(text_bytes(batch.column("text"))):
             ids = coder.encode([t.decode("utf-8") for t in texts])
-            yield {"doc_id": batch.column("doc_id").slice(begin, len(texts)), "token_ids": pa.array(ids, pa.binary()),
-                   "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64())}
+            columns = {"doc_id": batch.column("doc_id").slice(begin, len(texts)), "token_ids": pa.array(ids, pa.binary()),
+                       "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64())}
+            yield columns | ({"text": pa.array([_decoded(i, contents) for i in ids], pa.string())} if decoded else {})
 
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
-                       "doc_id long, token_ids binary, n_tokens long", work, lambda: Coder(vocabulary.value))
+                       "doc_id long, token_ids binary, n_tokens long" + ", text string" * decoded, work,
+                       lambda: (Coder(vocabulary.value), token_contents(vocabulary.value) if decoded else []))
 
 
 def decode_ids(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """Add ``text``, decoded from ``token_ids``, to the result of ``encode_texts``."""
     vocabulary = encoded.sparkSession.sparkContext.broadcast(_vocabulary(vocabulary_path))
 
-    def decode(ids: bytes, contents: list[bytes]) -> str:
-        return b"".join([contents[i] for i in np.frombuffer(ids, dtype="<u4").tolist()]).decode("utf-8", "replace")
-
     def work(batch, contents):
         for begin, some in buffers(text_bytes(batch.column("token_ids"))):
             yield {name: batch.column(name).slice(begin, len(some)) for name in ("doc_id", "token_ids", "n_tokens")} | {
-                "text": pa.array([decode(ids, contents) for ids in some], pa.string())}
+                "text": pa.array([_decoded(ids, contents) for ids in some], pa.string())}
 
     return map_batches(encoded.select("doc_id", "token_ids", "n_tokens"),
                        "doc_id long, token_ids binary, n_tokens long, text string", work, lambda: token_contents(vocabulary.value))
@@ -126,6 +131,6 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFr
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded text of all documents in ``folder``."""
-    coded = decode_ids(encode_texts(spark.read.parquet(f"{folder}/documents.parquet")))
+    coded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), decoded=True)
     return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -32,5 +32,6 @@ def map_batches(df: DataFrame, schema: str, work: Callable[..., Iterator[dict] |
         for batch in batches:
             for columns in work(batch, *extra):
                 yield pa.RecordBatch.from_pydict(columns)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsmith.llm.columns import map_batches, text_bytes
+from reelsmith.llm.columns import SLICE_ROWS, map_batches, text_bytes
 from reelsmith.llm.rolling import buffers, run_hashes
 from reelsmith.llm.stretches import Windows, merged_spans, repeated_stretches, span_lists, spans_by_document, tokens
 from reelsmith.llm.suffix_sorting import common_prefixes, suffix_array
@@ -192,37 +192,38 @@ def repeated_byte_spans(docs: DataFrame, width: int = 100, gram: int = 24) -> Da
     return copies.unionByName(_sort_shards(pieces, width))
 
 
-def remove_repeated_bytes(docs: DataFrame, width: int = 100, gram: int = 24) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, width: int = 100, gram: int = 24, as_text: bool = False) -> DataFrame:
     """Per document: doc_id, kept bytes, n_bytes, n_removed and n_spans (maximal removed runs).
 
     ``docs`` needs ``doc_id`` (a whole number, unique) and ``text``; other columns are
     ignored. A null text is empty. A document shorter than ``width`` keeps everything.
     Exact copies of a row, id included, count as one document. No rows in give no
-    rows out. The kept bytes can end inside a character where a repeat did.
+    rows out. The kept bytes can end inside a character where a repeat did. With ``as_text`` they
+    are a text, without the characters that a cut runs through.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     spans = spans_by_document(repeated_byte_spans(docs, width, gram))
 
-    def work(batch):
+    def cut(batch):
         kept, sizes, removed, runs = [], [], [], []
         for text, own in zip(text_bytes(batch.column("text")), span_lists(batch.column("spans")), strict=True):
-            sizes.append(len(text))
-            if own is None:
-                kept.append(text)
-                removed.append(0)
-                runs.append(0)
-                continue
-            begin, end = merged_spans(*own, len(text))
+            begin, end = merged_spans(*own, len(text)) if own else (np.zeros(0, dtype=np.int64),) * 2
             edges = [0, *np.stack([begin, end], axis=1).ravel().tolist(), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-            removed.append(len(text) - len(kept[-1]))
+            left = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+            kept.append(left.decode("utf-8", "ignore") if as_text else left)
+            sizes.append(len(text))
+            removed.append(len(text) - len(left))
             runs.append(len(begin))
-        yield {"doc_id": batch.column("doc_id"), "kept": pa.array(kept, pa.binary()),
-               "n_bytes": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
-               "n_spans": pa.array(runs, pa.int64())}
+        return {"doc_id": batch.column("doc_id"), "kept": pa.array(kept, pa.string() if as_text else pa.binary()),
+                "n_bytes": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+                "n_spans": pa.array(runs, pa.int64())}
+
+    def work(batch):
+        for begin in range(0, len(batch), SLICE_ROWS):
+            yield cut(batch.slice(begin, SLICE_ROWS))
 
     return map_batches(docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans"),
-                       "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long", work)
+                       f"doc_id long, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long", work)
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
