@@ -8,12 +8,10 @@ repeated rows with one id, the near-duplicate stage keeps a single one. Between
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsmith.llm.bpe import decode_ids, encode_texts
-from reelsmith.llm.columns import map_batches, text_bytes
+from reelsmith.llm.bpe import encode_texts
 from reelsmith.llm.decontamination import benchmark_hits, is_contaminated
 from reelsmith.llm.near_dedup import near_duplicate_groups
 from reelsmith.llm.quality import fit_quality, keep_good_documents
@@ -47,12 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     Characters that a cut runs through go as a whole. ``n_chars`` is counted anew.
     """
     docs = with_ids(docs)
-
-    def work(batch):
-        texts = [kept.decode("utf-8", "ignore") for kept in text_bytes(batch.column("kept"))]
-        yield {"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string())}
-
-    left = map_batches(remove_repeated_bytes(docs).select("doc_id", "kept"), "doc_id long, text string", work).dropDuplicates(["doc_id"])
+    left = remove_repeated_bytes(docs, as_text=True).select("doc_id", F.col("kept").alias("text")).dropDuplicates(["doc_id"])
     return docs.drop("text", "n_chars").join(left, "doc_id").withColumn(
         "n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
@@ -66,7 +59,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with the text they decode to."""
-    return decode_ids(encode_texts(with_ids(docs)))
+    return encode_texts(with_ids(docs), decoded=True)
 
 
 STAGES = [
