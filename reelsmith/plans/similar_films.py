@@ -1,6 +1,9 @@
 """Films that are liked by the same viewers.
 
-Shared fans are counted in tiles. Films are dealt to blocks of bounded size, and a tile holds a count
+Where a viewer likes a few of very many films, the pairs of films that each viewer likes are counted.
+The work grows with those pairs, not with the square of the number of films.
+
+Where likes are dense, shared fans are counted in tiles. Films are dealt to blocks of bounded size, and a tile holds a count
 for every pair of films from two blocks. A viewer reaches a tile as two lists of films, so someone who likes
 thousands of films sends a few lists and not millions of pairs.
 """
@@ -21,6 +24,10 @@ LIKED = 4.0
 BLOCK_FILMS = 1500
 # Likes that are counted by one task of a tile; more of them are split by viewer and summed up later.
 SLICE_LIKES = 50_000_000
+# A tile's count for two films costs about this fraction of the work for a pair that a viewer sends.
+CELLS_PER_PAIR = 100
+# Pairs of films counted by one task.
+TASK_PAIRS = 2_000_000
 
 
 def fans(ratings: DataFrame, liked: float = LIKED) -> DataFrame:
@@ -55,15 +62,21 @@ def _count_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs()
 
 
-def shared_fans(liked: DataFrame) -> DataFrame:
-    """Pairs of films with the number of viewers who like both: one, two, shared, fans_one and fans_two.
+def _sparse_counts(liked: DataFrame, per_film: DataFrame, tasks: int) -> DataFrame:
+    """Shared fans per pair of films: one, two and shared.
 
-    ``liked`` has distinct rows of movieId and userId. Every pair with a shared fan is there once.
+    Each pair is counted at the film with fewer fans, so a film that everyone likes makes no large task.
     """
-    liked = stored(liked, "fans")
-    per_film = stored(liked.groupBy("movieId").agg(F.count(F.lit(1)).alias("fans")), "film-fans")
-    blocks = max(1, -(-per_film.count() // BLOCK_FILMS))
-    parts = max(1, -(-liked.count() // SLICE_LIKES))
+    film = F.struct("fans", "movieId")
+    lists = liked.join(per_film, "movieId").groupBy("userId").agg(F.sort_array(F.collect_list(film))["movieId"].alias("films"))
+    sent = lists.select("films", F.posexplode("films").alias("place", "one")).select(
+        "one", F.slice("films", F.col("place") + 2, F.size("films")).alias("others"))
+    return sent.repartition(tasks, "one").select("one", F.explode("others").alias("two")).groupBy("one", "two").agg(
+        F.count(F.lit(1)).alias("shared"))
+
+
+def _dense_counts(liked: DataFrame, per_film: DataFrame, blocks: int, parts: int) -> DataFrame:
+    """As ``_sparse_counts``, in tiles of two blocks of films."""
     block = Window.partitionBy("block")
     films = stored(per_film.withColumn("block", F.pmod(F.xxhash64("movieId"), F.lit(blocks)).cast("int")).select(
         "*", (F.row_number().over(block.orderBy("movieId")) - 1).alias("place"),
@@ -79,9 +92,29 @@ def shared_fans(liked: DataFrame) -> DataFrame:
     if parts > 1:
         counted = counted.groupBy("block_one", "place_one", "block_two", "place_two").agg(F.sum("shared").alias("shared"))
     for side in ("one", "two"):
-        named = films.select(F.col("block").alias(f"block_{side}"), F.col("place").alias(f"place_{side}"),
-                             F.col("movieId").alias(side), F.col("fans").alias(f"fans_{side}"))
+        named = films.select(F.col("block").alias(f"block_{side}"), F.col("place").alias(f"place_{side}"), F.col("movieId").alias(side))
         counted = counted.join(named, [f"block_{side}", f"place_{side}"])
+    return counted.select("one", "two", "shared")
+
+
+def shared_fans(liked: DataFrame, least: int = 1) -> DataFrame:
+    """Pairs of films with the number of viewers who like both: one, two, shared, fans_one and fans_two.
+
+    ``liked`` has distinct rows of movieId and userId. Every pair with ``least`` shared fans is there once.
+    """
+    liked = stored(liked, "fans")
+    per_film = stored(liked.groupBy("movieId").agg(F.count(F.lit(1)).alias("fans")), "film-fans")
+    likes = F.col("likes").cast("double")
+    sizes = liked.groupBy("userId").agg(F.count(F.lit(1)).alias("likes")).agg(
+        F.sum("likes").alias("likes"), F.sum(likes * (likes - 1) / 2).alias("pairs")).first()
+    films, pairs = per_film.count(), sizes["pairs"] or 0
+    if films * films / 2 > CELLS_PER_PAIR * pairs:
+        counted = _sparse_counts(liked, per_film, 1 + int(pairs / TASK_PAIRS))
+    else:
+        counted = _dense_counts(liked, per_film, -(-films // BLOCK_FILMS) or 1, -(-(sizes["likes"] or 0) // SLICE_LIKES) or 1)
+    counted = counted.filter(F.col("shared") >= least)
+    for side in ("one", "two"):
+        counted = counted.join(per_film.select(F.col("movieId").alias(side), F.col("fans").alias(f"fans_{side}")), side)
     return counted.select("one", "two", "shared", "fans_one", "fans_two")
 
 
@@ -92,7 +125,7 @@ def most_similar(ratings: DataFrame, films: int = 10, least_shared: int = 2) ->
     with fewer than ``least_shared`` common fans aren't similar. Among equals, more shared fans
     come first, then the smaller id.
     """
-    pairs = stored(shared_fans(fans(ratings)).filter(F.col("shared") >= least_shared).withColumn(
+    pairs = stored(shared_fans(fans(ratings), least_shared).withColumn(
         "similarity", F.col("shared") / (F.col("fans_one") + F.col("fans_two") - F.col("shared"))), "similar-films")
     columns = [F.col("shared").alias("shared_fans"), "similarity"]
     both = pairs.select(F.col("one").alias("movieId"), F.col("two").alias("similar_id"), *columns).unionByName(

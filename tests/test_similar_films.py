@@ -36,6 +36,20 @@ def test_lists_match_comparison_of_all_pairs(spark, monkeypatch, block, part):
     assert {tuple(r) for r in got.collect()} == plain(rows)
 
 
+def test_few_likes_among_many_films_need_no_tiles(spark, monkeypatch):
+    def no_tiles(batches):
+        raise AssertionError("counted in tiles")
+
+    monkeypatch.setattr(similar_films, "_count_tiles", no_tiles)
+    monkeypatch.setattr(similar_films, "TASK_PAIRS", 500)
+    rng = random.Random(5)
+    rows = [(user, rng.choice([film, film + 1, rng.randrange(12)]), rng.choice([3.0, 4.0, 5.0]), 0)
+            for user in range(900) for film in rng.choices(range(0, 9000, 5), k=4)]
+    got = similar_films.most_similar(spark.createDataFrame(rows + rows[:50], RATINGS_SCHEMA))
+    expected = plain(rows)
+    assert expected and {tuple(r) for r in got.collect()} == expected
+
+
 def test_no_likes(spark):
     rows = spark.createDataFrame([(1, 1, 3.0, 0), (None, 2, 5.0, 0)], RATINGS_SCHEMA)
     assert similar_films.most_similar(rows).count() == 0
