@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,21 @@ def test_recommendations_leave_out_rated_films_and_the_future(spark):
     assert recommendations.recommend(ratings, moment=0).count() == 0
 
 
+@pytest.mark.parametrize(("block", "step"), [(100_000, 1000), (16, 5)])
+def test_best_unrated_films_are_those_of_all_films(spark, monkeypatch, block, step):
+    monkeypatch.setattr(recommendations, "BLOCK_FILMS", block)
+    monkeypatch.setattr(recommendations, "STEP_FILMS", step)
+    rng = np.random.default_rng(2)
+    viewers, films = rng.normal(size=(30, 3)) + 1, rng.normal(size=(90, 3)) * rng.uniform(0.1, 2, size=(90, 1))
+    rated = {(u, int(i)) for u in range(30) for i in rng.choice(90, 3 * u + 1, replace=False)}  # the last ones have few films left
+    vectors = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id int, features array<float>") for m in (viewers, films)]
+    found = recommendations.best_unrated(*vectors, spark.createDataFrame(sorted(rated), "viewer int, item int"), 4).collect()
+    products = viewers @ films.T
+    expected = {(u, i) for u in range(30) for i in sorted((i for i in range(90) if (u, i) not in rated), key=lambda i: -products[u, i])[:4]}
+    assert len(found) == len(expected) and {(r["viewer"], r["item"]) for r in found} == expected
+    assert all(r["predicted"] == pytest.approx(products[r["viewer"], r["item"]], abs=1e-4) for r in found)
+
+
 def test_chart_continues_after_a_stop(spark, tmp_path):
     source, target = str(tmp_path / "in"), str(tmp_path / "raters")
     january, february = 1704067200, 1706745600
