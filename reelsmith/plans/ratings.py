@@ -61,10 +61,14 @@ def unrated_films(clean_catalogue: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def ratings_without_film(ratings: DataFrame, clean_catalogue: DataFrame) -> DataFrame:
-    """Rated film ids matching no kept catalogue id, with their number of rows."""
+    """Rated film ids matching no kept catalogue id, with their number of rows.
+
+    An anti join would be moved below the counting, and join every rating instead of every film.
+    """
     per_film = ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("rows"))
     catalogue_ids = clean_catalogue.select(F.col("id").alias("catalogue_id")).filter(F.col("catalogue_id").isNotNull()).distinct()
-    return per_film.join(catalogue_ids, per_film["movieId"] == catalogue_ids["catalogue_id"], "left_anti")
+    matched = per_film.join(catalogue_ids, per_film["movieId"] == catalogue_ids["catalogue_id"], "left")
+    return matched.filter(F.col("catalogue_id").isNull()).select("movieId", "rows")
 
 
 def repeated_rows(ratings: DataFrame) -> DataFrame:

@@ -92,3 +92,9 @@ def test_hot_null_id_group_is_split_and_exact(spark):
                       if first[None if i % 3 == 0 else i % 700] != i)
     assert got == expected
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_ratings_are_counted_before_films_are_matched(spark, data_root, capsys):
+    plan = _plan(q.ratings_without_film(spark, f"{data_root}/sf0.001"), capsys)
+    optimized = plan.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.index("Join") < optimized.index("Aggregate [movieId")
